@@ -312,7 +312,7 @@ FROM f WHERE n >= 2 AND first_salary > 0
 """
 
 DUPLICATE_PERSON_SQL = f"""
-WITH c AS (SELECT DISTINCT employee_id, regexp_replace(lower(trim(full_name)), ' +', ' ', 'g') AS folded_name, hire_date
+WITH c AS (SELECT DISTINCT employee_id, regexp_replace(lower(trim(full_name, ' ')), ' +', ' ', 'g') AS folded_name, hire_date
            FROM ({CURRENT_SQL}) WHERE employee_id IS NOT NULL AND full_name IS NOT NULL AND hire_date IS NOT NULL)
 SELECT a.employee_id AS id_a, b.employee_id AS id_b, a.folded_name, a.hire_date
 FROM c a JOIN c b ON a.folded_name = b.folded_name AND a.hire_date = b.hire_date AND a.employee_id < b.employee_id
