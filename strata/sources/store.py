@@ -1,69 +1,70 @@
 """Per-run versioned stores for tables that a job rewrites while reading them.
 
 Overwriting a Parquet folder that the same plan reads deletes the input first, so each run
-writes its own ``run=N`` folder and records ``N`` in a run log once the data is written. A
-retried run overwrites only its own folder; a restart resumes after the last logged run.
-Everything lives under one root, normally a folder below ``spark.checkpoint.dir``.
+writes its own ``run=N`` folder. Spark's job commit writes ``_SUCCESS`` in that folder last,
+which marks the run complete; a run folder without it is an unfinished attempt that the next
+attempt overwrites. A restart therefore resumes after the last complete run. Everything lives
+under one root, normally a folder below ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField("run_ts", T.TimestampNTZType()),
-                            T.StructField("logged_at", T.TimestampNTZType())])
+from strata.sources import fs
+
+_RUN = re.compile(r"/run=(\d+)/_SUCCESS$")
 
 
 class RunLog:
-    """Which runs of a store are complete. One tiny Parquet folder per logged run."""
+    """Which runs below a root are complete, read from their commit markers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = f"{root.rstrip('/')}/_runs"
+        self.root = root.rstrip("/")
 
-    def runs(self) -> list[tuple[int, dt.datetime]]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.root).select("run", "run_ts").collect()
-        except AnalysisException:
-            return []
-        return sorted((r.run, r.run_ts) for r in rows)
+    def runs(self) -> list[int]:
+        found = []
+        for path in fs.glob(self.spark, f"{self.root}/run=*/_SUCCESS"):
+            m = _RUN.search(path)
+            if m:
+                found.append(int(m.group(1)))
+        return sorted(found)
 
     def last(self) -> int | None:
         runs = self.runs()
-        return runs[-1][0] if runs else None
+        return runs[-1] if runs else None
 
-    def record(self, run: int, run_ts: dt.datetime | None) -> None:
-        row = [(int(run), run_ts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.root}/run={int(run):09d}")
+
+def run_path(root: str, run: int) -> str:
+    return f"{root.rstrip('/')}/run={int(run):09d}"
 
 
 class TableVersions:
     """A table rewritten whole by every run: ``run=N`` holds the table after run N."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self.log = RunLog(spark, self.root)
 
     def path(self, run: int) -> str:
-        return f"{self.root}/run={int(run):09d}"
+        return run_path(self.root, run)
 
-    def write(self, run: int, df: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    def write(self, run: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(run))
-        self.log.record(run, run_ts)
-        return self.read(run)
 
     def read(self, run: int | None = None) -> DataFrame:
         run = self.log.last() if run is None else run
         if run is None:
-            raise ValueError(f"no committed run in {self.root}")
-        return self.spark.read.parquet(self.path(run))
+            raise ValueError(f"no complete run in {self.root}")
+        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
+        return reader.parquet(self.path(run))
 
 
 class HistoryVersions:
@@ -75,33 +76,39 @@ class HistoryVersions:
     of a run grows with the number of current employees, not with the length of history.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
         self.log = RunLog(spark, self.root)
 
-    def write(self, run: int, versions: DataFrame, run_ts: dt.datetime | None = None) -> None:
+    def write(self, run: int, versions: DataFrame) -> None:
         """Store run N. ``versions`` holds every version active after the run plus the versions
         the run closed (for the first run: the whole starting history)."""
         part = F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("closed"))
         (versions.withColumn("part", part)
-         .write.mode("overwrite").partitionBy("part").parquet(f"{self.root}/run={int(run):09d}"))
-        self.log.record(run, run_ts)
+         .write.mode("overwrite").partitionBy("part").parquet(run_path(self.root, run)))
 
-    def _parts(self) -> DataFrame:
-        return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/run=*")
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def read(self, run: int | None = None) -> DataFrame:
-        run = self.log.last() if run is None else run
-        if run is None:
-            raise ValueError(f"no committed run in {self.root}")
-        parts = self._parts()
-        wanted = (((F.col("part") == "closed") & (F.col("run") <= run))
-                  | ((F.col("part") == "active") & (F.col("run") == run)))
-        return parts.where(wanted).drop("part", "run")
+    def _part(self, run: int, part: str) -> list[str]:
+        path = f"{run_path(self.root, run)}/part={part}"
+        return [path] if fs.exists(self.spark, path) else []
 
     def active(self, run: int | None = None) -> DataFrame:
         """Versions active after run N: the only rows the next run can change."""
         run = self.log.last() if run is None else run
-        parts = self._parts()
-        return parts.where((F.col("part") == "active") & (F.col("run") == run)).drop("part", "run")
+        if run is None:
+            raise ValueError(f"no complete run in {self.root}")
+        return self._read(self._part(run, "active"))
+
+    def read(self, run: int | None = None) -> DataFrame:
+        """The whole history after run N."""
+        run = self.log.last() if run is None else run
+        if run is None:
+            raise ValueError(f"no complete run in {self.root}")
+        closed = [p for r in self.log.runs() if r <= run for p in self._part(r, "closed")]
+        return self._read(closed + self._part(run, "active"))
