@@ -14,9 +14,10 @@ def require_unique_keys(df: DataFrame, keys: Sequence[str], what: str) -> DataFr
     The check is a filter over a window count, so it shares the shuffle by ``keys`` with a
     following join on the same keys.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    bad = reduce_or([F.col(k).isNull() for k in keys]) | (n > 1)
-    return df.where(F.when(bad, F.raise_error(F.lit(f"{what}: NULL or repeated key"))).otherwise(F.lit(True)))
+    counted = df.withColumn("_key_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    bad = reduce_or([F.col(k).isNull() for k in keys]) | (F.col("_key_rows") > 1)
+    return counted.where(F.when(bad, F.raise_error(F.lit(f"{what}: NULL or repeated key"))).otherwise(F.lit(True))) \
+        .drop("_key_rows")
 
 
 def reduce_or(cols: Sequence[Column]) -> Column:

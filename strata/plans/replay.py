@@ -204,13 +204,15 @@ def gold_replay_per_change_set(spark: SparkSession, root: str) -> DataFrame:
 # (an update's new image always leaves it active; otherwise an old image ends activity, and a
 # plain insert starts it only when there was none). Each version then closes at the first
 # later set carrying an old image of its id.
-_REPLAY_CTE = """
-sets AS (SELECT change_seq AS seq, max(committed_at) AS t FROM employee_changes GROUP BY 1),
+def replay_cte(changes: str = "employee_changes", silver: str = "employee_silver") -> str:
+    """CTEs ending in ``history``: the closed-form replay of relation ``changes`` onto ``silver``."""
+    return f"""
+sets AS (SELECT change_seq AS seq, max(committed_at) AS t FROM {changes} GROUP BY 1),
 ev AS (SELECT employee_id, change_seq AS seq,
          bool_or(_action = 'INSERT' AND _is_update) AS un, bool_or(_action = 'DELETE' AND _is_update) AS uo,
          bool_or(_action = 'INSERT' AND NOT _is_update) AS pi
-       FROM employee_changes WHERE employee_id IS NOT NULL GROUP BY 1, 2),
-a0 AS (SELECT DISTINCT employee_id FROM employee_silver WHERE is_active AND employee_id IS NOT NULL),
+       FROM {changes} WHERE employee_id IS NOT NULL GROUP BY 1, 2),
+a0 AS (SELECT DISTINCT employee_id FROM {silver} WHERE is_active AND employee_id IS NOT NULL),
 ids AS (SELECT employee_id FROM ev UNION SELECT employee_id FROM a0),
 grid AS (SELECT i.employee_id, s.seq, row_number() OVER (PARTITION BY i.employee_id ORDER BY s.seq) AS k,
            coalesce(e.un, false) AS un, coalesce(e.uo, false) AS uo, coalesce(e.pi, false) AS pi
@@ -223,13 +225,13 @@ fold AS (
   SELECT g.employee_id, g.k, g.seq, f.after, g.un OR (f.after AND NOT g.uo) OR (NOT f.after AND g.pi)
   FROM fold f JOIN grid g ON g.employee_id = f.employee_id AND g.k = f.k + 1),
 opened AS (
-  SELECT c.*, c.change_seq AS open_seq FROM employee_changes c
+  SELECT c.*, c.change_seq AS open_seq FROM {changes} c
   LEFT JOIN fold f ON f.employee_id = c.employee_id AND f.seq = c.change_seq
   WHERE (c._action = 'INSERT' AND c._is_update)
      OR (c._action = 'INSERT' AND NOT c._is_update AND (c.employee_id IS NULL OR NOT f.before))),
 versions AS (
   SELECT employee_id, first_name, last_name, full_name, email, department, hire_date, salary, annual_bonus,
-         start_date, 0 AS open_seq FROM employee_silver WHERE is_active
+         start_date, 0 AS open_seq FROM {silver} WHERE is_active
   UNION ALL
   SELECT o.employee_id, o.first_name, o.last_name, o.first_name || ' ' || o.last_name, o.email, o.department,
          o.hire_date, o.salary, CAST(o.salary * 0.1 AS DECIMAL(10,2)), s.t, o.open_seq
@@ -242,9 +244,12 @@ history AS (
          start_date, s.t AS end_date, close_seq IS NULL AS is_active, open_seq, close_seq
   FROM closed c LEFT JOIN sets s ON s.seq = c.close_seq
   UNION ALL
-  SELECT *, NULL, NULL FROM employee_silver WHERE NOT is_active)
+  SELECT *, NULL, NULL FROM {silver} WHERE NOT is_active)
 """
 
+
+_REPLAY_CTE = replay_cte()
+
 REPLAY_SQL = f"""
 WITH RECURSIVE {_REPLAY_CTE}
 SELECT employee_id, first_name, last_name, full_name, email, department, hire_date, salary, annual_bonus,
