@@ -34,3 +34,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename a file or folder (atomic on HDFS and local disks); creates the parent of dst."""
+    fs, hsrc = _fs(spark, src)
+    _, hdst = _fs(spark, dst)
+    fs.mkdirs(hdst.getParent())
+    return bool(fs.rename(hsrc, hdst))
