@@ -297,3 +297,47 @@ SELECT employee_id, first_name, last_name, first_name || ' ' || last_name, email
 FROM f WHERE (_action = 'INSERT' AND _is_update)
    OR (_action = 'INSERT' AND NOT _is_update AND (employee_id IS NULL OR employee_id NOT IN (SELECT employee_id FROM active_ids)))
 """
+
+
+def _gold_replay_sql() -> str:
+    from strata.plans.bonus import BONUS_SILVER_SQL
+    from strata.plans.gold import TITLE_CASE_SQL
+    from strata.plans.history import MONTHS_SQL
+    months = MONTHS_SQL.format(h="c.hire_date", d="CAST(c.t AS DATE)")
+    return f"""
+WITH RECURSIVE {_REPLAY_CTE},
+runs AS (SELECT seq, t FROM sets),
+state AS (
+  SELECT r.seq, r.t, h.* FROM runs r JOIN history h
+    ON h.is_active IS NOT NULL AND h.open_seq IS NOT NULL AND h.open_seq <= r.seq
+   AND (h.close_seq IS NULL OR h.close_seq > r.seq)),
+cur AS (
+  SELECT * FROM state QUALIFY row_number() OVER (PARTITION BY seq, employee_id ORDER BY start_date DESC,
+    full_name ASC NULLS LAST, email ASC NULLS LAST, department ASC NULLS LAST, hire_date ASC NULLS LAST,
+    salary ASC NULLS LAST, annual_bonus ASC NULLS LAST, close_seq ASC NULLS LAST) = 1),
+rep AS (
+  SELECT c.seq, c.t, c.employee_id AS id, {TITLE_CASE_SQL.format(s='c.full_name')} AS name, c.email AS email_address,
+    CAST(coalesce(c.salary + c.annual_bonus, 0) AS DECIMAL(10,2)) AS total_salary,
+    CASE WHEN c.department IN ('HR', 'Hr', 'hr', 'hR') THEN 'Human Resource'
+         WHEN c.department = 'IT' THEN 'Information Technology' ELSE c.department END AS department_name,
+    CASE WHEN {months} > 72 THEN 'Senior Consulant' WHEN {months} > 48 THEN 'Consultant' ELSE 'Analyst' END AS job_level,
+    CASE WHEN b.performance_score >= 5 THEN 'High Performer' WHEN b.performance_score > 3 THEN 'Average Performer'
+         ELSE 'Low Performer' END AS performance_status
+  FROM cur c LEFT JOIN ({BONUS_SILVER_SQL}) b ON c.employee_id = b.employee_id),
+last_rep AS (SELECT * FROM rep WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT g.id, CASE WHEN l.id IS NULL THEN g.name ELSE l.name END, CASE WHEN l.id IS NULL THEN g.email_address ELSE l.email_address END,
+  CASE WHEN l.id IS NULL THEN g.total_salary ELSE l.total_salary END,
+  CASE WHEN l.id IS NULL THEN g.department_name ELSE l.department_name END,
+  CASE WHEN l.id IS NULL THEN g.job_level ELSE l.job_level END,
+  CASE WHEN l.id IS NULL THEN g.performance_status ELSE l.performance_status END,
+  CASE WHEN l.id IS NULL THEN g.load_time ELSE l.t END
+FROM employee_gold g LEFT JOIN last_rep l ON g.id = l.id
+UNION ALL
+SELECT id, name, email_address, total_salary, department_name, job_level, performance_status, t FROM last_rep
+WHERE id NOT IN (SELECT id FROM employee_gold WHERE id IS NOT NULL)
+UNION ALL
+SELECT id, name, email_address, total_salary, department_name, job_level, performance_status, t FROM rep WHERE id IS NULL
+"""
+
+
+GOLD_REPLAY_SQL = _gold_replay_sql()

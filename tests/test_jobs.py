@@ -53,6 +53,7 @@ CASES = [
 SLOW = [
     (replay.silver_history_replay, replay.REPLAY_SQL),
     (snapshots.snapshot_history_rebuild, snapshots.SNAPSHOT_HISTORY_REBUILD_SQL),
+    (replay.gold_replay_per_change_set, replay.GOLD_REPLAY_SQL),
 ]
 
 
