@@ -1,9 +1,10 @@
 """Loading landing objects into the raw layer (employee_bronze) and auditing the landing zone.
 
-The raw table is a folder of load batches, ``load=<id>``, plus a load log ``_loads/load=<id>``
-listing every object path the load handled and what happened to it. A batch counts once its
-log entry exists (the log is written after the data), so an interrupted load leaves nothing
-visible and can be rerun. Objects already in the log are never loaded again.
+The raw table is a folder of load batches, ``load=<id>/attempt=<a>``, plus a load log
+``_loads/load=<id>/attempt=<a>`` listing every object path the load handled and what happened
+to it. A load counts once its marker ``_loads/load=<id>/_COMMITTED`` (created after both
+writes, never overwritten) names its attempt, so an interrupted load leaves nothing visible
+and can be rerun. Objects already in the log are never loaded again.
 """
 
 from __future__ import annotations
@@ -34,23 +35,27 @@ class RawLayer:
         self.root = root.rstrip("/")
 
     def loads(self) -> list[str]:
-        """Ids of committed loads (their log entry is complete)."""
+        """Ids of committed loads."""
         ids = []
-        for marker in fs.glob(self.spark, f"{self.root}/_loads/load=*/_SUCCESS"):
-            folder = marker.rsplit("/_SUCCESS", 1)[0]
+        for marker in fs.glob(self.spark, f"{self.root}/_loads/load=*/_COMMITTED"):
+            folder = marker.rsplit("/_COMMITTED", 1)[0]
             ids.append(folder.rsplit("load=", 1)[1])
         return sorted(ids)
 
+    def _attempt(self, load_id: str) -> str:
+        return fs.read_text(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED").strip()
+
     def log(self) -> DataFrame:
         """Every object path handled so far, with its record counts and status."""
         ids = self.loads()
         if not ids:
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(*[f"{self.root}/_loads/load={i}" for i in ids])
+        return self.spark.read.schema(LOG_SCHEMA).parquet(
+            *[f"{self.root}/_loads/load={i}/{self._attempt(i)}" for i in ids])
 
     def rows(self, load_ids: list[str] | None = None) -> DataFrame:
         ids = self.loads() if load_ids is None else load_ids
-        paths = [f"{self.root}/load={i}" for i in ids if fs.exists(self.spark, f"{self.root}/load={i}")]
+        paths = [f"{self.root}/load={i}/{self._attempt(i)}" for i in ids]
         if not paths:
             return self.spark.createDataFrame([], EMPLOYEE_BRONZE)
         return self.spark.read.schema(EMPLOYEE_BRONZE).parquet(*paths)
@@ -58,18 +63,23 @@ class RawLayer:
     def append(self, records: DataFrame, load_id: str | None = None) -> tuple[str, DataFrame]:
         """Append the parsed records of not-yet-loaded objects, all-or-nothing per object.
 
-        Returns the load id and the rows it added. The data is written first, then the log
-        entry that commits it; a retry with the same id overwrites both.
+        Returns the load id and the rows it added. Each attempt writes new folders (rows and
+        log entry); a marker created only once commits the attempt. A retry of a committed load
+        id adds nothing; a retry of an uncommitted one writes a fresh attempt.
         """
         load_id = load_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        if load_id in self.loads():
+            return load_id, self.rows([load_id])
+        attempt = f"attempt={uuid.uuid4().hex}"
         fresh = records.join(self.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti")
         verdicts = object_verdicts(fresh)
         good = verdicts.where(F.col("bad_records") == 0).select(PATH)
         rows = fresh.join(good, PATH, "left_semi").select(*BRONZE_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{self.root}/load={load_id}")
+        rows.write.parquet(f"{self.root}/load={load_id}/{attempt}")
         status = F.when(F.col("bad_records") > 0, F.lit("rejected")).otherwise(F.lit("loaded"))
         verdicts.select(F.col(PATH).alias("file_path"), "records", "bad_records", status.alias("status")) \
-            .write.mode("overwrite").parquet(f"{self.root}/_loads/load={load_id}")
+            .write.parquet(f"{self.root}/_loads/load={load_id}/{attempt}")
+        fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", attempt)
         return load_id, self.rows([load_id])
 
     def rejected(self) -> DataFrame:

@@ -49,10 +49,8 @@ class Medallion:
     def _clock(self, run: int, proposed: dt.datetime) -> dt.datetime:
         """The run time of run N: fixed the first time the run starts, reused on retry."""
         path = f"{self.root}/clock/run={run:09d}.txt"
-        if fs.exists(self.spark, path):
-            return dt.datetime.fromisoformat(self.spark.read.text(path).first()[0])
-        fs.write_text(self.spark, path, proposed.isoformat())
-        return proposed
+        fs.create_once(self.spark, path, proposed.isoformat())
+        return dt.datetime.fromisoformat(fs.read_text(self.spark, path).strip())
 
     def _refresh_report(self, run: int, run_ts: dt.datetime, as_of: dt.date) -> None:
         if run in self.gold.log.runs():

@@ -13,6 +13,7 @@ its own set's files.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,7 +49,7 @@ class StagedFeed:
         self.spark = changes.sparkSession
         self.path = path.rstrip("/")
         self.schema = T.StructType([f for f in changes.schema.fields if f.name != SET_COLUMN])
-        changes.write.mode("overwrite").partitionBy(SET_COLUMN).parquet(self.path)
+        changes.write.partitionBy(SET_COLUMN).parquet(self.path)
 
     def set_rows(self, seq: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{SET_COLUMN}={seq}") \
@@ -101,7 +102,7 @@ def replay(spark: SparkSession, history: DataFrame, changes: DataFrame, root: st
     """Apply every change set of ``changes`` in ascending order, each on the previous result."""
     maintainer = HistoryMaintainer(spark, root)
     maintainer.start_from(history)
-    staged = StagedFeed(changes, f"{root.rstrip('/')}/feed")
+    staged = StagedFeed(changes, f"{root.rstrip('/')}/feed-{uuid.uuid4().hex[:12]}")
     for seq, run_ts in change_sets(changes):
         maintainer.apply(seq, run_ts, staged.set_rows(seq), before_apply)
         if after_apply is not None:
@@ -192,7 +193,7 @@ def gold_replay_per_change_set(spark: SparkSession, root: str) -> DataFrame:
 
     changes = read_table(spark, root, "employee_changes")
     maintainer.start_from(read_table(spark, root, "employee_silver"))
-    staged = StagedFeed(changes, f"{out}/feed")
+    staged = StagedFeed(changes, f"{out}/feed-{uuid.uuid4().hex[:12]}")
     for seq, run_ts in change_sets(changes):
         maintainer.apply(seq, run_ts, staged.set_rows(seq))
         refresh_report(seq, run_ts)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.rules import full_name
 from strata.functions.text import changed_columns
@@ -13,14 +14,18 @@ from strata.operators.cdc import require_unique_keys, snapshot_diff
 from strata.operators.merge import upsert
 from strata.operators.scd2 import HISTORY_COLUMNS, current_versions
 from strata.plans.replay import HistoryMaintainer, StagedFeed, replay_cte
-from strata.schemas import EMPLOYEE_SILVER, TRACKED_COLUMNS
+from strata.schemas import EMPLOYEE_SILVER, EMPLOYEE_SNAPSHOTS, TRACKED_COLUMNS
 from strata.session import work_dir
+from strata.sources.feed import ChangeFeed
 from strata.sources.store import TableVersions
 from strata.sources.tables import read_table, write_parquet
 
 KEY = "employee_id"
 DATE = "snapshot_date"
 FEED_COLUMNS = [DATE, KEY, *TRACKED_COLUMNS, "_action", "_is_update"]
+SNAPSHOT_FEED_SCHEMA = T.StructType([T.StructField(DATE, T.DateType())] + EMPLOYEE_SNAPSHOTS.fields[1:]
+                                    + [T.StructField("_action", T.StringType()),
+                                       T.StructField("_is_update", T.BooleanType())])
 
 
 def extracts(spark: SparkSession, root: str) -> DataFrame:
@@ -58,11 +63,15 @@ def extract_changes(snaps: DataFrame) -> DataFrame:
 def snapshot_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Publish the extract-to-extract changes, one numbered change set per extract date."""
     snaps = extracts(spark, root)
-    positions = F.broadcast(extract_dates(snaps).select(DATE, (F.col("position") - 1).cast("bigint").alias("change_seq")))
-    feed = extract_changes(snaps).join(positions, DATE)
-    out = f"{work_dir(spark, 'snapshot-feed')}/changes"
-    feed.write.mode("overwrite").partitionBy("change_seq").parquet(out)
-    return spark.read.parquet(out).select(*FEED_COLUMNS)
+    changes = extract_changes(snaps)
+    staged = f"{work_dir(spark, 'snapshot-feed')}/diff"
+    changes.write.partitionBy(DATE).parquet(staged)
+    feed = ChangeFeed(spark, f"{work_dir(spark, 'snapshot-feed')}/feed", SNAPSHOT_FEED_SCHEMA)
+    later = [r[DATE] for r in extract_dates(snaps).where(F.col("prev_date").isNotNull()).orderBy(DATE).collect()]
+    for seq, day in enumerate(later, start=1):
+        rows = spark.read.schema(SNAPSHOT_FEED_SCHEMA).parquet(staged).where(F.col(DATE) == F.lit(day))
+        feed.publish(seq, rows)
+    return feed.read().select(*FEED_COLUMNS)
 
 
 def snapshot_movement_summary(spark: SparkSession, root: str) -> DataFrame:

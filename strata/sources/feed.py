@@ -8,6 +8,7 @@ published at most once.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,8 @@ class ChangeFeed:
         target = self.set_path(seq)
         if fs.exists(self.spark, target):
             return False
-        staging = f"{self.root}.staging/set-{int(seq):09d}"
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(staging)
+        staging = f"{self.root}.staging/set-{int(seq):09d}-{uuid.uuid4().hex[:12]}"
+        rows.select(*self.schema.names).write.parquet(staging)
         if not fs.rename(self.spark, staging, target):
             raise RuntimeError(f"could not publish change set {seq}")
         return True

@@ -26,14 +26,38 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, such as a marker."""
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file unless it exists; returns whether this call created it.
+
+    Never overwrites: when two attempts race, the first marker wins and stays."""
     fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
+    if fs.exists(hpath):
+        return False
+    try:
+        out = fs.create(hpath, False)
+    except Exception:
+        return False
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:

@@ -1,15 +1,17 @@
-"""Per-run versioned stores for tables that a job rewrites while reading them.
-
-Overwriting a Parquet folder that the same plan reads deletes the input first, so each run
-writes its own ``run=N`` folder. Spark's job commit writes ``_SUCCESS`` in that folder last,
-which marks the run complete; a run folder without it is an unfinished attempt that the next
-attempt overwrites. A restart therefore resumes after the last complete run. Everything lives
-under one root, normally a folder below ``spark.checkpoint.dir``.
+"""Write-once, per-run versioned stores for tables that a job rewrites while reading them.
+
+Overwriting a Parquet folder that the same plan reads deletes the input first, so run N of a
+store writes a new folder ``run=N/attempt=<id>``. When the write has finished, a marker
+``run=N/_COMMITTED`` naming the attempt is created, only if absent. Readers follow the
+marker; an interrupted attempt is simply never referenced, and a retry writes a fresh
+attempt. Nothing is ever overwritten or deleted, so a retried or concurrent run cannot
+damage committed data, and a restart resumes after the last committed run.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +19,20 @@ from pyspark.sql import types as T
 
 from strata.sources import fs
 
-_RUN = re.compile(r"/run=(\d+)/_SUCCESS$")
+_RUN = re.compile(r"/run=(\d+)/_COMMITTED$")
+MARKER = "_COMMITTED"
+
+
+def run_path(root: str, run: int) -> str:
+    return f"{root.rstrip('/')}/run={int(run):09d}"
+
+
+def new_attempt(root: str, run: int) -> str:
+    return f"{run_path(root, run)}/attempt={uuid.uuid4().hex}"
 
 
 class RunLog:
-    """Which runs below a root are complete, read from their commit markers."""
+    """Which runs below a root are committed, read from their markers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -29,7 +40,7 @@ class RunLog:
 
     def runs(self) -> list[int]:
         found = []
-        for path in fs.glob(self.spark, f"{self.root}/run=*/_SUCCESS"):
+        for path in fs.glob(self.spark, f"{self.root}/run=*/{MARKER}"):
             m = _RUN.search(path)
             if m:
                 found.append(int(m.group(1)))
@@ -39,13 +50,20 @@ class RunLog:
         runs = self.runs()
         return runs[-1] if runs else None
 
+    def commit(self, run: int, attempt_path: str) -> str:
+        """Commit an attempt of run N unless another attempt already is; returns the
+        committed attempt's path."""
+        marker = f"{run_path(self.root, run)}/{MARKER}"
+        fs.create_once(self.spark, marker, attempt_path.rsplit("/", 1)[1])
+        return self.attempt(run)
 
-def run_path(root: str, run: int) -> str:
-    return f"{root.rstrip('/')}/run={int(run):09d}"
+    def attempt(self, run: int) -> str:
+        name = fs.read_text(self.spark, f"{run_path(self.root, run)}/{MARKER}").strip()
+        return f"{run_path(self.root, run)}/{name}"
 
 
 class TableVersions:
-    """A table rewritten whole by every run: ``run=N`` holds the table after run N."""
+    """A table rewritten whole by every run: run N holds the table after run N."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType | None = None):
         self.spark = spark
@@ -54,15 +72,17 @@ class TableVersions:
         self.log = RunLog(spark, self.root)
 
     def path(self, run: int) -> str:
-        return run_path(self.root, run)
+        return self.log.attempt(run)
 
     def write(self, run: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(run))
+        attempt = new_attempt(self.root, run)
+        df.write.parquet(attempt)
+        self.log.commit(run, attempt)
 
     def read(self, run: int | None = None) -> DataFrame:
         run = self.log.last() if run is None else run
         if run is None:
-            raise ValueError(f"no complete run in {self.root}")
+            raise ValueError(f"no committed run in {self.root}")
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(self.path(run))
 
@@ -70,10 +90,11 @@ class TableVersions:
 class HistoryVersions:
     """A type-2 history stored so that a run rewrites only the active versions.
 
-    Run N writes ``run=N/part=closed`` (versions closed by run N) and ``run=N/part=active``
-    (all versions active after run N). The history after run N is every closed part of runs
-    up to N plus the active part of run N. Closed versions never change again, so the cost
-    of a run grows with the number of current employees, not with the length of history.
+    Run N writes its attempt with two parts: ``part=closed`` (versions closed by run N) and
+    ``part=active`` (all versions active after run N). The history after run N is every closed
+    part of runs up to N plus the active part of run N. Closed versions never change again, so
+    the cost of a run grows with the number of current employees, not with the length of
+    history.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -86,8 +107,9 @@ class HistoryVersions:
         """Store run N. ``versions`` holds every version active after the run plus the versions
         the run closed (for the first run: the whole starting history)."""
         part = F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("closed"))
-        (versions.withColumn("part", part)
-         .write.mode("overwrite").partitionBy("part").parquet(run_path(self.root, run)))
+        attempt = new_attempt(self.root, run)
+        versions.withColumn("part", part).write.partitionBy("part").parquet(attempt)
+        self.log.commit(run, attempt)
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -95,20 +117,20 @@ class HistoryVersions:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _part(self, run: int, part: str) -> list[str]:
-        path = f"{run_path(self.root, run)}/part={part}"
+        path = f"{self.log.attempt(run)}/part={part}"
         return [path] if fs.exists(self.spark, path) else []
 
     def active(self, run: int | None = None) -> DataFrame:
         """Versions active after run N: the only rows the next run can change."""
         run = self.log.last() if run is None else run
         if run is None:
-            raise ValueError(f"no complete run in {self.root}")
+            raise ValueError(f"no committed run in {self.root}")
         return self._read(self._part(run, "active"))
 
     def read(self, run: int | None = None) -> DataFrame:
         """The whole history after run N."""
         run = self.log.last() if run is None else run
         if run is None:
-            raise ValueError(f"no complete run in {self.root}")
+            raise ValueError(f"no committed run in {self.root}")
         closed = [p for r in self.log.runs() if r <= run for p in self._part(r, "closed")]
         return self._read(closed + self._part(run, "active"))

@@ -62,7 +62,8 @@ def enforce_text_limits(df: DataFrame, limits: Mapping[str, int], table: str) ->
     return df.where(ok)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` and return a DataFrame reading what was written (cuts the lineage)."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` to a new folder and return a DataFrame reading what was written (cuts the
+    lineage). Existing folders are not replaced unless ``mode`` says so."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)

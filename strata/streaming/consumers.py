@@ -1,13 +1,16 @@
 """Independent incremental consumers of a change feed.
 
 Each consumer has its own checkpoint (its position) and its own output folder. A micro-batch
-is written to ``received/batch=<id>`` before the checkpoint commits it; a batch re-executed
-after a failure has the same id and the same files, so it overwrites its own output: every
-consumer receives every row exactly once, whatever the other consumers do.
+is written to a new attempt folder below ``received/batch=<id>`` and committed by a marker
+created only once, before the checkpoint commits the batch. A batch re-executed after a
+failure has the same id and the same files; if its first attempt was committed, the retry
+adds nothing. Every consumer receives every row exactly once, whatever the others do.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +30,12 @@ class FeedConsumer:
         out = f"{self.root}/received"
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.select(F.lit(self.name).alias("consumer"), *self.feed.schema.names) \
-                .write.mode("overwrite").parquet(f"{out}/batch={batch_id:09d}")
+            folder = f"{out}/batch={batch_id:09d}"
+            if fs.exists(self.spark, f"{folder}/_COMMITTED"):
+                return
+            attempt = f"{folder}/attempt={uuid.uuid4().hex}"
+            batch.select(F.lit(self.name).alias("consumer"), *self.feed.schema.names).write.parquet(attempt)
+            fs.create_once(self.spark, f"{folder}/_COMMITTED", attempt.rsplit("/", 1)[1])
 
         query = (self.feed.stream().writeStream.foreachBatch(handle)
                  .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start())
@@ -36,11 +43,12 @@ class FeedConsumer:
 
     def received(self) -> DataFrame:
         """Every row this consumer has received so far."""
-        parts = fs.glob(self.spark, f"{self.root}/received/batch=*/_SUCCESS")
+        markers = fs.glob(self.spark, f"{self.root}/received/batch=*/_COMMITTED")
+        parts = [m.rsplit("/", 1)[0] + "/" + fs.read_text(self.spark, m).strip() for m in markers]
         schema = "consumer string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.feed.schema.fields)
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[p.rsplit("/_SUCCESS", 1)[0] for p in parts])
+        return self.spark.read.schema(schema).parquet(*parts)
 
     def peek(self) -> DataFrame:
         """Published rows this consumer has not received yet; moves no position. Sets arrive
