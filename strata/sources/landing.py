@@ -7,6 +7,9 @@ columns; ``"`` encloses fields that may hold commas, line breaks and ``""``; an
 or not at all: one record with the wrong number of fields, or one value that does not convert,
 rejects the whole object.
 
+Records end at ``\n`` or ``\r\n``; the reader detects the ending per object, so an object
+must use one of them throughout (as exporters write them).
+
 Spark's CSV reader parses the objects in parallel (``multiLine`` keeps quoted line breaks;
 an object is then read by one task, which is what all-or-nothing needs anyway). Records
 that do not fit the schema land in a corrupt-record column instead of failing the job; a
