@@ -60,12 +60,15 @@ class RawLayer:
             return self.spark.createDataFrame([], EMPLOYEE_BRONZE)
         return self.spark.read.schema(EMPLOYEE_BRONZE).parquet(*paths)
 
-    def append(self, records: DataFrame, load_id: str | None = None) -> tuple[str, DataFrame]:
+    def append(self, records: DataFrame, load_id: str | None = None,
+               objects: DataFrame | None = None) -> tuple[str, DataFrame]:
         """Append the parsed records of not-yet-loaded objects, all-or-nothing per object.
 
         Returns the load id and the rows it added. Each attempt writes new folders (rows and
         log entry); a marker created only once commits the attempt. A retry of a committed load
-        id adds nothing; a retry of an uncommitted one writes a fresh attempt.
+        id adds nothing; a retry of an uncommitted one writes a fresh attempt. ``objects``
+        (relative ``file_path`` of the selected objects) lets objects without any record, which
+        the CSV reader never sees, be logged as empty too.
         """
         load_id = load_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if load_id in self.loads():
@@ -73,19 +76,28 @@ class RawLayer:
         attempt = f"attempt={uuid.uuid4().hex}"
         fresh = records.join(self.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti")
         verdicts = object_verdicts(fresh)
-        good = verdicts.where(F.col("bad_records") == 0).select(PATH)
+        if objects is not None:
+            handled = self.log().select(F.col("file_path").alias(PATH))
+            silent = objects.select(F.col("file_path").alias(PATH)).join(handled, PATH, "left_anti") \
+                .join(verdicts.select(PATH), PATH, "left_anti") \
+                .select(PATH, F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("bad_records"))
+            verdicts = verdicts.unionByName(silent)
+        good = verdicts.where((F.col("bad_records") == 0) & (F.col("records") > 0)).select(PATH)
         rows = fresh.join(good, PATH, "left_semi").select(*BRONZE_COLUMNS)
         rows.write.parquet(f"{self.root}/load={load_id}/{attempt}")
-        status = F.when(F.col("bad_records") > 0, F.lit("rejected")).otherwise(F.lit("loaded"))
+        status = (F.when(F.col("bad_records") > 0, F.lit("rejected")).when(F.col("records") == 0, F.lit("empty"))
+                  .otherwise(F.lit("loaded")))
         verdicts.select(F.col(PATH).alias("file_path"), "records", "bad_records", status.alias("status")) \
             .write.parquet(f"{self.root}/_loads/load={load_id}/{attempt}")
         fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", attempt)
         return load_id, self.rows([load_id])
 
-    def rejected(self) -> DataFrame:
-        """Objects that loaded nothing because a record did not fit, with the reason."""
-        reason = F.format_string("%d of %d records malformed or unconvertible", F.col("bad_records"), F.col("records"))
-        return self.log().where(F.col("status") == "rejected").select("file_path", reason.alias("reason"))
+    def not_loaded(self) -> DataFrame:
+        """Objects that loaded nothing, with the reason: a record that did not fit, or no
+        records at all (header only or zero bytes)."""
+        reason = F.when(F.col("status") == "empty", F.lit("no records")).otherwise(
+            F.format_string("%d of %d records malformed or unconvertible", F.col("bad_records"), F.col("records")))
+        return self.log().where(F.col("status") != "loaded").select("file_path", "status", reason.alias("reason"))
 
 
 def load_landing(spark: SparkSession, landing_root: str, raw_root: str, pattern: str = DATA_OBJECT_PATTERN,
@@ -93,10 +105,24 @@ def load_landing(spark: SparkSession, landing_root: str, raw_root: str, pattern:
     """Load every selected landing object not loaded before into the raw layer; returns the
     rows this load appended (nothing when no new object arrived)."""
     raw = RawLayer(spark, raw_root)
-    _, rows = raw.append(read_records(spark, landing_root, pattern), load_id)
+    _, rows = raw.append(read_records(spark, landing_root, pattern), load_id,
+                         objects=listed_objects(spark, landing_root, pattern))
     return rows
 
 
+def listed_objects(spark: SparkSession, landing_root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
+    """Relative paths of the selected objects as the file system lists them (zero-byte
+    objects included; names starting with ``_`` or ``.`` are metadata and skipped)."""
+    prefix = fs.bare_path(landing_root)
+    paths = []
+    for path, _ in fs.list_files(spark, landing_root):
+        rel = fs.bare_path(path)[len(prefix):].strip("/")
+        if rel and not any(part.startswith(("_", ".")) for part in rel.split("/")):
+            paths.append((rel,))
+    listing = spark.createDataFrame(paths, "file_path string")
+    return listing.where(selected(F.col("file_path"), pattern))
+
+
 def landing_objects(spark: SparkSession, landing_root: str) -> DataFrame:
     """Objects Spark's file listing sees below the landing root (path, size, time)."""
     return list_objects(spark, landing_root)

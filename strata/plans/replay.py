@@ -26,6 +26,7 @@ from strata.plans.bonus import bonus_silver_rows
 from strata.plans.gold import load_report, report_rows
 from strata.schemas import EMPLOYEE_CHANGES, EMPLOYEE_GOLD, EMPLOYEE_SILVER, TRACKED_COLUMNS, names
 from strata.session import work_dir
+from strata.sources import fs
 from strata.sources.store import HistoryVersions, TableVersions
 from strata.sources.tables import read_table, write_parquet
 from strata.operators.relational import top_per_key
@@ -169,37 +170,45 @@ def unpropagated_delete_report(spark: SparkSession, root: str) -> DataFrame:
         SET_COLUMN, "_row_id", KEY, F.coalesce(F.col("_on"), F.lit(False)).alias("still_active"))
 
 
-def gold_replay_per_change_set(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the chained history-then-report runs over every change set.
+def replay_chain(spark: SparkSession, root: str, out: str,
+                 after_history: Callable[[int], None] | None = None) -> DataFrame:
+    """Replay the chained history-then-report runs over every change set, keeping state in
+    ``out``; calling it again with the same ``out`` resumes where it stopped.
 
-    After each set's history write succeeds, the report is computed from that run's
+    After each set's history write is committed, the report is computed from that run's
     active versions (as of the run date) and upserted into the previous reporting table at the
     run time. The report step has its own run log: a restart after a failure between the two
     writes finds the set applied to the history but not to the report and completes the
-    report step only.
+    report step only. ``after_history`` is called between the two steps of a set whose report
+    step is pending.
     """
-    out = work_dir(spark, "gold-replay")
-    bonus = write_parquet(bonus_silver_rows(read_table(spark, root, "employee_bonus_bronze")), f"{out}/bonus_silver")
+    bonus_path = f"{out}/bonus_silver"
+    if not fs.exists(spark, f"{bonus_path}/_SUCCESS"):
+        write_parquet(bonus_silver_rows(read_table(spark, root, "employee_bonus_bronze")), bonus_path)
+    bonus = spark.read.parquet(bonus_path)
     gold = TableVersions(spark, f"{out}/gold", EMPLOYEE_GOLD)
     if not gold.log.runs():
         gold.write(0, read_table(spark, root, "employee_gold").select(*names(EMPLOYEE_GOLD)))
     maintainer = HistoryMaintainer(spark, f"{out}/silver")
-
-    def refresh_report(seq: int, run_ts: dt.datetime) -> None:
-        if seq in gold.log.runs():
-            return
-        report = report_rows(current_versions(maintainer.active(seq)), bonus, run_ts.date())
-        gold.write(seq, load_report(gold.read(), report, run_ts))
-
-    changes = read_table(spark, root, "employee_changes")
     maintainer.start_from(read_table(spark, root, "employee_silver"))
+    changes = read_table(spark, root, "employee_changes")
     staged = StagedFeed(changes, f"{out}/feed-{uuid.uuid4().hex[:12]}")
     for seq, run_ts in change_sets(changes):
         maintainer.apply(seq, run_ts, staged.set_rows(seq))
-        refresh_report(seq, run_ts)
+        if seq not in gold.log.runs():
+            if after_history is not None:
+                after_history(seq)
+            report = report_rows(current_versions(maintainer.active(seq)), bonus, run_ts.date())
+            gold.write(seq, load_report(gold.read(), report, run_ts))
     return gold.read()
 
 
+def gold_replay_per_change_set(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting table as the scheduled history-then-report chain leaves it after every
+    published change set (see :func:`replay_chain`)."""
+    return replay_chain(spark, root, work_dir(spark, "gold-replay"))
+
+
 # Reference SQL (DuckDB dialect) for the replay, written in closed form rather than as a loop:
 # per id, whether it has an active version before each set follows from a fold over its sets
 # (an update's new image always leaves it active; otherwise an old image ends activity, and a

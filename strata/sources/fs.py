@@ -3,6 +3,8 @@ and local disks behave the same as for Spark's own readers and writers."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def bare_path(path: str) -> str:
+    """A path without scheme and authority, with one trailing slash."""
+    return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/") + "/"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
@@ -66,3 +73,17 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     _, hdst = _fs(spark, dst)
     fs.mkdirs(hdst.getParent())
     return bool(fs.rename(hsrc, hdst))
+
+
+def list_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """(path, length) of every file below ``root``, zero-byte ones included, as the file
+    system lists them (Spark's readers skip empty files)."""
+    fs, hpath = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        status = it.next()
+        found.append((str(status.getPath().toString()), int(status.getLen())))
+    return found

@@ -71,7 +71,9 @@ def test_each_object_loads_once(spark, landing, tmp_path):
     assert [r.employee_id for r in second.collect()] == [7]
     raw = RawLayer(spark, raw_root)
     assert raw.rows().count() == 4
-    assert {r.file_path for r in raw.rejected().collect()} == {"hr/short.csv", "hr/badvalue.csv"}
+    assert {(r.file_path, r.status) for r in raw.not_loaded().collect()} == {
+        ("hr/short.csv", "rejected"), ("hr/badvalue.csv", "rejected"), ("hr/header_only.csv", "empty"),
+        ("hr/zero.csv", "empty")}
 
 
 def test_streaming_ingest_survives_restarts(spark, landing, tmp_path):
