@@ -63,12 +63,14 @@ def version_values(run_ts: dt.datetime | Column) -> dict[str, Column]:
     }
 
 
-def apply_change_set(history: DataFrame, changes: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
+def apply_change_set(history: DataFrame, changes: DataFrame, run_ts: dt.datetime | Column,
+                     only_active: bool = False) -> DataFrame:
     """Apply one change set at one run time; returns the whole history after the run.
 
     Closing old images and opening versions for new keys is one conditional merge on the
-    active versions; new update images are appended. Inactive versions bypass every join.
-    Fails if two update rows would close the same active version.
+    active versions; new update images are appended. Inactive versions bypass every join
+    (``only_active`` says the input holds active versions only, so there is nothing to
+    bypass). Fails if two update rows would close the same active version.
     """
     ts = _ts(run_ts)
     is_old_image = (F.col("_action") == "DELETE") & F.col("_is_update")
@@ -76,7 +78,7 @@ def apply_change_set(history: DataFrame, changes: DataFrame, run_ts: dt.datetime
     values = version_values(ts)
     merged = merge(
         history.select(*HISTORY_COLUMNS), changes, [KEY],
-        target_if=F.col("is_active"),
+        target_if=None if only_active else F.col("is_active"),
         update_if=is_old_image,
         updates={"is_active": F.lit(False), "end_date": ts},
         insert_if=is_plain_insert,

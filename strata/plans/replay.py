@@ -24,7 +24,7 @@ from strata.operators.relational import changes_of
 from strata.operators.scd2 import HISTORY_COLUMNS, apply_change_set, current_versions, version_order
 from strata.plans.bonus import bonus_silver_rows
 from strata.plans.gold import load_report, report_rows
-from strata.schemas import EMPLOYEE_CHANGES, EMPLOYEE_GOLD, EMPLOYEE_SILVER, TRACKED_COLUMNS, names
+from strata.schemas import EMPLOYEE_GOLD, EMPLOYEE_SILVER, TRACKED_COLUMNS, names
 from strata.session import work_dir
 from strata.sources import fs
 from strata.sources.store import HistoryVersions, TableVersions
@@ -87,7 +87,7 @@ class HistoryMaintainer:
         active = self.store.active(last)
         if before_apply is not None:
             before_apply(active, set_rows, seq)
-        self.store.write(seq, apply_change_set(active, set_rows, run_ts))
+        self.store.write(seq, apply_change_set(active, set_rows, run_ts, only_active=True))
         return True
 
     def history(self, run: int | None = None) -> DataFrame:
