@@ -67,3 +67,8 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     lineage). Existing folders are not replaced unless ``mode`` says so."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> DataFrame:
+    """Register an external Parquet table with a declared schema in the session catalog."""
+    return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
