@@ -1,13 +1,18 @@
-"""Continuous ingest of landing CSV objects into the raw layer, and the raw layer's insert feed."""
+"""Continuous ingest of landing CSV objects into the raw layer, and publishing the rows it
+appends as a feed of plain inserts."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.bronze import insert_feed
 from strata.plans.ingest import RawLayer
-from strata.schemas import EMPLOYEE_BRONZE
+from strata.sources import fs
+from strata.sources.feed import ChangeFeed
 from strata.sources.landing import CSV_OPTIONS, DATA_OBJECT_PATTERN, RECORD_SCHEMA, parse_records
 
 
@@ -34,7 +39,26 @@ def ingest_landing(spark: SparkSession, landing_root: str, raw: RawLayer, checkp
     return writer.start()
 
 
-def raw_insert_stream(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Rows appended to the raw layer as a stream of plain-insert changes, each row once."""
-    rows = spark.readStream.schema(EMPLOYEE_BRONZE).option("recursiveFileLookup", "true").parquet(raw_root)
-    return insert_feed(rows)
+def publish_new_loads(spark: SparkSession, raw: RawLayer, feed: ChangeFeed) -> list[int]:
+    """Publish every committed raw load not published yet as one change set of plain inserts,
+    in load order; returns the set numbers published.
+
+    Only committed loads are read, so rows of an interrupted load attempt never reach the
+    feed. A marker per load, created once, records which set carries it: running the publisher
+    again (or after a failure) publishes each appended row exactly once.
+    """
+    published = []
+    for load_id in raw.loads():
+        marker = f"{feed.root}.loads/load={load_id}"
+        if fs.exists(spark, marker):
+            continue
+        seq = (feed.published() or [0])[-1] + 1
+        row_id = F.md5(F.concat_ws("/", F.lit(load_id), F.monotonically_increasing_id().cast("string")))
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = insert_feed(raw.rows([load_id])).withColumn("_row_id", row_id) \
+            .withColumn("change_seq", F.lit(seq).cast("bigint")) \
+            .withColumn("committed_at", F.lit(now).cast("timestamp_ntz"))
+        feed.publish(seq, rows)
+        fs.create_once(spark, marker, str(seq))
+        published.append(seq)
+    return published

@@ -112,3 +112,22 @@ def test_pipeline_restart_after_failure_between_history_and_report(spark, landin
     assert sorted(r.id for r in gold.collect()) == [1, 2, 3]
     assert {r.load_time for r in gold.collect()} == {run_ts}
     assert restarted.run_once(landing, dt.datetime(2025, 10, 3)).where(F.col("load_time") > run_ts).count() == 0
+
+
+def test_appended_rows_are_published_once_as_plain_inserts(spark, landing, tmp_path):
+    from strata.sources.feed import ChangeFeed
+    from strata.streaming.ingest import publish_new_loads
+
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    feed = ChangeFeed(spark, str(tmp_path / "feed"))
+    ingest_landing(spark, landing, raw, str(tmp_path / "checkpoint")).awaitTermination()
+    assert publish_new_loads(spark, raw, feed) == [1]
+    assert publish_new_loads(spark, raw, feed) == []
+    put(landing, "hr/later.csv", HEADER + "8,l,a,t,IT,2020-01-02,1,2025-01-01 00:00:00,later.csv\n")
+    ingest_landing(spark, landing, raw, str(tmp_path / "checkpoint")).awaitTermination()
+    assert publish_new_loads(spark, raw, feed) == [2]
+    rows = feed.read().collect()
+    assert sorted(r.employee_id for r in rows) == [1, 2, 3, 8]
+    assert {(r._action, r._is_update) for r in rows} == {("INSERT", False)}
+    assert all(r.committed_at is not None and len(r._row_id) == 32 for r in rows)
+    assert len({r._row_id for r in rows}) == len(rows)
