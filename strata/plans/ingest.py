@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from strata.operators.dominance import dominance_count
 from strata.schemas import EMPLOYEE_BRONZE
 from strata.sources import fs
-from strata.sources.landing import (BRONZE_COLUMNS, DATA_OBJECT_PATTERN, PATH, list_objects, object_verdicts,
+from strata.sources.landing import (BRONZE_COLUMNS, DATA_OBJECT_PATTERN, PATH, object_verdicts,
                                     read_records, selected)
 from strata.sources.tables import read_table
 
@@ -123,11 +123,6 @@ def listed_objects(spark: SparkSession, landing_root: str, pattern: str = DATA_O
     return listing.where(selected(F.col("file_path"), pattern))
 
 
-def landing_objects(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Objects Spark's file listing sees below the landing root (path, size, time)."""
-    return list_objects(spark, landing_root)
-
-
 def late_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Landing objects that arrived after objects written later than them, with how many
     such objects arrived before them (equal timestamps never count)."""
@@ -144,6 +139,3 @@ FROM landing_files a JOIN landing_files b ON b.last_modified > a.last_modified A
 GROUP BY ALL
 """
 
-
-def selected_paths(listing: DataFrame, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
-    return listing.where(selected(F.col("file_path"), pattern))

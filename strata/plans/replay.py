@@ -85,6 +85,8 @@ class HistoryMaintainer:
         if seq in self.applied():
             return False
         last = self.store.log.last()
+        if last is not None and seq < last:
+            raise ValueError(f"change set {seq} arrived after set {last} was applied")
         active = self.store.active(last)
         if before_apply is not None:
             before_apply(active, set_rows, seq)

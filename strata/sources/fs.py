@@ -14,9 +14,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+# Scheme and authority at the start of a path URI, such as "file:" or "hdfs://namenode:8020".
+SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
 def bare_path(path: str) -> str:
     """A path without scheme and authority, with one trailing slash."""
-    return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/") + "/"
+    return re.sub(SCHEME, "", path).rstrip("/") + "/"
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -18,13 +18,12 @@ partial aggregate per object then decides which objects load.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import EMPLOYEE_BRONZE, names
+from strata.sources import fs
 
 # Path pattern selecting data objects (matched against the whole relative path).
 DATA_OBJECT_PATTERN = ".*csv.*"
@@ -50,18 +49,10 @@ RECORD_SCHEMA = T.StructType(EMPLOYEE_BRONZE.fields + [T.StructField(CORRUPT, T.
 BRONZE_COLUMNS = names(EMPLOYEE_BRONZE)
 
 
-_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
-
-
-def _bare(path: str) -> str:
-    """A path without scheme and authority, with one trailing slash."""
-    return re.sub(_SCHEME, "", path).rstrip("/") + "/"
-
-
 def relative_path(path_col: F.Column, root: str) -> F.Column:
     """Path below the landing root, whatever scheme prefix the file listing uses."""
-    prefix = _bare(root)
-    bare = F.regexp_replace(path_col, _SCHEME, "")
+    prefix = fs.bare_path(root)
+    bare = F.regexp_replace(path_col, fs.SCHEME, "")
     return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 
@@ -70,18 +61,6 @@ def selected(rel_path: F.Column, pattern: str = DATA_OBJECT_PATTERN) -> F.Column
     return rel_path.rlike(f"^(?:{pattern})$")
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Every object below the landing root: relative path, size and modification time.
-
-    Uses the binary-file source with only metadata columns selected, so object contents are
-    never read.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root) \
-        .select("path", "length", "modificationTime")
-    return files.select(relative_path(F.col("path"), root).alias("file_path"), F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").alias("modified_at"))
-
-
 def read_records(spark: SparkSession, root: str, pattern: str = DATA_OBJECT_PATTERN,
                  paths: list[str] | None = None) -> DataFrame:
     """Parse the selected objects into typed records with their relative path and, for records
