@@ -22,10 +22,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "strata", shuffle_partitions: int | None = None,
+def build_session(master: str | None = "local[*]", app: str = "strata", shuffle_partitions: int | None = None,
                   conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the jobs rely on. ``master=None`` leaves
+    the master to spark-submit or the cluster's defaults."""
+    builder = SparkSession.builder.appName(app)
+    if master is not None:
+        builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
