@@ -44,14 +44,19 @@ def change_sets(changes: DataFrame) -> list[tuple[int, dt.datetime]]:
 
 
 class StagedFeed:
-    """The feed laid out in one folder per change set (one pass, no shuffle), so a run reads
-    only its own set's files."""
+    """The feed laid out in one folder per change set, so a run reads only its own set's files.
+
+    A range repartition on (set, row id) gives each task a contiguous slice: about one file
+    per task instead of one per task and set, and a large set is still spread over tasks.
+    """
 
     def __init__(self, changes: DataFrame, path: str):
         self.spark = changes.sparkSession
         self.path = path.rstrip("/")
         self.schema = T.StructType([f for f in changes.schema.fields if f.name != SET_COLUMN])
-        changes.write.partitionBy(SET_COLUMN).parquet(self.path)
+        spread = [c for c in ("_row_id", "employee_id") if c in changes.columns][:1]
+        order = [SET_COLUMN] + spread
+        changes.repartitionByRange(*order).write.partitionBy(SET_COLUMN).parquet(self.path)
 
     def set_rows(self, seq: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{SET_COLUMN}={seq}") \

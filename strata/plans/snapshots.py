@@ -63,7 +63,7 @@ def snapshot_change_feed(spark: SparkSession, root: str) -> DataFrame:
     snaps = extracts(spark, root)
     changes = extract_changes(snaps)
     staged = f"{work_dir(spark, 'snapshot-feed')}/diff"
-    changes.write.partitionBy(DATE).parquet(staged)
+    changes.repartitionByRange(DATE, KEY).write.partitionBy(DATE).parquet(staged)
     feed = ChangeFeed(spark, f"{work_dir(spark, 'snapshot-feed')}/feed", SNAPSHOT_FEED_SCHEMA)
     later = [r[DATE] for r in extract_dates(snaps).where(F.col("prev_date").isNotNull()).orderBy(DATE).collect()]
     for seq, day in enumerate(later, start=1):
