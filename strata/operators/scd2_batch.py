@@ -40,9 +40,10 @@ def activity_before_sets(history: DataFrame, changes: DataFrame) -> tuple[DataFr
     is_old = (F.col("_action") == "DELETE") & F.col("_is_update")
     is_new = (F.col("_action") == "INSERT") & F.col("_is_update")
     is_plain = (F.col("_action") == "INSERT") & ~F.col("_is_update")
+    times = set_times(changes)
     events = changes.where(F.col(KEY).isNotNull()).groupBy(KEY, SET).agg(
         F.max(is_new).alias("un"), F.max(is_old).alias("uo"), F.max(is_plain).alias("pi"),
-        F.count(F.when(is_old, 1)).alias("n_old"), F.max("committed_at").alias("run_ts"))
+        F.count(F.when(is_old, 1)).alias("n_old")).join(times, SET)
     per_id = events.groupBy(KEY).agg(
         F.array_sort(F.collect_list(F.struct(SET, "un", "uo", "pi", "n_old", "run_ts"))).alias("ev"))
     active0 = history.where(F.col("is_active") & F.col(KEY).isNotNull()).select(KEY).distinct() \
@@ -90,7 +91,7 @@ def versions_with_sets(history: DataFrame, changes: DataFrame) -> DataFrame:
         *[c for c in HISTORY_COLUMNS if c not in ("end_date", "is_active")],
         first_close["run_ts"].alias("end_date"), first_close.isNull().alias("is_active"),
         "open_seq", first_close[SET].alias("close_seq"))
-    untouched = history.where(~F.col("is_active")).select(*HISTORY_COLUMNS) \
+    untouched = history.where(~F.coalesce(F.col("is_active"), F.lit(False))).select(*HISTORY_COLUMNS) \
         .withColumn("open_seq", F.lit(None).cast("bigint")).withColumn("close_seq", F.lit(None).cast("bigint"))
     return closed.select(*HISTORY_COLUMNS, "open_seq", "close_seq").unionByName(untouched)
 

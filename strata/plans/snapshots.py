@@ -34,7 +34,8 @@ def extracts(spark: SparkSession, root: str) -> DataFrame:
 def extract_dates(snaps: DataFrame) -> DataFrame:
     """Each extract date with the previous one and its position (1 for the earliest).
 
-    One row per extract date, so this tiny table is safe to broadcast.
+    One row per extract date; joins against it are left to adaptive execution, which
+    broadcasts it once its real size is known.
     """
     order = Window.orderBy(DATE)
     return snaps.select(DATE).distinct().select(
@@ -44,7 +45,7 @@ def extract_dates(snaps: DataFrame) -> DataFrame:
 def paired_extracts(snaps: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of each extract after the earliest (``after``) and the previous extract's rows
     relabelled with that later date (``before``), ready to be joined on (date, id)."""
-    dates = F.broadcast(extract_dates(snaps).where(F.col("prev_date").isNotNull()))
+    dates = extract_dates(snaps).where(F.col("prev_date").isNotNull())
     after = snaps.join(dates.select(DATE), DATE, "left_semi")
     before = snaps.join(dates.select(F.col("prev_date").alias(DATE), F.col(DATE).alias("_next")), DATE) \
         .select(F.col("_next").alias(DATE), *[c for c in snaps.columns if c != DATE])
@@ -91,7 +92,7 @@ def snapshot_movement_summary(spark: SparkSession, root: str) -> DataFrame:
 def rebuild_feed(snaps: DataFrame) -> DataFrame:
     """Change sets for rebuilding a history from extracts: the earliest extract as plain
     inserts (set 1), then each later extract's changes; run time = extract date, midnight."""
-    dates = F.broadcast(extract_dates(snaps))
+    dates = extract_dates(snaps)
     first = snaps.join(dates.where(F.col("position") == 1).select(DATE), DATE, "left_semi") \
         .select(DATE, KEY, *TRACKED_COLUMNS, F.lit("INSERT").alias("_action"), F.lit(False).alias("_is_update"))
     feed = first.unionByName(extract_changes(snaps)).join(dates.select(DATE, "position"), DATE)
