@@ -45,17 +45,29 @@ class RawLayer:
     def _attempt(self, load_id: str) -> str:
         return fs.read_text(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED").strip()
 
+    def _data_path(self, load_id: str) -> str:
+        target = self._attempt(load_id)
+        return target if not target.startswith("attempt=") else f"{self.root}/load={load_id}/{target}"
+
+    def attach(self, load_id: str, path: str) -> None:
+        """Make an existing raw table (Parquet with the raw columns) the content of load
+        ``load_id`` without copying it; later loads append after it."""
+        fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", path)
+
     def log(self) -> DataFrame:
         """Every object path handled so far, with its record counts and status."""
         ids = self.loads()
         if not ids:
             return self.spark.createDataFrame([], LOG_SCHEMA)
+        logged = [i for i in ids if self._attempt(i).startswith("attempt=")]
+        if not logged:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(
-            *[f"{self.root}/_loads/load={i}/{self._attempt(i)}" for i in ids])
+            *[f"{self.root}/_loads/load={i}/{self._attempt(i)}" for i in logged])
 
     def rows(self, load_ids: list[str] | None = None) -> DataFrame:
         ids = self.loads() if load_ids is None else load_ids
-        paths = [f"{self.root}/load={i}/{self._attempt(i)}" for i in ids]
+        paths = [self._data_path(i) for i in ids]
         if not paths:
             return self.spark.createDataFrame([], EMPLOYEE_BRONZE)
         return self.spark.read.schema(EMPLOYEE_BRONZE).parquet(*paths)

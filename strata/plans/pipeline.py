@@ -38,8 +38,11 @@ class Medallion:
         self.gold = TableVersions(spark, f"{self.root}/gold", EMPLOYEE_GOLD)
         self.bonus_path = f"{self.root}/bonus_silver"
 
-    def start(self, silver: DataFrame, gold: DataFrame, bonus_bronze: DataFrame) -> None:
-        """Seed the history and the report table, and build the silver bonus table once."""
+    def start(self, silver: DataFrame, gold: DataFrame, bonus_bronze: DataFrame, raw_table: str | None = None) -> None:
+        """Seed the history and the report table, build the silver bonus table once, and
+        optionally attach an existing raw table as the raw layer's first load."""
+        if raw_table is not None:
+            self.raw.attach("000-existing", raw_table)
         self.history.start_from(silver)
         if not self.gold.log.runs():
             self.gold.write(0, gold.select(*names(EMPLOYEE_GOLD)))

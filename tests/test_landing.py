@@ -131,3 +131,16 @@ def test_appended_rows_are_published_once_as_plain_inserts(spark, landing, tmp_p
     assert {(r._action, r._is_update) for r in rows} == {("INSERT", False)}
     assert all(r.committed_at is not None and len(r._row_id) == 32 for r in rows)
     assert len({r._row_id for r in rows}) == len(rows)
+
+
+def test_loads_append_after_an_attached_table(spark, landing, tmp_path):
+    existing = str(tmp_path / "existing")
+    spark.createDataFrame([(42, "o", "l", "d", "IT", None, None, None, None)],
+                          "employee_id long, first_name string, last_name string, email string, department string, "
+                          "hire_date date, salary decimal(10,2), load_time timestamp_ntz, source_file string") \
+        .write.parquet(existing)
+    raw = RawLayer(spark, str(tmp_path / "raw"))
+    raw.attach("000-existing", existing)
+    added = load_landing(spark, landing, raw.root)
+    assert sorted(r.employee_id for r in added.collect()) == [1, 2, 3]
+    assert sorted(r.employee_id for r in raw.rows().collect()) == [1, 2, 3, 42]
