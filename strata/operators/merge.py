@@ -56,7 +56,11 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
 
     if inserts is not None:
         candidates = source.where(insert_if if insert_if is not None else true)
-        new_rows = candidates.join(participating.select(*keys), on=list(keys), how="left_anti")
+        # Only target keys that some candidate carries can block an insert. Finding them with a
+        # semi join against the (usually small) candidate keys avoids shuffling every target
+        # key when the source is small; the anti join then has two small sides.
+        present = participating.select(*keys).join(candidates.select(*keys), on=list(keys), how="left_semi")
+        new_rows = candidates.join(present, on=list(keys), how="left_anti")
         types = dict(target.dtypes)
         pieces.append(new_rows.select(*[
             (inserts[c] if c in inserts else F.lit(None)).cast(types[c]).alias(c) for c in target.columns]))
