@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "version_change_log": history.version_change_log,
     "history_changes_between": history.history_changes_between,
     "headcount_by_week": history.headcount_by_week,
+    "department_headcount_by_week": history.department_headcount_by_week,
     "salary_growth": history.salary_growth,
     "approx_salary_quantiles_by_department": history.approx_salary_quantiles_by_department,
     "duplicate_person_candidates": history.duplicate_person_candidates,

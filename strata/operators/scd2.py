@@ -100,7 +100,8 @@ def scd2_close(history: DataFrame, changes: DataFrame, run_ts: dt.datetime | Col
 def scd2_insert_new(history: DataFrame, changes: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
     """Versions opened by plain inserts whose id has no active version (NULL ids always open)."""
     inserts = changes_of(changes, "INSERT", False)
-    fresh = inserts.join(active_rows(history).select(KEY), on=KEY, how="left_anti")
+    present = active_rows(history).select(KEY).join(inserts.select(KEY), on=KEY, how="left_semi")
+    fresh = inserts.join(present, on=KEY, how="left_anti")
     return new_versions(fresh, run_ts)
 
 

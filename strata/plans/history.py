@@ -164,6 +164,46 @@ def headcount_by_week(spark: SparkSession, root: str, first: dt.datetime = WEEKS
                          F.col("versions").cast("bigint"))
 
 
+def department_headcount_by_week(spark: SparkSession, root: str, first: dt.datetime = WEEKS_FROM,
+                                 weeks: int = WEEK_COUNT, step_days: int = WEEK_DAYS) -> DataFrame:
+    """Distinct employees per department (exact text of the version in effect, NULL one group)
+    at each weekly instant; only weeks where the department has someone are listed.
+
+    Same plan as :func:`headcount_by_week`, keyed by department: week runs are merged per
+    (employee, department), turned into +1/-1 deltas per (department, week), accumulated per
+    department over its delta weeks, and each accumulated count is expanded only over the weeks
+    until that department's next change.
+    """
+    h = silver(spark, root).where(F.col(KEY).isNotNull())
+    step = step_days * 86_400_000_000
+    base = int((first - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
+    last_idx = weeks - 1
+
+    def ceil_div(num: Column) -> Column:
+        return -F.floor(-num / F.lit(step))
+
+    start_idx = F.greatest(ceil_div(_micros(F.col("start_date")) - F.lit(base)), F.lit(0))
+    end_idx = F.least(F.coalesce(ceil_div(_micros(F.col("end_date")) - F.lit(base)) - 1, F.lit(last_idx)),
+                      F.lit(last_idx))
+    spans = h.select(KEY, "department", start_idx.cast("long").alias("a"), end_idx.cast("long").alias("b")) \
+        .where(F.col("a") <= F.col("b"))
+    ordered = Window.partitionBy(KEY, "department").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    merged = (spans.withColumn("_covered", F.max("b").over(ordered))
+              .select("department", F.greatest(F.col("a"), F.coalesce(F.col("_covered") + 1, F.col("a"))).alias("a"), "b")
+              .where(F.col("a") <= F.col("b")))
+    ups = merged.select("department", F.col("a").alias("week"), F.lit(1).alias("d"))
+    downs = merged.select("department", (F.col("b") + 1).alias("week"), F.lit(-1).alias("d"))
+    deltas = ups.unionByName(downs).groupBy("department", "week").agg(F.sum("d").alias("d"))
+    per_dept = Window.partitionBy("department").orderBy("week")
+    running = deltas.select("department", "week",
+                            F.sum("d").over(per_dept.rowsBetween(Window.unboundedPreceding, 0)).alias("headcount"),
+                            F.lead("week", 1, weeks).over(per_dept).alias("next_week"))
+    covered = running.where((F.col("headcount") > 0) & (F.col("week") <= last_idx)).select(
+        "department", "headcount", F.explode(F.sequence("week", F.least(F.col("next_week"), F.lit(weeks)) - 1)).alias("w"))
+    week_start = F.lit(first).cast("timestamp_ntz") + F.make_dt_interval(days=F.col("w") * step_days)
+    return covered.select(week_start.alias("week_start"), "department", F.col("headcount").cast("bigint"))
+
+
 def salary_growth(spark: SparkSession, root: str) -> DataFrame:
     """Salary growth from each employee's first to latest version (ties: the greater salary)."""
     h = silver(spark, root).where(F.col(KEY).isNotNull() & F.col("salary").isNotNull())
@@ -301,6 +341,14 @@ FROM w LEFT JOIN employee_silver s ON s.start_date <= w.week_start AND (s.end_da
 GROUP BY w.week_start
 """
 
+DEPARTMENT_HEADCOUNT_SQL = """
+WITH w AS (SELECT TIMESTAMP '2023-01-02 00:00:00' + INTERVAL (7 * i) DAY AS week_start FROM range(105) t(i))
+SELECT w.week_start, s.department, count(DISTINCT s.employee_id) AS headcount
+FROM w JOIN employee_silver s ON s.start_date <= w.week_start AND (s.end_date IS NULL OR s.end_date > w.week_start)
+WHERE s.employee_id IS NOT NULL
+GROUP BY w.week_start, s.department
+"""
+
 SALARY_GROWTH_SQL = """
 WITH h AS (SELECT * FROM employee_silver WHERE employee_id IS NOT NULL AND salary IS NOT NULL),
 f AS (SELECT employee_id, count(*) AS n,

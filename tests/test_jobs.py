@@ -17,6 +17,7 @@ CASES = [
     (history.version_change_log, history.VERSION_CHANGE_LOG_SQL),
     (history.history_changes_between, history.HISTORY_CHANGES_BETWEEN_SQL),
     (history.headcount_by_week, history.HEADCOUNT_BY_WEEK_SQL),
+    (history.department_headcount_by_week, history.DEPARTMENT_HEADCOUNT_SQL),
     (history.salary_growth, history.SALARY_GROWTH_SQL),
     (history.duplicate_person_candidates, history.DUPLICATE_PERSON_SQL),
     (history.tenure_job_level, history.TENURE_JOB_LEVEL_SQL),
