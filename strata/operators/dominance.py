@@ -23,9 +23,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.time import EPOCH, micros_between, ntz
 
-def _micros(c: Column) -> Column:
-    return F.unix_micros(c.cast("timestamp"))
+
+def _micros(c: Column, dtype: str) -> Column:
+    if dtype == "timestamp_ntz":
+        return micros_between(ntz(EPOCH), c)
+    return F.unix_micros(c)
 
 
 def dominance_count(df: DataFrame, key: str, greater: str, smaller: str, buckets: int = 32) -> DataFrame:
@@ -33,7 +37,7 @@ def dominance_count(df: DataFrame, key: str, greater: str, smaller: str, buckets
     ``smaller`` value. Timestamp or integer columns; NULLs never count and get 0."""
     def as_long(c: str) -> Column:
         dtype = dict(df.dtypes)[c]
-        return _micros(F.col(c)) if dtype.startswith("timestamp") else F.col(c).cast("long")
+        return _micros(F.col(c), dtype) if dtype.startswith("timestamp") else F.col(c).cast("long")
 
     base = df.select(F.col(key).alias("k"), as_long(greater).alias("x"), as_long(smaller).alias("y"))
     valid = base.where(F.col("x").isNotNull() & F.col("y").isNotNull())

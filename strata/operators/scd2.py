@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.rules import full_name, percent_of
+from strata.functions.time import ntz
 from strata.operators.merge import merge
 from strata.operators.relational import active_rows, changes_of, top_per_key
 from strata.schemas import EMPLOYEE_SILVER, names
@@ -37,7 +38,7 @@ VERSION_TIEBREAK = ("full_name", "email", "department", "hire_date", "salary", "
 
 
 def _ts(value: dt.datetime | Column) -> Column:
-    return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
+    return value if isinstance(value, Column) else ntz(value)
 
 
 def new_versions(rows: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:

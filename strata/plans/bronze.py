@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rules import full_name, normalize_department
 from strata.functions.text import fold_text, title_case, valid_email
+from strata.functions.time import micros_between
 from strata.operators.relational import top_per_key
 from strata.schemas import EMPLOYEE_BRONZE, PLACEHOLDER_ID, SUM_OF_MONEY, names
 from strata.sources.tables import read_table
@@ -30,9 +31,8 @@ MAX_DEPARTMENT_CHARS = 100
 TOP_RESENT = 20
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
-# Export stamp inside a file name, and its layout.
+# Export stamp inside a file name: yyyyMMdd_HHmmss.
 FILE_STAMP = r"(\d{8}_\d{6})"
-FILE_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 # Lag beyond which a file counts as delivered late, in days.
 LATE_AFTER_DAYS = 1
 
@@ -143,6 +143,14 @@ def approx_distinct_employees_by_day(spark: SparkSession, root: str) -> DataFram
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct(KEY, DISTINCT_RSD).alias("distinct_employees"))
 
 
+def stamp_time(stamp: F.Column) -> F.Column:
+    """The wall-clock time of a ``yyyyMMdd_HHmmss`` stamp; NULL if it names no real instant."""
+    def part(start: int, length: int) -> F.Column:
+        return F.substring(stamp, start, length).cast("int")
+
+    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2), part(14, 2))
+
+
 def late_bronze_files(spark: SparkSession, root: str) -> DataFrame:
     """Source files whose records were stamped more than a day before the export time in the
     file name."""
@@ -150,10 +158,9 @@ def late_bronze_files(spark: SparkSession, root: str) -> DataFrame:
     base = F.regexp_extract(F.col("source_file"), r"([^/]*)$", 1)
     stamp = F.regexp_extract(base, FILE_STAMP, 1)
     named = rows.where(stamp != "").groupBy("source_file").agg(
-        F.first(F.try_to_timestamp(stamp, F.lit(FILE_STAMP_FORMAT)).cast("timestamp_ntz")).alias("name_time"),
+        F.first(stamp_time(stamp)).alias("name_time"),
         F.min("load_time").alias("earliest_load_time"), F.count(F.lit(1)).alias("rows"))
-    micros = F.unix_micros(F.col("name_time").cast("timestamp")) - F.unix_micros(
-        F.col("earliest_load_time").cast("timestamp"))
+    micros = micros_between(F.col("earliest_load_time"), F.col("name_time"))
     lag = micros / F.lit(86_400_000_000.0)
     return named.where(F.col("earliest_load_time").isNotNull() & F.col("name_time").isNotNull()) \
         .select("source_file", "name_time", "earliest_load_time", "rows", lag.alias("lag_days")) \

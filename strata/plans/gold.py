@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.rules import (HIGH_PERFORMER, job_level, normalize_department, performance_status,
                                     tenure_months, total_compensation)
 from strata.functions.text import title_case
+from strata.functions.time import ntz
 from strata.operators.merge import upsert
 from strata.operators.scd2 import current_versions, versions_as_of
 from strata.plans.bonus import BONUS_SILVER_SQL, bonus_silver_rows
@@ -56,7 +57,7 @@ def load_report(gold: DataFrame, report: DataFrame, run_ts: dt.datetime) -> Data
     """Upsert report rows into the reporting table by id, stamping ``run_ts`` on every touched
     row; rows the report no longer has stay. Fails on values beyond the declared sizes."""
     stamped = upsert(gold.select(*names(EMPLOYEE_GOLD)), report.select(*REPORT_COLUMNS), "id",
-                     stamp={"load_time": F.lit(run_ts).cast("timestamp_ntz")})
+                     stamp={"load_time": ntz(run_ts)})
     return enforce_text_limits(stamped, GOLD_TEXT_LIMITS, "employee_gold")
 
 

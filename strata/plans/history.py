@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.rules import job_level, tenure_months
 from strata.functions.text import changed_columns, fold_text
+from strata.functions.time import micros_between, ntz
 from strata.operators.relational import presentation_order
 from strata.operators.scd2 import current_versions, versions_as_of
 from strata.schemas import TRACKED_COLUMNS
@@ -52,7 +53,7 @@ def history_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     order (a running maximum of end dates); the gap test is an anti join on (id, instant).
     """
     h = silver(spark, root).where(F.col(KEY).isNotNull())
-    never = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
+    never = ntz(dt.datetime(9999, 12, 31))
     end_or_never = F.coalesce(F.col("end_date"), never)
     nonempty = h.where(end_or_never > F.col("start_date"))
     w = Window.partitionBy(KEY).orderBy("start_date", end_or_never).rowsBetween(Window.unboundedPreceding, -1)
@@ -118,8 +119,9 @@ def history_changes_between(spark: SparkSession, root: str, t1: dt.datetime = CO
                        "department_after").where(F.col("status").isNotNull())
 
 
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
+def _week_index(ts: Column, first: dt.datetime, step: int) -> Column:
+    """Index of the first weekly instant at or after ``ts`` (ceiling), counted from ``first``."""
+    return -F.floor(-micros_between(ntz(first), ts) / F.lit(step))
 
 
 def headcount_by_week(spark: SparkSession, root: str, first: dt.datetime = WEEKS_FROM, weeks: int = WEEK_COUNT,
@@ -133,15 +135,9 @@ def headcount_by_week(spark: SparkSession, root: str, first: dt.datetime = WEEKS
     """
     h = silver(spark, root)
     step = step_days * 86_400_000_000
-    base = int((first - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     last_idx = weeks - 1
-
-    def ceil_div(num: Column) -> Column:
-        return -F.floor(-num / F.lit(step))
-
-    start_idx = F.greatest(ceil_div(_micros(F.col("start_date")) - F.lit(base)), F.lit(0))
-    end_idx = F.least(F.coalesce(ceil_div(_micros(F.col("end_date")) - F.lit(base)) - 1, F.lit(last_idx)),
-                      F.lit(last_idx))
+    start_idx = F.greatest(_week_index(F.col("start_date"), first, step), F.lit(0))
+    end_idx = F.least(F.coalesce(_week_index(F.col("end_date"), first, step) - 1, F.lit(last_idx)), F.lit(last_idx))
     spans = h.select(KEY, start_idx.cast("long").alias("a"), end_idx.cast("long").alias("b")).where(F.col("a") <= F.col("b"))
 
     def deltas(df: DataFrame, measure: str) -> DataFrame:
@@ -159,7 +155,7 @@ def headcount_by_week(spark: SparkSession, root: str, first: dt.datetime = WEEKS
     counts = (grid.join(deltas(spans, "dv"), "week", "left").join(deltas(merged, "dh"), "week", "left")
               .select("week", F.sum(F.coalesce("dv", F.lit(0))).over(running).alias("versions"),
                       F.sum(F.coalesce("dh", F.lit(0))).over(running).alias("headcount")))
-    week_start = (F.lit(first).cast("timestamp_ntz") + F.make_dt_interval(days=F.col("week") * step_days))
+    week_start = ntz(first) + F.make_dt_interval(days=F.col("week") * step_days)
     return counts.select(week_start.alias("week_start"), F.col("headcount").cast("bigint"),
                          F.col("versions").cast("bigint"))
 
@@ -176,15 +172,9 @@ def department_headcount_by_week(spark: SparkSession, root: str, first: dt.datet
     """
     h = silver(spark, root).where(F.col(KEY).isNotNull())
     step = step_days * 86_400_000_000
-    base = int((first - dt.datetime(1970, 1, 1)).total_seconds()) * 1_000_000
     last_idx = weeks - 1
-
-    def ceil_div(num: Column) -> Column:
-        return -F.floor(-num / F.lit(step))
-
-    start_idx = F.greatest(ceil_div(_micros(F.col("start_date")) - F.lit(base)), F.lit(0))
-    end_idx = F.least(F.coalesce(ceil_div(_micros(F.col("end_date")) - F.lit(base)) - 1, F.lit(last_idx)),
-                      F.lit(last_idx))
+    start_idx = F.greatest(_week_index(F.col("start_date"), first, step), F.lit(0))
+    end_idx = F.least(F.coalesce(_week_index(F.col("end_date"), first, step) - 1, F.lit(last_idx)), F.lit(last_idx))
     spans = h.select(KEY, "department", start_idx.cast("long").alias("a"), end_idx.cast("long").alias("b")) \
         .where(F.col("a") <= F.col("b"))
     ordered = Window.partitionBy(KEY, "department").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
@@ -200,7 +190,7 @@ def department_headcount_by_week(spark: SparkSession, root: str, first: dt.datet
                             F.lead("week", 1, weeks).over(per_dept).alias("next_week"))
     covered = running.where((F.col("headcount") > 0) & (F.col("week") <= last_idx)).select(
         "department", "headcount", F.explode(F.sequence("week", F.least(F.col("next_week"), F.lit(weeks)) - 1)).alias("w"))
-    week_start = F.lit(first).cast("timestamp_ntz") + F.make_dt_interval(days=F.col("w") * step_days)
+    week_start = ntz(first) + F.make_dt_interval(days=F.col("w") * step_days)
     return covered.select(week_start.alias("week_start"), "department", F.col("headcount").cast("bigint"))
 
 

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.time import ntz
 from strata.operators.scd2 import current_versions
 from strata.plans.bonus import bonus_silver_rows
 from strata.plans.bronze import insert_feed
@@ -85,7 +86,7 @@ class Medallion:
                     return False
                 _, rows = self.raw.append(fresh, load_id=load_id)
             changes = insert_feed(rows).withColumn("change_seq", F.lit(run).cast("bigint")) \
-                .withColumn("committed_at", F.lit(run_ts).cast("timestamp_ntz"))
+                .withColumn("committed_at", ntz(run_ts))
             self.history.apply(run, run_ts, changes)
         self._refresh_report(run, run_ts, as_of)
         return True

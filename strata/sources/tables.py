@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.time import ntz
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -44,7 +46,7 @@ def insert_rows(spark: SparkSession, schema: T.StructType, rows: list[tuple], co
     df = spark.createDataFrame(rows, given)
     defaults = {}
     if "load_time" in schema.names and "load_time" not in columns and load_time is not None:
-        defaults["load_time"] = F.lit(load_time).cast("timestamp_ntz")
+        defaults["load_time"] = ntz(load_time)
     return conform(df, schema, defaults)
 
 

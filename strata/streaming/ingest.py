@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.time import ntz
 from strata.plans.bronze import insert_feed
 from strata.plans.ingest import RawLayer
 from strata.sources import fs
@@ -57,7 +58,7 @@ def publish_new_loads(spark: SparkSession, raw: RawLayer, feed: ChangeFeed) -> l
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = insert_feed(raw.rows([load_id])).withColumn("_row_id", row_id) \
             .withColumn("change_seq", F.lit(seq).cast("bigint")) \
-            .withColumn("committed_at", F.lit(now).cast("timestamp_ntz"))
+            .withColumn("committed_at", ntz(now))
         feed.publish(seq, rows)
         fs.create_once(spark, marker, str(seq))
         published.append(seq)
