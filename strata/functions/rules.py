@@ -67,9 +67,17 @@ def round_score(score: Column | str) -> Column:
     return F.round(_col(score), 0).cast(SCORE)
 
 
+# Largest magnitude a decimal(10,2) column holds.
+MONEY_LIMIT = Decimal("99999999.99")
+
+
 def total_compensation(salary: Column | str, bonus: Column | str) -> Column:
-    """Salary plus bonus, 0 when either is NULL; raises if the sum leaves decimal(10,2)."""
-    return F.coalesce(_col(salary) + _col(bonus), F.lit(0)).cast(MONEY)
+    """Salary plus bonus, 0 when either is NULL; raises if the sum leaves decimal(10,2),
+    whether or not the session runs in ANSI mode."""
+    total = F.coalesce(_col(salary) + _col(bonus), F.lit(0))
+    too_big = F.abs(total) > F.lit(MONEY_LIMIT)
+    return F.when(too_big, F.raise_error(F.lit("total_salary exceeds decimal(10,2)")).cast(MONEY)) \
+        .otherwise(total.cast(MONEY))
 
 
 def normalize_department(department: Column | str) -> Column:
