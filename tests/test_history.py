@@ -29,6 +29,7 @@ def feed(spark, rows):
     return spark.createDataFrame(out, FEED)
 
 
+# Employees, emails and salaries below are made up for the test.
 BATCH1 = [("INSERT", False, 1, "ana", "SILVA", "hr", "2019-06-14", "50000.00"),
           ("INSERT", False, 2, "ben", "okoro", "IT", "2019-06-15", "100.05"),
           ("INSERT", False, 3, "cy", None, "it", "2021-06-14", "70000.00"),

@@ -26,6 +26,7 @@ def test_try_number(spark, text, expected):
     assert (None if got is None else int(got)) == expected
 
 
+# Names below are made up for the test.
 @pytest.mark.parametrize("text,expected", [
     ("mary-jane o'neil", "Mary-Jane O'neil"), ("j.r. mcDONALD", "J.R. Mcdonald"), ("éLODIE 3rd", "Élodie 3rd"),
     ("", ""), (None, None), ("  two  spaces ", "  Two  Spaces ")])
