@@ -154,12 +154,12 @@ def stamp_time(stamp: F.Column) -> F.Column:
 def late_bronze_files(spark: SparkSession, root: str) -> DataFrame:
     """Source files whose records were stamped more than a day before the export time in the
     file name."""
-    rows = bronze(spark, root).where(F.col("source_file").isNotNull())
+    per_file = bronze(spark, root).where(F.col("source_file").isNotNull()).groupBy("source_file").agg(
+        F.min("load_time").alias("earliest_load_time"), F.count(F.lit(1)).alias("rows"))
+    # The stamp depends on the file name only, so it is read once per file, after grouping.
     base = F.regexp_extract(F.col("source_file"), r"([^/]*)$", 1)
     stamp = F.regexp_extract(base, FILE_STAMP, 1)
-    named = rows.where(stamp != "").groupBy("source_file").agg(
-        F.first(stamp_time(stamp)).alias("name_time"),
-        F.min("load_time").alias("earliest_load_time"), F.count(F.lit(1)).alias("rows"))
+    named = per_file.where(stamp != "").withColumn("name_time", stamp_time(stamp))
     micros = micros_between(F.col("earliest_load_time"), F.col("name_time"))
     lag = micros / F.lit(86_400_000_000.0)
     return named.where(F.col("earliest_load_time").isNotNull() & F.col("name_time").isNotNull()) \
