@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,7 +87,10 @@ class RawLayer:
         if load_id in self.loads():
             return load_id, self.rows([load_id])
         attempt = f"attempt={uuid.uuid4().hex}"
-        fresh = records.join(self.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti")
+        # The parsed records feed both the per-object verdicts and the rows; keep them for the
+        # duration of the load so the CSV text is parsed once (a lost block is re-parsed).
+        fresh = records.join(self.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
         verdicts = object_verdicts(fresh)
         if objects is not None:
             handled = self.log().select(F.col("file_path").alias(PATH))
@@ -102,6 +106,7 @@ class RawLayer:
         verdicts.select(F.col(PATH).alias("file_path"), "records", "bad_records", status.alias("status")) \
             .write.parquet(f"{self.root}/_loads/load={load_id}/{attempt}")
         fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", attempt)
+        fresh.unpersist()
         return load_id, self.rows([load_id])
 
     def not_loaded(self) -> DataFrame:
