@@ -20,12 +20,16 @@ def utc_now() -> dt.datetime:
 def run_medallion_stream(spark: SparkSession, landing_root: str, pipeline: Medallion, checkpoint: str,
                          clock: Callable[[], dt.datetime] = utc_now, pattern: str = DATA_OBJECT_PATTERN,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream: micro-batch N loads its objects into the raw layer, applies them to
-    the history as run N+1 at the batch's run time, then refreshes the report. Run times are
-    recorded per run, so a re-executed batch reuses its own."""
+    """Start the stream: each micro-batch loads its objects into the raw layer, applies them to
+    the history as the pipeline's next run at the batch's run time, then refreshes the report.
+
+    Runs are numbered from the pipeline's own stores, not from micro-batch ids, so a lost or
+    replaced checkpoint cannot make a new batch collide with a committed run. A re-executed
+    batch finds its objects already loaded (or its raw load committed) and completes the same
+    run; run times are recorded per run, so it reuses its own."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         pipeline.complete_pending(lambda t: t.date())
-        pipeline.run_records(batch, batch_id + 1, clock())
+        pipeline.run_records(batch, pipeline.next_run(), clock())
 
     writer = landing_stream(spark, landing_root, pattern).writeStream.foreachBatch(handle) \
         .option("checkpointLocation", checkpoint)
