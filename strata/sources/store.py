@@ -50,6 +50,9 @@ class RunLog:
         runs = self.runs()
         return runs[-1] if runs else None
 
+    def committed(self, run: int) -> bool:
+        return fs.exists(self.spark, f"{run_path(self.root, run)}/{MARKER}")
+
     def commit(self, run: int, attempt_path: str) -> str:
         """Commit an attempt of run N unless another attempt already is; returns the
         committed attempt's path."""
@@ -75,6 +78,9 @@ class TableVersions:
         return self.log.attempt(run)
 
     def write(self, run: int, df: DataFrame) -> None:
+        """Store run N unless it is already committed."""
+        if self.log.committed(run):
+            return
         attempt = new_attempt(self.root, run)
         df.write.parquet(attempt)
         self.log.commit(run, attempt)
@@ -106,6 +112,8 @@ class HistoryVersions:
     def write(self, run: int, versions: DataFrame) -> None:
         """Store run N. ``versions`` holds every version active after the run plus the versions
         the run closed (for the first run: the whole starting history)."""
+        if self.log.committed(run):
+            return
         part = F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("closed"))
         attempt = new_attempt(self.root, run)
         versions.withColumn("part", part).write.partitionBy("part").parquet(attempt)
