@@ -25,7 +25,6 @@ from strata.schemas import EMPLOYEE_GOLD, names
 from strata.sources import fs
 from strata.sources.landing import DATA_OBJECT_PATTERN, PATH, read_records
 from strata.sources.store import TableVersions
-from strata.sources.tables import write_parquet
 
 
 class Medallion:
@@ -37,7 +36,7 @@ class Medallion:
         self.raw = RawLayer(spark, f"{self.root}/bronze")
         self.history = HistoryMaintainer(spark, f"{self.root}/silver")
         self.gold = TableVersions(spark, f"{self.root}/gold", EMPLOYEE_GOLD)
-        self.bonus_path = f"{self.root}/bonus_silver"
+        self.bonus = TableVersions(spark, f"{self.root}/bonus_silver")
 
     def start(self, silver: DataFrame, gold: DataFrame, bonus_bronze: DataFrame, raw_table: str | None = None) -> None:
         """Seed the history and the report table, build the silver bonus table once, and
@@ -47,8 +46,7 @@ class Medallion:
         self.history.start_from(silver)
         if not self.gold.log.runs():
             self.gold.write(0, gold.select(*names(EMPLOYEE_GOLD)))
-        if not fs.exists(self.spark, f"{self.bonus_path}/_SUCCESS"):
-            write_parquet(bonus_silver_rows(bonus_bronze), self.bonus_path)
+        self.bonus.write(0, bonus_silver_rows(bonus_bronze))
 
     def _clock(self, run: int, proposed: dt.datetime) -> dt.datetime:
         """The run time of run N: fixed the first time the run starts, reused on retry."""
@@ -59,7 +57,7 @@ class Medallion:
     def _refresh_report(self, run: int, run_ts: dt.datetime, as_of: dt.date) -> None:
         if run in self.gold.log.runs():
             return
-        bonus = self.spark.read.parquet(self.bonus_path)
+        bonus = self.bonus.read(0)
         report = report_rows(current_versions(self.history.active(run)), bonus, as_of)
         self.gold.write(run, load_report(self.gold.read(), report, run_ts))
 

@@ -27,7 +27,6 @@ from strata.plans.bonus import bonus_silver_rows
 from strata.plans.gold import load_report, report_rows
 from strata.schemas import EMPLOYEE_GOLD, EMPLOYEE_SILVER, TRACKED_COLUMNS, names
 from strata.session import work_dir
-from strata.sources import fs
 from strata.sources.store import HistoryVersions, TableVersions
 from strata.sources.tables import read_table, write_parquet
 from strata.operators.relational import top_per_key
@@ -190,10 +189,9 @@ def replay_chain(spark: SparkSession, root: str, out: str,
     report step only. ``after_history`` is called between the two steps of a set whose report
     step is pending.
     """
-    bonus_path = f"{out}/bonus_silver"
-    if not fs.exists(spark, f"{bonus_path}/_SUCCESS"):
-        write_parquet(bonus_silver_rows(read_table(spark, root, "employee_bonus_bronze")), bonus_path)
-    bonus = spark.read.parquet(bonus_path)
+    bonus_store = TableVersions(spark, f"{out}/bonus_silver")
+    bonus_store.write(0, bonus_silver_rows(read_table(spark, root, "employee_bonus_bronze")))
+    bonus = bonus_store.read(0)
     gold = TableVersions(spark, f"{out}/gold", EMPLOYEE_GOLD)
     if not gold.log.runs():
         gold.write(0, read_table(spark, root, "employee_gold").select(*names(EMPLOYEE_GOLD)))

@@ -28,7 +28,8 @@ def ingest_landing(spark: SparkSession, landing_root: str, raw: RawLayer, checkp
                    pattern: str = DATA_OBJECT_PATTERN, available_now: bool = True) -> StreamingQuery:
     """Append each newly arrived object's rows to the raw layer, all-or-nothing per object.
 
-    Batch N is written as load ``stream-N``; re-executing it overwrites the same load.
+    Batch N is written as load ``stream-N``; a re-executed batch finds that load committed and
+    adds nothing, or, if it was not committed, writes a fresh attempt.
     Malformed objects are recorded in the load log as rejected.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
