@@ -105,10 +105,16 @@ def bronze_record_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employee_load_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """Per employee: raw records, distinct source files, first and last load, distinct salaries."""
-    return bronze(spark, root).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("source_file").alias("files"),
-        F.min("load_time").alias("first_load_time"), F.max("load_time").alias("last_load_time"),
+    """Per employee: raw records, distinct source files, first and last load, distinct salaries.
+
+    Rows are first combined per (employee, file, salary), a partial aggregate that collapses
+    re-sent records map-side; the two distinct counts then expand only those combined rows.
+    """
+    combined = bronze(spark, root).where(F.col(KEY).isNotNull()).groupBy(KEY, "source_file", "salary").agg(
+        F.count(F.lit(1)).alias("n"), F.min("load_time").alias("lo"), F.max("load_time").alias("hi"))
+    return combined.groupBy(KEY).agg(
+        F.sum("n").alias("records"), F.countDistinct("source_file").alias("files"),
+        F.min("lo").alias("first_load_time"), F.max("hi").alias("last_load_time"),
         F.countDistinct("salary").alias("distinct_salaries"))
 
 
