@@ -6,8 +6,8 @@ session's checkpoint folder. Each change set is applied as its own run with run
 The run log makes the loop resumable: a restart skips logged sets and continues with the
 first unlogged one, so no set is lost or applied twice, and a retried set reuses its own T.
 
-The feed is first laid out by change set (one pass, no shuffle) so that each run reads only
-its own set's files.
+The feed is first laid out by change set (one range repartition and one write) so that each
+run reads only its own set's files.
 """
 
 from __future__ import annotations
@@ -21,16 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.relational import changes_of
+from strata.operators.relational import changes_of, top_per_key
 from strata.operators.scd2 import HISTORY_COLUMNS, apply_change_set, current_versions, version_order
+from strata.operators.scd2_batch import activity_before_sets, replay_change_sets, versions_with_sets
 from strata.plans.bonus import bonus_silver_rows
 from strata.plans.gold import load_report, report_rows
 from strata.schemas import EMPLOYEE_GOLD, EMPLOYEE_SILVER, TRACKED_COLUMNS, names
 from strata.session import work_dir
 from strata.sources.store import HistoryVersions, TableVersions
 from strata.sources.tables import read_table, write_parquet
-from strata.operators.relational import top_per_key
-from strata.operators.scd2_batch import activity_before_sets, replay_change_sets, versions_with_sets
 
 KEY = "employee_id"
 SET_COLUMN = "change_seq"
