@@ -55,3 +55,19 @@ def test_cleaning_rounds_amounts_and_scores(spark):
     got = {r.employee_id: (str(r.annual_bonus), None if r.performance_score is None else str(r.performance_score))
            for r in clean_bonuses(df).collect()}
     assert got == {1: ("3658.00", "4.0"), 2: ("2402.00", "4.0"), 3: ("0.00", None)}
+
+
+def test_conflicts_count_copies_with_nulls_equal(spark, tmp_path):
+    from strata.plans.bonus import bonus_conflicts
+    # Bonus rows below are made up for the test.
+    rows = [(1, 2023, Decimal("5.00"), None, None), (1, 2023, Decimal("5.00"), None, None),
+            (1, 2024, Decimal("6.00"), Decimal("4.5"), None),
+            (2, None, None, None, None), (2, None, None, None, None),
+            (3, 2023, Decimal("1.00"), Decimal("1.0"), None),
+            (None, 2023, Decimal("1.00"), Decimal("1.0"), None), (None, 2023, Decimal("1.00"), Decimal("1.0"), None)]
+    root = str(tmp_path)
+    spark.createDataFrame(rows, "employee_id long, bonus_year long, annual_bonus decimal(10,2), "
+                                "performance_score decimal(3,1), load_time timestamp_ntz") \
+        .write.parquet(f"{root}/employee_bonus_bronze.parquet")
+    got = {r.employee_id: tuple(r)[1:] for r in bonus_conflicts(spark, root).collect()}
+    assert got == {1: (3, 2, 2, 1, 1), 2: (2, 0, 0, 0, 1)}
