@@ -10,7 +10,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from strata.session import work_dir
 
@@ -33,9 +34,9 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def held_out(spark: SparkSession, column: str, parts: int, part: int):
-    """Whether crc32 of an id's decimal text falls into the held-out part."""
-    from pyspark.sql import functions as F
+def held_out(column: str, parts: int, part: int) -> Column:
+    """Whether the crc32 of an id's decimal text, modulo ``parts``, is ``part``: rows kept back from
+    training. A NULL id is not held out."""
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 

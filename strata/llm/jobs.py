@@ -2,13 +2,52 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import parity_join
+from strata.llm import language_id, packing, parity_join, sharding, warc
+from strata.llm.blocks import held_out
+from strata.session import work_dir
 from strata.sources.tables import read_table
 
+SHARDS = 24
+
 
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: five-word shingles, Jaccard similarity 0.8 or more."""
     return parity_join.similar_documents(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of those that name one."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out("doc_id", 3, 1))
+    model = language_id.train(docs.where("not held_out"))
+    return language_id.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC files and return the archive's index, one row per page."""
+    path = f"{work_dir(spark, 'archive')}/warc"
+    warc.write_pages(read_table(spark, root, "pages"), path)
+    return warc.page_index(warc.read_records(spark, path))
+
+
+def packed_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens; each piece with a checksum of its ids.
+    ``tokenizer`` defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(read_table(spark, root, "documents"), tokenizer) \
+        .select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Place all documents on 24 shards by their id, and say where they go with one shard more."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.place(F.col("doc_id"), sharding.even_tree(SHARDS))["shard"].alias("shard"),
+        sharding.place(F.col("doc_id"), sharding.even_tree(SHARDS + 1))["shard"].alias("grown_shard"))
+    return sharding.with_slots(docs, "shard", "doc_id").select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard")
