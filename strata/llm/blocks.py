@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,21 +82,66 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(64-bit hash of every word in order, index of each text's first word and the end)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    solid = ~_SPACE[data]
+def lowered(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches with a text column in lower case (all scripts) and NULL as empty text."""
+    for batch in batches:
+        at = batch.schema.get_field_index(column)
+        yield batch.set_column(at, column, pc.utf8_lower(batch.column(column).fill_null("")))
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start and end of every word in order, index of each text's first word and the end);
+    ``apart`` marks the byte values between words."""
+    solid = ~apart[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    before = np.concatenate([[False], solid[:-1]])
-    after = np.concatenate([solid[1:], [False]])
-    starts = np.flatnonzero(solid & (~before | edge[:-1]))
-    ends = np.flatnonzero(solid & (~after | edge[1:])) + 1
+    starts = np.flatnonzero(solid & (~np.concatenate([[False], solid[:-1]]) | edge[:-1]))
+    ends = np.flatnonzero(solid & (~np.concatenate([solid[1:], [False]]) | edge[1:])) + 1
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
+    """64-bit hashes of the spans from ``starts`` to each array of ``ends``."""
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_CODE[data] * _power(_BASE, len(data)), out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * _power(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    scale = _power(_INVERSE, len(data) + 1)[starts]
+    return [mix((total[end] - total[starts]) * scale) for end in ends]
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(64-bit hash of every word in order, index of each text's first word and the end)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends, first = word_spans(data, offsets)
+    return span_hashes(data, starts, [ends])[0], first
+
+
+class KeyTable:
+    """Positions of distinct 64-bit keys, found by one hashed look-up for most keys."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.uint64(0))
+        self.shift = np.uint64(64 - max(4, int(len(keys) * 3).bit_length()))
+        self.slots = np.full(1 << 64 - int(self.shift), len(keys), np.int32)
+        place = (keys * _BASE) >> self.shift
+        self.slots[place] = np.arange(len(keys))
+        rest = np.flatnonzero(self.slots[place] != np.arange(len(keys)))
+        self.rest = rest[np.argsort(keys[rest])]
+        self.shared = np.zeros(len(self.slots), bool)
+        self.shared[place[rest]] = True
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Position of each key; -1 for unknown ones."""
+        slot = (keys * _BASE) >> self.shift
+        at = self.slots[slot]
+        wrong = (self.keys[at] != keys) | (at == len(self.keys) - 1)
+        at[wrong] = -1
+        missed = np.flatnonzero(wrong & self.shared[slot])
+        if len(self.rest) and len(missed):
+            near = np.minimum(np.searchsorted(self.keys[self.rest], keys[missed]), len(self.rest) - 1)
+            hit = self.keys[self.rest[near]] == keys[missed]
+            at[missed[hit]] = self.rest[near[hit]]
+        return at
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int = 5) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language_id, packing, parity_join, sharding, warc
+from strata.llm import decontamination, language_id, ngram_model, packing, parity_join, quality, sharding, toxicity, warc
 from strata.llm.blocks import held_out
 from strata.session import work_dir
 from strata.sources.tables import read_table
@@ -22,11 +22,37 @@ def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from two thirds of those that name one."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang").withColumn("held_out", held_out("doc_id", 3, 1))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", held_out("doc_id", 3, 1).alias("held_out"))
     model = language_id.train(docs.where("not held_out"))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be labelled toxic, learned from four fifths of the rows."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", held_out("doc_id", 5, 0).alias("held_out"))
+    labels = read_table(spark, root, "labels").where(~held_out("doc_id", 5, 0))
+    lexicon = toxicity.train(docs.where("not held_out"), labels)
+    return toxicity.score(docs, lexicon).select("doc_id", "held_out", "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, 0 to 1, and whether a filter at 0.5 keeps it."""
+    docs = read_table(spark, root, "documents")
+    scored = quality.score(docs, quality.train(docs, read_table(spark, root, "labels")))
+    return scored.select("doc_id", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).alias("keep"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under an n-gram model of nine tenths of them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", held_out("doc_id", 10, 0).alias("held_out"))
+    return ngram_model.score(docs, *ngram_model.train(docs.where("not held_out")))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents contain a benchmark item, with up to a tenth of it edited."""
+    return decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages as WARC files and return the archive's index, one row per page."""
     path = f"{work_dir(spark, 'archive')}/warc"

@@ -14,16 +14,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.blocks import slices
+from strata.llm.blocks import KeyTable, lowered, slices
 
 ORDER = 4
 UNKNOWN = "und"
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -39,14 +37,8 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _lowered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pc.utf8_lower(batch.column("text").fill_null("")))
-
-
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, offsets in slices(_lowered(batches), limit=1 << 20):
+    for batch, data, offsets in slices(lowered(batches), limit=1 << 20):
         grams = _grams(data, offsets)
         lang = np.repeat(np.asarray(batch.column("lang").to_numpy(zero_copy_only=False), dtype=object).astype(str), np.diff(offsets))
         for name in np.unique(lang):
@@ -55,27 +47,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["lang", "gram", "count"])
 
 
-class _Table:
-    """Rows of numbers by 64-bit key, found by one hashed look-up for most keys."""
-
-    def __init__(self, keys: np.ndarray, rows: np.ndarray):
-        self.keys, self.columns = np.append(keys, np.uint64(0)), [np.append(c, 0).astype(np.float32) for c in rows.T]
-        self.shift = np.uint64(64 - max(4, int(len(keys) * 3).bit_length()))
-        self.slots = np.full(1 << 64 - int(self.shift), len(keys), np.int32)
-        place = (keys * _SPREAD) >> self.shift
-        self.slots[place] = np.arange(len(keys))
-        self.rest = np.flatnonzero(self.slots[place] != np.arange(len(keys)))
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Row of each key; -1 for unknown ones."""
-        at = self.slots[(keys * _SPREAD) >> self.shift]
-        missed = np.flatnonzero((self.keys[at] != keys) | (at == len(self.keys) - 1))
-        at[missed] = -1
-        if len(self.rest) and len(missed):
-            near = np.minimum(np.searchsorted(self.keys[self.rest], keys[missed]), len(self.rest) - 1)
-            hit = self.keys[self.rest[near]] == keys[missed]
-            at[missed[hit]] = self.rest[near[hit]]
-        return at
+def _columns(rows: np.ndarray) -> list[np.ndarray]:
+    """A table's columns, each with a zero at the end for unknown keys (-1)."""
+    return [np.append(column, 0).astype(np.float32) for column in rows.T]
 
 
 class LanguageModel:
@@ -98,8 +72,8 @@ class LanguageModel:
             shorter = np.full(seen.shape, 8.0) if below is None else below[1][np.searchsorted(below[0], keys & np.uint64((1 << 8 * order) - 1))]
             bits = np.where(seen > 0, np.log2(np.maximum(total + kinds, 1))[parent] - np.log2(np.maximum(seen, 1)), escape[parent] + shorter)
             below = keys, bits
-            self.codes.append(_Table(keys, bits))
-            self.escapes.append(_Table(contexts, escape))
+            self.codes.append((KeyTable(keys), _columns(bits)))
+            self.escapes.append((KeyTable(contexts), _columns(escape)))
 
     def bits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Code length of each text (rows) under each language (columns)."""
@@ -110,9 +84,9 @@ class LanguageModel:
         grams, place = _grams(data, offsets), None
         for order in range(ORDER, -1, -1):
             own = grams & np.uint64((1 << 8 * (order + 1)) - 1)
-            at = self.codes[order].find(own)
+            at = self.codes[order][0].find(own)
             missed = np.flatnonzero(at < 0)
-            for k, column in enumerate(self.codes[order].columns):
+            for k, column in enumerate(self.codes[order][1]):
                 if place is None:
                     out[full, k] += np.add.reduceat(column[at], offsets[full], dtype=np.float64)
                 else:
@@ -121,8 +95,8 @@ class LanguageModel:
                 return out
             place = (np.searchsorted(offsets, missed, "right") - 1) if place is None else place[missed]
             grams = grams[missed]
-            above = self.escapes[order].find((own[missed]) >> np.uint64(8))
-            for k, column in enumerate(self.escapes[order].columns):
+            above = self.escapes[order][0].find((own[missed]) >> np.uint64(8))
+            for k, column in enumerate(self.escapes[order][1]):
                 out[:, k] += np.bincount(place, column[above], len(out))
         return out + 8.0 * np.bincount(place, minlength=len(out))[:, None]
 
@@ -154,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            low = next(_lowered([batch.select(["text"])]))
+            low = next(lowered([batch.select(["text"])]))
             best, share = [], []
             for _, data, offsets in slices([low], limit=1 << 20):
                 if not model.languages:

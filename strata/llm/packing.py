@@ -10,6 +10,9 @@ goes into sequences whose lengths are powers of two, so there is no padding.
 
 from __future__ import annotations
 
+import json
+import re
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
@@ -25,39 +28,54 @@ from strata.llm.blocks import materialise
 LEAST_SHARE = 1 / 1024
 # Cached token ids of pieces of text, for each Python worker.
 CACHE = 400_000
+# A space that doesn't begin a word.
+_DOUBLE = re.compile(r" (?=\s|$)").search
+
+
+# How such a tokenizer cuts text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
 def _encoder(path: str):
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    """(encoder, cache of ids) of a byte-level BPE tokenizer file. The file writes each byte as a
+    visible character: printable ones as themselves, the others as U+0100 and on, in order."""
+    import tiktoken
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if any(a >= b for a, b in zip(merged, merged[1:])):
+        raise ValueError(f"{path}: ids don't follow the order of merges")
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
+    ranks = {token: i for token, i in ranks.items() if len(token) == 1 or i <= merged[-1]}
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), {}
 
 
 def encode(path: str, texts: list[str]) -> list[np.ndarray]:
-    """Token ids (uint32) of each text by a byte-level BPE tokenizer file.
+    """Token ids (uint32) of each text. Names of special tokens in a text are ordinary text.
 
-    Such a tokenizer never joins text across a space that a visible character follows, so
-    texts are cut there and the ids of recurring pieces are taken from a cache.
+    Text is never joined across a space that a visible character follows, so texts are cut
+    there and the ids of recurring pieces are taken from a cache.
     """
-    tokenizer, cache = _encoder(path)
-    if len(cache) > CACHE:
-        cache.clear()
-    cut = []
+    encoder, cache = _encoder(path)
+    found = []
     for text in texts:
-        first, *rest = text.split(" ")
-        pieces = [first]
-        for word in rest:
-            if word and not word[0].isspace():
-                pieces.append(" " + word)
-            else:
-                pieces[-1] += " " + word
-        cut.append(pieces)
-    new = list({piece for pieces in cut for piece in pieces if piece not in cache})
-    for piece, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        cache[piece] = np.array(found.ids, np.uint32).tobytes()
-    return [np.frombuffer(b"".join([cache[piece] for piece in pieces]), np.uint32) for pieces in cut]
+        pieces = text.split(" ")
+        if _DOUBLE(text):
+            found.append(np.array(encoder.encode_ordinary(text), np.uint32))
+            continue
+        ids = [np.array(encoder.encode_ordinary(pieces[0]), np.uint32).tobytes()]
+        for piece in pieces[1:]:
+            own = cache.get(piece)
+            if own is None:
+                own = array("I", encoder.encode_ordinary(" " + piece)).tobytes()
+                if len(cache) < CACHE:
+                    cache[piece] = own
+            ids.append(own)
+        found.append(np.frombuffer(b"".join(ids), np.uint32))
+    return found
 
 
 def _tokens(path: str, end_id: int):

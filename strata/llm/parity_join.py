@@ -25,6 +25,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,13 +169,13 @@ def _meetings(crowd: int):
     return run
 
 
-def _chosen(batches: Iterable[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows whose document's bit is set in the filter."""
+def _chosen(batches: Iterable[pa.RecordBatch], bits: np.ndarray, others: bool = False) -> Iterator[pa.RecordBatch]:
+    """The rows whose document's bit is set in the filter, or all others."""
     for batch in batches:
         ids = batch.column("doc_id")
         slot = _slots(ids.fill_null(0))
-        hit = (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1
-        yield batch.filter(pa.array(hit.astype(bool) & ~np.asarray(ids.is_null())))
+        hit = ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool) & ~np.asarray(ids.is_null())
+        yield batch.filter(pa.array(hit != others))
 
 
 def _slots(ids: pa.Array) -> np.ndarray:
@@ -201,14 +202,19 @@ def _filter_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(bits[at].astype(np.int32))], ["at", "byte"])
 
 
-def _scan(docs: DataFrame, ids: DataFrame, step, schema: str) -> DataFrame:
-    """Apply an Arrow step to the documents whose id is in ``ids`` (one column), and perhaps a
-    few others: a filter of fixed size picks them during the scan, so their texts don't move."""
+def _filter(ids: DataFrame) -> Broadcast:
+    """A filter of fixed size over one column of ids, for all tasks: every id's bit is set."""
     slots = ids.mapInArrow(_filter_slots, "at int, byte int").groupBy("at").agg(F.expr("bit_or(byte)").alias("byte"))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     found = slots.toArrow()
     bits[found.column("at").to_numpy()] = found.column("byte").to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    return ids.sparkSession.sparkContext.broadcast(bits)
+
+
+def _scan(docs: DataFrame, ids: DataFrame, step, schema: str) -> DataFrame:
+    """Apply an Arrow step to the documents whose id is in ``ids``, and perhaps to a few others: they
+    are picked during the scan, so their texts don't move."""
+    shared = _filter(ids)
     return docs.mapInArrow(lambda batches: step(_chosen(batches, shared.value)), schema)
 
 
@@ -319,3 +325,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
     nodes = nodes.groupBy("node").agg(F.min("component").alias("component"))
     return summary.select("doc_id", "n_shingles").join(nodes, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents without near copies: of each group that ``similar_documents`` found the one with
+    the smallest id stays. Documents without an id stay; all columns are kept. Only documents that
+    are probably removed are shuffled."""
+    removed = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    shared = _filter(removed)
+    sure = docs.mapInArrow(lambda batches: _chosen(batches, shared.value, others=True), docs.schema)
+    unsure = docs.mapInArrow(lambda batches: _chosen(batches, shared.value), docs.schema)
+    return sure.unionByName(unsure.join(removed, "doc_id", "left_anti").select(*docs.columns))
