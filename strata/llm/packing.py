@@ -208,6 +208,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 1024, window: int = 1 <<
     queue = F.when(queue > 0, queue - 1).otherwise(len(schedule.totals) - 1)
     earlier = Window.partitionBy("queue").orderBy("part", "source").rowsBetween(Window.unboundedPreceding, -1)
     bases = parts.withColumn("queue", queue).withColumn("base", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
-    placed = tokens.join(bases.select("part", "source", "queue", "base"), ["part", "source"])
+    # Written first, so that Spark knows its size and needn't shuffle the tokens if it is small.
+    bases = materialise(bases.select("part", "source", "queue", "base"), "queue-starts")
+    placed = tokens.join(bases, ["part", "source"])
     return placed.select("doc_id", "queue", (F.col("base") + F.col("before")).alias("position"), "doc_tokens", "ids") \
         .mapInArrow(_cut(schedule), schema)
