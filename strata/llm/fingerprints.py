@@ -73,7 +73,7 @@ def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerpri
     schema = T.StructType([f for f in rows.schema.fields if f.name != name] + [T.StructField(name, T.StringType())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in slices(batches, text, 1 << 20):
+        for batch, data, offsets in slices(batches, text):
             columns = {c: batch.column(c) for c in batch.schema.names if c != name}
             columns[name] = pa.array(_hex(*vectors(data, offsets)), pa.string())
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))

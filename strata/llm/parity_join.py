@@ -38,6 +38,8 @@ BLOCK_SHARE = 0.34
 SINGLE = 64
 # Bits of the filter that tells which documents are in a candidate pair.
 FILTER_BITS = 1 << 23
+# Bits of the whole sketch that rules out candidate pairs before their sets are compared.
+SKETCH_BITS = 2048
 
 
 def band_edges(threshold: float, largest: int = 1 << 40) -> list[int]:
@@ -61,6 +63,11 @@ def _block_keys(shingles: np.ndarray, blocks: int) -> np.ndarray:
     return mix(content[content != 0] ^ mix(block[first][content != 0]))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _summaries(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in slices(batches):
@@ -68,8 +75,9 @@ def _summaries(size: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([np.bitwise_xor.reduce(s) for s in sets], np.uint64).view(np.int64)),
-                pa.array(np.array([np.add.reduce(mix(s)) for s in sets], np.uint64).view(np.int64))],
-                ["doc_id", "n_shingles", "mark", "second_mark"])
+                pa.array(np.array([np.add.reduce(mix(s)) for s in sets], np.uint64).view(np.int64)),
+                pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "mark", "second_mark", "sketch"])
     return run
 
 
@@ -122,7 +130,7 @@ def _signatures(threshold: float, size: int, buckets: int, single: bool):
                         spare = len(found) - (differ if found is own_keys and blocks else int((1 - threshold) * n + 1e-6))
                         slacks.append((spare, n))
                         held += len(found)
-            if held > 2_000_000:
+            if held > 700_000:
                 yield pack(keys, bands, owners, ids, slacks)
                 keys, bands, owners, ids, slacks, held = [], [], [], [], [], 0
         if held:
@@ -218,10 +226,18 @@ def _scan(docs: DataFrame, ids: DataFrame, step, schema: str) -> DataFrame:
     return docs.mapInArrow(lambda batches: step(_chosen(batches, shared.value)), schema)
 
 
-def verified(docs: DataFrame, pairs: DataFrame, threshold: float, size: int) -> DataFrame:
+def _near(summary: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose sketches don't differ in more bits than similar sets can."""
+    for x in "ab":
+        own = summary.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+        pairs = pairs.join(own, x)
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return pairs.where(F.aggregate(bits, F.lit(0), lambda x, y: x + y) <= most).select("a", "b").distinct()
+
+
+def verified(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the given Jaccard similarity."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = materialise(_scan(docs, members, _sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     union = F.size("set_a") + F.size("set_b") - common
@@ -282,10 +298,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
     summary = materialise(docs.mapInArrow(_summaries(size),
-                                          "doc_id long, n_shingles long, mark long, second_mark long"), "summaries")
+                                          "doc_id long, n_shingles long, mark long, second_mark long, sketch array<long>"), "summaries")
     same = summary.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "mark", "second_mark") \
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    copies = materialise(summary.join(same, ["n_shingles", "mark", "second_mark"]).where("doc_id <> first")
+    copies = materialise(summary.drop("sketch").join(same, ["n_shingles", "mark", "second_mark"]).where("doc_id <> first")
                          .select("doc_id", "first").distinct(), "copies")
     total = summary.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(1, int(total) // 4_000_000)
@@ -305,10 +321,12 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
     again = meet(_scan(docs, _crowded(met, buckets).select("a"), _signatures(threshold, size, buckets, True), keys))
     pairs = original(met.unionByName(again).where("b is not null").select("a", "b").distinct(), "a", "b").where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = materialise(verified(docs, materialise(pairs, "pairs"), threshold, size), "links")
-
+    pairs = materialise(_near(summary, pairs, threshold), "pairs")
     crowds = original(_least_common(_crowded(again, buckets)), "a").distinct().withColumn("hub", F.lit(False))
     crowds = materialise(crowds, "crowds")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowds.select(F.col("a").alias("doc_id")))
+    sets = materialise(_scan(docs, members, _sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
+    links = materialise(verified(sets, pairs, threshold), "links")
     components = materialise(connected_components(links), "components")
     hubs = 1
     while True:
@@ -316,7 +334,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
         hubs = min(16 * hubs, 1 << 30)
         if pairs.isEmpty():
             break
-        found = verified(docs, pairs, threshold, size)
+        found = verified(sets, _near(summary, pairs, threshold), threshold)
         links = materialise(links.unionByName(found), "links")
         components = materialise(connected_components(links), "components")
 
