@@ -58,8 +58,9 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
         candidates = source.where(insert_if if insert_if is not None else true)
         # Only target keys that some candidate carries can block an insert. Finding them with a
         # semi join against the (usually small) candidate keys avoids shuffling every target
-        # key when the source is small; the anti join then has two small sides.
-        present = participating.select(*keys).join(candidates.select(*keys), on=list(keys), how="left_semi")
+        # key when the source is small; the anti join then has two small sides. Candidate keys are
+        # made distinct first, so that a key with very many rows is combined before the shuffle.
+        present = participating.select(*keys).join(candidates.select(*keys).distinct(), on=list(keys), how="left_semi")
         new_rows = candidates.join(present, on=list(keys), how="left_anti")
         types = dict(target.dtypes)
         pieces.append(new_rows.select(*[

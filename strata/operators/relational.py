@@ -36,16 +36,12 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~F.coalesce(condition, F.lit(False)))
 
 
-def delete_keys(df: DataFrame, key: str, keys_to_delete: DataFrame, max_keys: int | None = None) -> DataFrame:
+def delete_keys(df: DataFrame, key: str, keys_to_delete: DataFrame) -> DataFrame:
     """Remove every row whose ``key`` is among ``keys_to_delete`` (a one-column DataFrame).
 
-    Rows with a NULL key never match and stay. Pass ``max_keys`` when the list has a known
-    upper size; the list is then broadcast, otherwise Spark chooses the join at run time.
+    Rows with a NULL key never match and stay. Spark chooses the join at run time.
     """
-    ids = keys_to_delete.toDF(key)
-    if max_keys is not None and max_keys <= 1_000_000:
-        ids = F.broadcast(ids)
-    return df.join(ids, on=key, how="left_anti")
+    return df.join(keys_to_delete.toDF(key), on=key, how="left_anti")
 
 
 def presentation_order(df: DataFrame, *keys: str) -> DataFrame:

@@ -55,9 +55,9 @@ def ids_in_range(spark: SparkSession, start: int, end: int, step: int) -> tuple[
 
 def bonus_delete_ids(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the raw bonus table without the rows of the listed ids; NULL ids stay."""
-    ids, size = ids_in_range(spark, *DELETE_RANGE)
+    ids, _ = ids_in_range(spark, *DELETE_RANGE)
     bonus = read_table(spark, root, "employee_bonus_bronze")
-    kept = delete_keys(bonus, "employee_id", ids, max_keys=size).select(*bonus.columns)
+    kept = delete_keys(bonus, "employee_id", ids).select(*bonus.columns)
     return write_parquet(kept, f"{work_dir(spark, 'employee_bonus_bronze')}/employee_bonus_bronze")
 
 

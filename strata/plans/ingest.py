@@ -38,7 +38,7 @@ class RawLayer:
     def loads(self) -> list[str]:
         """Ids of committed loads."""
         ids = []
-        for marker in fs.glob(self.spark, f"{self.root}/_loads/load=*/_COMMITTED"):
+        for marker in fs.glob(self.spark, f"{self.root}/_loads/load=*/_COMMITTED", filled=True):
             folder = marker.rsplit("/_COMMITTED", 1)[0]
             ids.append(folder.rsplit("load=", 1)[1])
         return sorted(ids)
@@ -91,22 +91,24 @@ class RawLayer:
         # duration of the load so the CSV text is parsed once (a lost block is re-parsed).
         fresh = records.join(self.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti") \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        verdicts = object_verdicts(fresh)
-        if objects is not None:
-            handled = self.log().select(F.col("file_path").alias(PATH))
-            silent = objects.select(F.col("file_path").alias(PATH)).join(handled, PATH, "left_anti") \
-                .join(verdicts.select(PATH), PATH, "left_anti") \
-                .select(PATH, F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("bad_records"))
-            verdicts = verdicts.unionByName(silent)
-        good = verdicts.where((F.col("bad_records") == 0) & (F.col("records") > 0)).select(PATH)
-        rows = fresh.join(good, PATH, "left_semi").select(*BRONZE_COLUMNS)
-        rows.write.parquet(f"{self.root}/load={load_id}/{attempt}")
-        status = (F.when(F.col("bad_records") > 0, F.lit("rejected")).when(F.col("records") == 0, F.lit("empty"))
-                  .otherwise(F.lit("loaded")))
-        verdicts.select(F.col(PATH).alias("file_path"), "records", "bad_records", status.alias("status")) \
-            .write.parquet(f"{self.root}/_loads/load={load_id}/{attempt}")
-        fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", attempt)
-        fresh.unpersist()
+        try:
+            verdicts = object_verdicts(fresh)
+            if objects is not None:
+                handled = self.log().select(F.col("file_path").alias(PATH))
+                silent = objects.select(F.col("file_path").alias(PATH)).join(handled, PATH, "left_anti") \
+                    .join(verdicts.select(PATH), PATH, "left_anti") \
+                    .select(PATH, F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("bad_records"))
+                verdicts = verdicts.unionByName(silent)
+            good = verdicts.where((F.col("bad_records") == 0) & (F.col("records") > 0)).select(PATH)
+            rows = fresh.join(good, PATH, "left_semi").select(*BRONZE_COLUMNS)
+            rows.write.parquet(f"{self.root}/load={load_id}/{attempt}")
+            status = (F.when(F.col("bad_records") > 0, F.lit("rejected")).when(F.col("records") == 0, F.lit("empty"))
+                      .otherwise(F.lit("loaded")))
+            verdicts.select(F.col(PATH).alias("file_path"), "records", "bad_records", status.alias("status")) \
+                .write.parquet(f"{self.root}/_loads/load={load_id}/{attempt}")
+            fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", attempt)
+        finally:
+            fresh.unpersist()
         return load_id, self.rows([load_id])
 
     def not_loaded(self) -> DataFrame:

@@ -48,6 +48,10 @@ class Medallion:
             self.gold.write(0, gold.select(*names(EMPLOYEE_GOLD)))
         self.bonus.write(0, bonus_silver_rows(bonus_bronze))
 
+    def update_bonuses(self, bonus_bronze: DataFrame) -> None:
+        """Clean the hand-entered bonuses as they stand now; later runs report with them."""
+        self.bonus.write((self.bonus.log.last() or 0) + 1, bonus_silver_rows(bonus_bronze))
+
     def _clock(self, run: int, proposed: dt.datetime) -> dt.datetime:
         """The run time of run N: fixed the first time the run starts, reused on retry."""
         path = f"{self.root}/clock/run={run:09d}.txt"
@@ -57,7 +61,7 @@ class Medallion:
     def _refresh_report(self, run: int, run_ts: dt.datetime, as_of: dt.date) -> None:
         if run in self.gold.log.runs():
             return
-        bonus = self.bonus.read(0)
+        bonus = self.bonus.read()
         report = report_rows(current_versions(self.history.active(run)), bonus, as_of)
         self.gold.write(run, load_report(self.gold.read(), report, run_ts))
 
@@ -72,21 +76,21 @@ class Medallion:
     def run_records(self, records: DataFrame, run: int, run_ts: dt.datetime, as_of: dt.date | None = None) -> bool:
         """One run over parsed landing records (already restricted to new objects or not).
         Returns False when there was nothing new to do."""
-        run_ts = self._clock(run, run_ts)
-        as_of = as_of or run_ts.date()
         if run not in self.history.applied():
-            load_id = f"run-{run:09d}"
-            if load_id in self.raw.loads():
-                rows = self.raw.rows([load_id])
-            else:
-                fresh = records.join(self.raw.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti")
-                if fresh.select(PATH).limit(1).count() == 0:
-                    return False
-                _, rows = self.raw.append(fresh, load_id=load_id)
+            # A run may take several loads: one that brought only rejected objects leaves it open.
+            loads = [i for i in self.raw.loads() if i.startswith(f"run-{run:09d}")]
+            fresh = records.join(self.raw.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti")
+            if not fresh.select(PATH).isEmpty():
+                loads.append(self.raw.append(fresh, load_id=f"run-{run:09d}-{len(loads):04d}")[0])
+            rows = self.raw.rows(loads)
+            if rows.isEmpty():
+                return False
+            run_ts = self._clock(run, run_ts)
             changes = insert_feed(rows).withColumn("change_seq", F.lit(run).cast("bigint")) \
                 .withColumn("committed_at", ntz(run_ts))
             self.history.apply(run, run_ts, changes)
-        self._refresh_report(run, run_ts, as_of)
+        run_ts = self._clock(run, run_ts)
+        self._refresh_report(run, run_ts, as_of or run_ts.date())
         return True
 
     def next_run(self) -> int:

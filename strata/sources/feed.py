@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from strata.schemas import EMPLOYEE_CHANGES
 from strata.sources import fs
 
+# Streams skip files much older than the newest one seen unless told that any age will do.
+ANY_AGE = "36500d"
 _SET = re.compile(r"/set-(\d+)$")
 
 
@@ -57,7 +59,7 @@ class ChangeFeed:
 
     def stream(self) -> DataFrame:
         """The feed as a stream; each published set's files arrive in one micro-batch."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.root}/set-*")
+        return self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE).parquet(f"{self.root}/set-*")
 
 
 def publish_by_set(feed: ChangeFeed, changes: DataFrame, seqs: list[int]) -> None:

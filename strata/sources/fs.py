@@ -4,6 +4,7 @@ and local disks behave the same as for Spark's own readers and writers."""
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -28,31 +29,42 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a Hadoop glob pattern, sorted; empty when nothing matches."""
+def glob(spark: SparkSession, pattern: str, filled: bool = False) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted; empty when nothing matches. ``filled``: leave
+    out files without content."""
     fs, hpath = _fs(spark, pattern)
     statuses = fs.globStatus(hpath)
     if statuses is None:
         return []
-    return sorted(str(s.getPath().toString()) for s in statuses)
+    return sorted(str(s.getPath().toString()) for s in statuses if not filled or s.getLen() > 0)
 
 
 def create_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file unless it exists; returns whether this call created it.
 
-    Never overwrites: when two attempts race, the first marker wins and stays."""
+    The text is written beside the file and then renamed, so a stop in between leaves no file or
+    a whole one. An empty file, left by a stop of another kind, counts as absent. A file with
+    content is never overwritten: the first marker wins and stays."""
     fs, hpath = _fs(spark, path)
-    if fs.exists(hpath):
-        return False
-    try:
-        out = fs.create(hpath, False)
-    except Exception:
+    if has_content(spark, path):
         return False
+    stale = fs.exists(hpath)
+    _, draft = _fs(spark, path if stale else f"{hpath.getParent()}/.{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(draft, stale)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if stale or (not fs.exists(hpath) and fs.rename(draft, hpath)):
+        return True
+    fs.delete(draft, False)
+    return False
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists and isn't empty."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).getLen() > 0
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -50,9 +50,10 @@ BRONZE_COLUMNS = names(EMPLOYEE_BRONZE)
 
 
 def relative_path(path_col: F.Column, root: str) -> F.Column:
-    """Path below the landing root, whatever scheme prefix the file listing uses."""
+    """Path below the landing root, whatever scheme prefix the file listing uses. File metadata
+    give paths as URLs: spaces, accents and percent signs are encoded there, a plus is not."""
     prefix = fs.bare_path(root)
-    bare = F.regexp_replace(path_col, fs.SCHEME, "")
+    bare = F.url_decode(F.regexp_replace(F.regexp_replace(path_col, fs.SCHEME, ""), r"\+", "%2B"))
     return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 

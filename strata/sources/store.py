@@ -40,7 +40,7 @@ class RunLog:
 
     def runs(self) -> list[int]:
         found = []
-        for path in fs.glob(self.spark, f"{self.root}/run=*/{MARKER}"):
+        for path in fs.glob(self.spark, f"{self.root}/run=*/{MARKER}", filled=True):
             m = _RUN.search(path)
             if m:
                 found.append(int(m.group(1)))
@@ -51,7 +51,7 @@ class RunLog:
         return runs[-1] if runs else None
 
     def committed(self, run: int) -> bool:
-        return fs.exists(self.spark, f"{run_path(self.root, run)}/{MARKER}")
+        return fs.has_content(self.spark, f"{run_path(self.root, run)}/{MARKER}")
 
     def commit(self, run: int, attempt_path: str) -> str:
         """Commit an attempt of run N unless another attempt already is; returns the
@@ -125,7 +125,10 @@ class HistoryVersions:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _part(self, run: int, part: str) -> list[str]:
-        path = f"{self.log.attempt(run)}/part={part}"
+        attempt = self.log.attempt(run)
+        if not fs.exists(self.spark, attempt):
+            raise FileNotFoundError(f"run {run} is committed, but {attempt} is missing")
+        path = f"{attempt}/part={part}"
         return [path] if fs.exists(self.spark, path) else []
 
     def active(self, run: int | None = None) -> DataFrame:

@@ -13,14 +13,15 @@ from strata.functions.time import ntz
 from strata.plans.bronze import insert_feed
 from strata.plans.ingest import RawLayer
 from strata.sources import fs
-from strata.sources.feed import ChangeFeed
+from strata.sources.feed import ANY_AGE, ChangeFeed
 from strata.sources.landing import CSV_OPTIONS, DATA_OBJECT_PATTERN, RECORD_SCHEMA, parse_records
 
 
 def landing_stream(spark: SparkSession, landing_root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
     """Records of newly arrived landing objects. The file source remembers every path it has
-    listed, so each object path is read once, even if it is rewritten later."""
-    records = spark.readStream.schema(RECORD_SCHEMA).options(**CSV_OPTIONS).csv(landing_root)
+    listed, so each object path is read once, even if it is rewritten later. Objects load however
+    old they are when they arrive."""
+    records = spark.readStream.schema(RECORD_SCHEMA).options(**CSV_OPTIONS).option("maxFileAge", ANY_AGE).csv(landing_root)
     return parse_records(records, landing_root, pattern)
 
 
@@ -46,21 +47,24 @@ def publish_new_loads(spark: SparkSession, raw: RawLayer, feed: ChangeFeed) -> l
     in load order; returns the set numbers published.
 
     Only committed loads are read, so rows of an interrupted load attempt never reach the
-    feed. A marker per load, created once, records which set carries it: running the publisher
-    again (or after a failure) publishes each appended row exactly once.
+    feed. A marker per load, created before the set is published, fixes which set carries it:
+    running the publisher again (or after a failure) publishes each appended row exactly once.
     """
     published = []
+    taken = [int(fs.read_text(spark, m)) for m in fs.glob(spark, f"{feed.root}.loads/load=*")]
     for load_id in raw.loads():
         marker = f"{feed.root}.loads/load={load_id}"
-        if fs.exists(spark, marker):
+        if not fs.exists(spark, marker):
+            taken.append(max([0, *taken, *feed.published()]) + 1)
+            fs.create_once(spark, marker, str(taken[-1]))
+        seq = int(fs.read_text(spark, marker))
+        if fs.exists(spark, feed.set_path(seq)):
             continue
-        seq = (feed.published() or [0])[-1] + 1
         row_id = F.md5(F.concat_ws("/", F.lit(load_id), F.monotonically_increasing_id().cast("string")))
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = insert_feed(raw.rows([load_id])).withColumn("_row_id", row_id) \
             .withColumn("change_seq", F.lit(seq).cast("bigint")) \
             .withColumn("committed_at", ntz(now))
-        feed.publish(seq, rows)
-        fs.create_once(spark, marker, str(seq))
-        published.append(seq)
+        if feed.publish(seq, rows):
+            published.append(seq)
     return published

@@ -9,32 +9,29 @@ from strata.plans.bonus import clean_bonuses, dedup_bonuses
 from strata.schemas import EMPLOYEE_BONUS_BRONZE
 from strata.sources.tables import insert_rows
 
-SURVIVORS = {1: ("5000.00", "4.5", "5.0"), 2: ("6000.00", "4.7", "5.0"), 5: ("6100.00", "4.6", "5.0"),
-             8: ("5900.00", "4.3", "4.0"), 9: ("5600.00", "4.5", "5.0"), 11: ("7300.00", "4.9", "5.0"),
-             12: ("6600.00", "4.7", "5.0"), 13: ("6000.00", "4.2", "4.0"), 16: ("7200.00", "4.8", "5.0"),
-             19: ("5500.00", "4.1", "4.0")}
-DELETED = [3, 4, 6, 7, 10, 14, 15, 17, 18, 20]
+# Bonuses made up for the test, at the limits of rounding: id -> (amount, score, cleaned amount, cleaned score).
+KEPT = {101: ("1200.49", "0.4", "1200.00", "0.0"), 102: ("1200.50", "0.5", "1201.00", "1.0"),
+        103: ("0.00", "2.5", "0.00", "3.0"), 104: ("99999.99", "4.9", "100000.00", "5.0")}
+DELETED = [105, 106, 107]
 
 
 def seed(spark):
-    # Amounts and scores of the deleted ids are made up for the test; they cannot affect the result.
-    rows = [(i, 2023, Decimal(SURVIVORS[i][0]) if i in SURVIVORS else Decimal("1000.00") + i,
-             Decimal(SURVIVORS[i][1]) if i in SURVIVORS else Decimal("3.3")) for i in range(1, 21)]
-    rows += [r for r in rows if r[0] in (1, 2, 3)]
+    rows = [(i, 2024, Decimal(v[0]), Decimal(v[1])) for i, v in KEPT.items()]
+    rows += [(i, 2024, Decimal("10.00"), Decimal("1.0")) for i in DELETED]
+    rows += [r for r in rows if r[0] in (101, 105)]
     return insert_rows(spark, EMPLOYEE_BONUS_BRONZE, rows, ["employee_id", "bonus_year", "annual_bonus",
                                                              "performance_score"])
 
 
-def test_seed_counts_and_survivors(spark):
+def test_deleted_ids_go_and_copies_count_once(spark):
     bronze = seed(spark)
-    assert bronze.count() == 23
+    assert bronze.count() == 9
     assert bronze.where(F.col("load_time").isNotNull()).count() == 0
-    kept = delete_keys(bronze, "employee_id", spark.createDataFrame([(i,) for i in DELETED], "employee_id long"),
-                       max_keys=len(DELETED))
-    assert kept.count() == 12
+    kept = delete_keys(bronze, "employee_id", spark.createDataFrame([(i,) for i in DELETED], "employee_id long"))
+    assert kept.count() == 5
     silver = {r.employee_id: (str(r.annual_bonus), str(r.performance_score)) for r in
               clean_bonuses(dedup_bonuses(kept)).collect()}
-    assert silver == {i: (v[0], v[2]) for i, v in SURVIVORS.items()}
+    assert silver == {i: v[2:] for i, v in KEPT.items()}
 
 
 def test_dedup_prefers_latest_year_then_amount_then_score(spark):
