@@ -7,11 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.scd2 import apply_change_set, current_versions
-from strata.plans.bonus import clean_bonuses, dedup_bonuses
+from strata.plans.bonus import clean_bonuses
 from strata.plans.gold import load_report, report_rows
 from strata.schemas import EMPLOYEE_GOLD, EMPLOYEE_SILVER
-from tests.test_bonus import DELETED, seed
-from strata.operators.relational import delete_keys
 
 T1 = dt.datetime(2025, 6, 1)
 T2 = dt.datetime(2025, 6, 2)
@@ -48,8 +46,11 @@ def empty_history(spark):
 
 
 def bonus_silver(spark):
-    kept = delete_keys(seed(spark), "employee_id", spark.createDataFrame([(i,) for i in DELETED], "employee_id long"))
-    return clean_bonuses(dedup_bonuses(kept))
+    # Scores made up for the test.
+    scores = {1: "4.5", 2: "5.0", 8: "3.6", 9: "4.8", 13: "4.4"}
+    return clean_bonuses(spark.createDataFrame(
+        [(i, 2024, Decimal("100.00"), Decimal(s)) for i, s in scores.items()],
+        "employee_id long, bonus_year long, annual_bonus decimal(10,2), performance_score decimal(3,1)"))
 
 
 @pytest.fixture(scope="module")
