@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.blocks import KeyTable, lowered, slices
+from strata.llm.blocks import KeyTable, lowered, materialise, slices
 
 ORDER = 4
 UNKNOWN = "und"
@@ -105,7 +105,8 @@ def train(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
     """Count contexts in whole texts of (doc_id, text, lang) rows, about ``per_language`` of each
     language or all if fewer, picked by the hash of their id. Rows without a language are left out."""
     docs = docs.where("lang is not null").select("doc_id", "text", "lang")
-    held = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    # Written first, so that Spark knows how small it is and doesn't shuffle texts by language.
+    held = materialise(docs.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")), "languages")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
     picked = docs.join(held, "lang").where(draw * F.col("rows") < per_language).select("text", "lang")
     found = picked.mapInArrow(_count, "lang string, gram long, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count")).toArrow()
