@@ -26,7 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.blocks import materialise, mix, shingle_sets, slices
@@ -38,8 +38,10 @@ BLOCK_SHARE = 0.34
 SINGLE = 64
 # Bits of the filter that tells which documents are in a candidate pair.
 FILTER_BITS = 1 << 23
-# Bits of the whole sketch that rules out candidate pairs before their sets are compared.
-SKETCH_BITS = 2048
+# Bits of the sketch that rules out most pairs of a crowd while they are made. A document's whole
+# sketch, which rules out most others before their sets are compared, has 2 to 4 bits for each
+# shingle and at least as many as this: a power of two, so that it folds into one of half its length.
+SMALL_SKETCH = 256
 
 
 def band_edges(threshold: float, largest: int = 1 << 40) -> list[int]:
@@ -63,8 +65,8 @@ def _block_keys(shingles: np.ndarray, blocks: int) -> np.ndarray:
     return mix(content[content != 0] ^ mix(block[first][content != 0]))
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+def _sketch(shingles: np.ndarray, width: int) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -76,8 +78,9 @@ def _summaries(size: int):
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(np.array([np.bitwise_xor.reduce(s) for s in sets], np.uint64).view(np.int64)),
                 pa.array(np.array([np.add.reduce(mix(s)) for s in sets], np.uint64).view(np.int64)),
-                pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "mark", "second_mark", "sketch"])
+                pa.array([_sketch(s, max(SMALL_SKETCH, 1 << (2 * len(s)).bit_length())) for s in sets], pa.list_(pa.int64())),
+                pa.array([_sketch(s, SMALL_SKETCH) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "mark", "second_mark", "sketch", "small"])
     return run
 
 
@@ -164,13 +167,13 @@ def _meetings(crowd: int):
             pairs.append(np.stack([ids[left], ids[left + step]], 1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         many = np.flatnonzero(size > crowd)
-        place = int(rows["place"][0])
-        group = (place << 32) + keys[many].astype(np.int64)
+        group = (int(rows["place"][0]) << 32) + keys[many].astype(np.int64)
         none = pa.nulls(len(pairs), pa.int64())
         return pa.table({
             "a": pa.array(np.concatenate([pairs[:, 0], ids[many]])),
             "b": pa.chunked_array([pairs[:, 1], pa.nulls(len(many), pa.int64())]),
-            "crowd": pa.chunked_array([none, group]), 
+            "crowd": pa.chunked_array([none, group]),
+            "members": pa.chunked_array([none, size[many]]),
             "slack": pa.chunked_array([none, slacks[many, 0].astype(np.int64)]),
             "n": pa.chunked_array([none, slacks[many, 1].astype(np.int64)]),
             "band": pa.array(np.full(len(pairs) + len(many), rows["place"][0]))})
@@ -226,18 +229,38 @@ def _scan(docs: DataFrame, ids: DataFrame, step, schema: str) -> DataFrame:
     return docs.mapInArrow(lambda batches: step(_chosen(batches, shared.value)), schema)
 
 
+def _among(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of documents that are in a pair, and perhaps a few others, so that few rows are shuffled."""
+    shared = _filter(pairs.select(F.explode(F.array("a", "b"))))
+    return rows.mapInArrow(lambda batches: _chosen(batches, shared.value), rows.schema)
+
+
+def _alike(sketch_a: Column, sketch_b: Column, threshold: float) -> Column:
+    """Whether two sketches, of sets with n_a and n_b shingles, differ in no more bits than similar sets can."""
+    bits = F.zip_with(sketch_a, sketch_b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return F.aggregate(bits, F.lit(0), lambda x, y: x + y) <= most
+
+
 def _near(summary: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose sketches don't differ in more bits than similar sets can."""
+    known = _among(summary, pairs)
     for x in "ab":
-        own = summary.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+        own = known.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
         pairs = pairs.join(own, x)
-    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    most = (F.col("n_a") + F.col("n_b")) * ((1 - threshold) / (1 + threshold)) + 1e-6
-    return pairs.where(F.aggregate(bits, F.lit(0), lambda x, y: x + y) <= most).select("a", "b").distinct()
+    pairs = pairs.where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold - 1e-6)
+    width = F.least(F.size("sketch_a"), F.size("sketch_b"))
+
+    def folded(sketch: str) -> Column:
+        halves = F.zip_with(F.slice(sketch, 1, width), F.slice(sketch, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) > width, halves).otherwise(F.col(sketch))
+
+    return pairs.where(_alike(folded("sketch_a"), folded("sketch_b"), threshold)).select("a", "b").distinct()
 
 
 def verified(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the given Jaccard similarity."""
+    sets = _among(sets, pairs)
     left, right = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     union = F.size("set_a") + F.size("set_b") - common
@@ -245,21 +268,31 @@ def verified(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
         .select("a", "b").distinct()
 
 
-def _crowded(met: DataFrame, buckets: int) -> DataFrame:
-    """Crowd memberships of documents whose other keys don't suffice to find every partner;
-    ``own``: how many keys of the document are in no crowd, if each key is a shingle."""
+def _uncertain(met: DataFrame, buckets: int) -> DataFrame:
+    """Documents (a) with so many keys in crowds that the others don't suffice to find every partner."""
+    keys = met.where("crowd is not null").groupBy(F.floor(F.col("band") / buckets).alias("band"), "a")
+    return keys.agg(F.count(F.lit(1)).alias("blocked"), F.max("slack").alias("slack")).where("blocked >= slack").select("a")
+
+
+def _least_common(met: DataFrame, buckets: int) -> DataFrame:
+    """Of each uncertain document's crowds the smallest ones, as many as a similar partner can lack
+    and one more: ordered alike for all documents, two similar ones have one of these in common.
+    ``own``: how many of the document's shingles are in no crowd."""
+    document = Window.partitionBy("band", "a")
     met = met.where("crowd is not null").withColumn("band", F.floor(F.col("band") / buckets))
-    blocked = met.groupBy("band", "a").agg(F.count(F.lit(1)).alias("blocked"))
-    return met.join(blocked, ["band", "a"]).where("blocked >= slack").withColumn("own", F.col("n") - F.col("blocked"))
+    return met.withColumn("rank", F.row_number().over(document.orderBy("members", "crowd"))) \
+        .withColumn("blocked", F.count(F.lit(1)).over(document)) \
+        .where("blocked >= slack and rank <= blocked - slack + 1") \
+        .select("crowd", "a", F.col("n").alias("n_a"), (F.col("n") - F.col("blocked")).alias("own"))
 
 
-def _least_common(crowded: DataFrame) -> DataFrame:
-    """Of each document's crowds the smallest ones, as many as a similar partner can lack and
-    one more: ordered alike for all documents, two similar ones have one of these in common."""
-    sizes = crowded.groupBy("crowd").agg(F.count(F.lit(1)).alias("members"))
-    rank = F.row_number().over(Window.partitionBy("band", "a").orderBy("members", "crowd"))
-    return crowded.join(sizes, "crowd").withColumn("rank", rank).where("rank <= blocked - slack + 1") \
-        .select("crowd", "a", "n", "own")
+def _distinct_crowds(crowds: DataFrame) -> DataFrame:
+    """One of all crowds with the same members: the shingles of a passage that many texts carry."""
+    member = F.xxhash64("a", "own")
+    alike = crowds.groupBy("crowd").agg(F.count(F.lit(1)).alias("members"), F.expr("bit_xor(xxhash64(a, own))").alias("mark"),
+                                        F.sum(F.shiftright(member, 20)).alias("second_mark"))
+    kept = alike.where("members > 1").groupBy("members", "mark", "second_mark").agg(F.min("crowd").alias("crowd"))
+    return crowds.join(kept.select("crowd"), "crowd", "left_semi")
 
 
 def _hub_pairs(crowds: DataFrame, components: DataFrame, hubs: int, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -277,14 +310,16 @@ def _hub_pairs(crowds: DataFrame, components: DataFrame, hubs: int, threshold: f
     crowds = labelled.join(chosen.select("crowd").distinct(), "crowd", "left_semi") \
         .join(chosen.select("crowd", "component", "waiting", "next"), ["crowd", "component"], "left")
     fresh = ~F.col("hub") & F.coalesce((F.col("waiting") <= hubs) | (F.col("a") == F.col("next")), F.lit(False))
-    crowds = materialise(crowds.select("crowd", "a", "n", "own", "component", "hub", fresh.alias("fresh")), "crowds")
-    news = crowds.where("fresh").select("crowd", F.col("a").alias("b"), F.col("n").alias("n_b"),
-                                        F.col("own").alias("own_b"), F.col("component").alias("component_b"))
-    common = F.least(F.col("n") - F.col("own"), F.col("n_b") - F.col("own_b"))
-    enough = common * (1 + threshold) + 1e-6 >= (F.col("n") + F.col("n_b")) * threshold
-    pairs = crowds.join(news, "crowd").where((F.col("component") != F.col("component_b")) & enough) \
+    crowds = materialise(crowds.select("crowd", "a", "n_a", "own", "small", "component", "hub", fresh.alias("fresh")), "crowds")
+    news = crowds.where("fresh").select("crowd", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("own").alias("own_b"),
+                                        F.col("small").alias("small_b"), F.col("component").alias("component_b"))
+    common = F.least(F.col("n_a") - F.col("own"), F.col("n_b") - F.col("own_b"))
+    enough = common * (1 + threshold) + 1e-6 >= (F.col("n_a") + F.col("n_b")) * threshold
+    pairs = crowds.join(news, "crowd").where((F.col("component") != F.col("component_b")) & enough
+                                             & _alike(F.col("small"), F.col("small_b"), threshold)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return materialise(pairs, "pairs"), crowds.select("crowd", "a", "n", "own", (F.col("hub") | F.col("fresh")).alias("hub"))
+    return materialise(pairs, "pairs"), \
+        crowds.select("crowd", "a", "n_a", "own", "small", (F.col("hub") | F.col("fresh")).alias("hub"))
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, crowd: int = 8) -> DataFrame:
@@ -298,10 +333,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
     summary = materialise(docs.mapInArrow(_summaries(size),
-                                          "doc_id long, n_shingles long, mark long, second_mark long, sketch array<long>"), "summaries")
+                                          "doc_id long, n_shingles long, mark long, second_mark long, sketch array<long>, small array<long>"), "summaries")
     same = summary.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "mark", "second_mark") \
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    copies = materialise(summary.drop("sketch").join(same, ["n_shingles", "mark", "second_mark"]).where("doc_id <> first")
+    copies = materialise(summary.drop("sketch", "small").join(same, ["n_shingles", "mark", "second_mark"]).where("doc_id <> first")
                          .select("doc_id", "first").distinct(), "copies")
     total = summary.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(1, int(total) // 4_000_000)
@@ -309,7 +344,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
 
     def meet(signatures: DataFrame) -> DataFrame:
         return materialise(signatures.groupBy("place").applyInArrow(
-            _meetings(crowd), "a long, b long, crowd long, slack long, n long, band long"), "meetings")
+            _meetings(crowd), "a long, b long, crowd long, members long, slack long, n long, band long"), "meetings")
 
     def original(frame: DataFrame, *columns: str) -> DataFrame:
         for c in columns:
@@ -318,12 +353,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
         return frame
 
     met = meet(docs.mapInArrow(_signatures(threshold, size, buckets, False), keys))
-    again = meet(_scan(docs, _crowded(met, buckets).select("a"), _signatures(threshold, size, buckets, True), keys))
+    again = meet(_scan(docs, _uncertain(met, buckets), _signatures(threshold, size, buckets, True), keys))
     pairs = original(met.unionByName(again).where("b is not null").select("a", "b").distinct(), "a", "b").where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = materialise(_near(summary, pairs, threshold), "pairs")
-    crowds = original(_least_common(_crowded(again, buckets)), "a").distinct().withColumn("hub", F.lit(False))
-    crowds = materialise(crowds, "crowds")
+    crowds = materialise(original(_least_common(again, buckets), "a").distinct(), "crowds")
+    small = _among(summary, crowds.select("a", F.col("a").alias("b"))).select(F.col("doc_id").alias("a"), "small")
+    crowds = materialise(_distinct_crowds(crowds).join(small, "a").withColumn("hub", F.lit(False)), "crowds")
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowds.select(F.col("a").alias("doc_id")))
     sets = materialise(_scan(docs, members, _sets(size), "doc_id long, shingles array<long>"), "shingle-sets")
     links = materialise(verified(sets, pairs, threshold), "links")
