@@ -14,6 +14,7 @@ JOBS: dict[str, Job] = {
     # hand-entered bonuses
     "bonus_bronze_dedup": bonus.bonus_bronze_dedup,
     "bonus_silver_load": bonus.bonus_silver_load,
+    "bonus_year_append": bonus.bonus_year_append,
     "bonus_delete_ids": bonus.bonus_delete_ids,
     "bonus_conflicts": bonus.bonus_conflicts,
     "performance_band_by_year": bonus.performance_band_by_year,

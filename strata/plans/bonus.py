@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.rules import performance_status, round_score, whole_units
 from strata.operators.relational import delete_keys, presentation_order, top_per_key
+from strata.schemas import EMPLOYEE_BONUS_BRONZE
 from strata.session import work_dir
-from strata.sources.tables import read_table, write_parquet
+from strata.sources.tables import append_rows, read_table, write_parquet
 
 BONUS_COLUMNS = ["employee_id", "bonus_year", "annual_bonus", "performance_score"]
 
@@ -46,6 +47,16 @@ def bonus_silver_load(spark: SparkSession, root: str) -> DataFrame:
     return write_parquet(rows, f"{work_dir(spark, 'employee_bonus_silver')}/employee_bonus_silver")
 
 
+def bonus_year_append(spark: SparkSession, root: str) -> DataFrame:
+    """Add the latest year's hand-entered bonuses to a stored table of all earlier ones (and of those
+    without a year), and return that table as written."""
+    bonus = read_table(spark, root, "employee_bonus_bronze").select(*EMPLOYEE_BONUS_BRONZE.names)
+    latest = F.coalesce(F.col("bonus_year") == F.lit(bonus.agg(F.max("bonus_year")).first()[0]), F.lit(False))
+    path = f"{work_dir(spark, 'employee_bonus_years')}/employee_bonus_bronze"
+    append_rows(bonus.where(~latest), EMPLOYEE_BONUS_BRONZE, path)
+    return append_rows(bonus.where(latest), EMPLOYEE_BONUS_BRONZE, path)
+
+
 def ids_in_range(spark: SparkSession, start: int, end: int, step: int) -> tuple[DataFrame, int]:
     """Every multiple of ``step`` in [start, end] as a one-column DataFrame, with its size."""
     first = -(-start // step) * step
@@ -100,6 +111,10 @@ SELECT employee_id, bonus_year, CAST(coalesce(round(annual_bonus, 0), 0) AS DECI
 FROM ({BONUS_DEDUP_SQL})
 """
 
+BONUS_YEAR_APPEND_SQL = """
+SELECT employee_id, bonus_year, annual_bonus, performance_score, load_time FROM employee_bonus_bronze
+"""
+
 BONUS_DELETE_IDS_SQL = """
 SELECT * FROM employee_bonus_bronze
 WHERE employee_id IS NULL OR NOT (employee_id BETWEEN 10000000 AND 10100000 AND employee_id % 7 = 0)

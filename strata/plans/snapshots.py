@@ -134,8 +134,7 @@ def current_vs_snapshot_reconciliation(spark: SparkSession, root: str) -> DataFr
     """Ids only in the warehouse's current view, only in the latest extract, or differing."""
     cur = current_versions(read_table(spark, root, "employee_silver")).where(F.col(KEY).isNotNull())
     snaps = read_table(spark, root, "employee_snapshots")
-    latest = F.broadcast(snaps.agg(F.max(DATE).alias(DATE)))
-    last = snaps.join(latest, DATE, "left_semi")
+    last = snaps.where(F.col(DATE) == F.lit(snaps.agg(F.max(DATE)).first()[0]))
     fields = ["full_name", "email", "department", "hire_date", "salary"]
     h = cur.select(KEY, *[F.col(c).alias(f"h_{c}") for c in fields], F.lit(True).alias("_h"))
     s = last.select(KEY, full_name("first_name", "last_name").alias("s_full_name"),

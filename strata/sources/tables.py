@@ -71,6 +71,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def append_rows(rows: DataFrame, schema: T.StructType, path: str) -> DataFrame:
+    """Add rows to the table stored at ``path``, which is created if it doesn't exist, and return the
+    whole table. Columns bind to the declared schema by position; equal rows are all kept, so
+    appending the same rows twice stores them twice."""
+    bind_by_position(rows, schema).write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(schema).parquet(path)
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> DataFrame:
     """Register an external Parquet table with a declared schema in the session catalog."""
     return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

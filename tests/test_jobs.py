@@ -9,6 +9,7 @@ CASES = [
     (bonus.bonus_bronze_dedup, bonus.BONUS_DEDUP_SQL),
     (bonus.bonus_silver_load, bonus.BONUS_SILVER_SQL),
     (bonus.bonus_delete_ids, bonus.BONUS_DELETE_IDS_SQL),
+    (bonus.bonus_year_append, bonus.BONUS_YEAR_APPEND_SQL),
     (bonus.bonus_conflicts, bonus.BONUS_CONFLICTS_SQL),
     (bonus.performance_band_by_year, bonus.PERFORMANCE_BAND_BY_YEAR_SQL),
     (history.employee_current, history.CURRENT_SQL),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.relational import changes_of, presentation_order, top_per_key
 from strata.schemas import EMPLOYEE_BONUS_BRONZE, EMPLOYEE_GOLD, GOLD_TEXT_LIMITS
-from strata.sources.tables import bind_by_position, conform, enforce_text_limits, insert_rows
+from strata.sources.tables import append_rows, bind_by_position, conform, enforce_text_limits, insert_rows
 
 T0 = dt.datetime(2025, 1, 2, 3, 4, 5)
 
@@ -37,6 +37,20 @@ def test_insert_rows_fills_load_time_only_when_omitted(spark):
     assert rows.first().load_time == T0
 
 
+def test_append_rows_keeps_stored_rows_repeats_and_nulls(spark, tmp_path):
+    columns = ["employee_id", "bonus_year", "annual_bonus", "performance_score"]
+    first = insert_rows(spark, EMPLOYEE_BONUS_BRONZE, [(1, 2023, Decimal("5.00"), None)], columns, load_time=T0)
+    path = str(tmp_path / "bonuses")
+    append_rows(first, EMPLOYEE_BONUS_BRONZE, path)
+    append_rows(first.toDF("a", "b", "c", "d", "e"), EMPLOYEE_BONUS_BRONZE, path)
+    unstamped = spark.createDataFrame([(2, None, None, None, None)], EMPLOYEE_BONUS_BRONZE)
+    stored = append_rows(unstamped, EMPLOYEE_BONUS_BRONZE, path)
+    assert stored.schema.names == EMPLOYEE_BONUS_BRONZE.names
+    assert sorted((r.employee_id, r.annual_bonus, r.load_time) for r in stored.collect() if r.employee_id == 1) == \
+        [(1, Decimal("5.00"), T0)] * 2
+    assert [tuple(r) for r in stored.where("employee_id = 2").collect()] == [(2, None, None, None, None)]
+
+
 def test_text_limits_fail_before_writing(spark, tmp_path):
     long_name = "x" * (GOLD_TEXT_LIMITS["department_name"] + 1)
     df = spark.createDataFrame([(1, "a", "b", Decimal("1.00"), long_name, "Analyst", "Low Performer", T0)],
