@@ -46,6 +46,7 @@ JOBS: dict[str, Job] = {
     "history_changes_between": history.history_changes_between,
     "headcount_by_week": history.headcount_by_week,
     "department_headcount_by_week": history.department_headcount_by_week,
+    "bonus_to_salary_ratio": history.bonus_to_salary_ratio,
     "salary_growth": history.salary_growth,
     "approx_salary_quantiles_by_department": history.approx_salary_quantiles_by_department,
     "duplicate_person_candidates": history.duplicate_person_candidates,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from strata.functions.rules import job_level, tenure_months
 from strata.functions.text import changed_columns, fold_text
 from strata.functions.time import micros_between, ntz
-from strata.operators.relational import presentation_order
-from strata.operators.scd2 import current_versions, versions_as_of
+from strata.operators.relational import presentation_order, top_per_key
+from strata.operators.scd2 import current_versions, in_effect, version_order, versions_as_of
 from strata.schemas import TRACKED_COLUMNS
 from strata.sources.tables import read_table
 
@@ -194,6 +194,22 @@ def department_headcount_by_week(spark: SparkSession, root: str, first: dt.datet
     return covered.select(week_start.alias("week_start"), "department", F.col("headcount").cast("bigint"))
 
 
+def bonus_to_salary_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and bonus year, the hand-entered bonuses of its employees against their salaries
+    in effect at the year's end. An employee's largest amount of a year counts once; employees
+    without an amount or a salary don't count. The ratio is NULL where the salaries add up to 0."""
+    bonus = read_table(spark, root, "employee_bonus_bronze").where("bonus_year is not null and annual_bonus is not null") \
+        .groupBy(KEY, "bonus_year").agg(F.max("annual_bonus").alias("amount"))
+    year_end = F.try_make_timestamp_ntz((F.col("bonus_year") + 1).try_cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    paid = in_effect(bonus.join(silver(spark, root), KEY), year_end)
+    paid = top_per_key(paid, [KEY, "bonus_year"], version_order()).where(F.col("salary").isNotNull())
+    totals = paid.groupBy("department", "bonus_year").agg(
+        F.count(F.lit(1)).alias("employees"), F.sum("amount").cast("decimal(20,2)").alias("bonus_total"),
+        F.sum("salary").cast("decimal(20,2)").alias("salary_total"))
+    return totals.withColumn("ratio", F.try_divide(F.col("bonus_total").cast("double"), F.col("salary_total").cast("double"))) \
+        .withColumn("bonus_year", F.col("bonus_year").cast("bigint"))
+
+
 def salary_growth(spark: SparkSession, root: str) -> DataFrame:
     """Salary growth from each employee's first to latest version (ties: the greater salary)."""
     h = silver(spark, root).where(F.col(KEY).isNotNull() & F.col("salary").isNotNull())
@@ -339,6 +355,21 @@ WHERE s.employee_id IS NOT NULL
 GROUP BY w.week_start, s.department
 """
 
+BONUS_TO_SALARY_SQL = """
+WITH b AS (SELECT employee_id, bonus_year, max(annual_bonus) AS amount FROM employee_bonus_bronze
+           WHERE bonus_year IS NOT NULL AND annual_bonus IS NOT NULL GROUP BY ALL),
+v AS (SELECT b.bonus_year, b.amount, s.*, row_number() OVER (PARTITION BY b.employee_id, b.bonus_year
+        ORDER BY start_date DESC, full_name ASC NULLS LAST, email ASC NULLS LAST, department ASC NULLS LAST,
+        hire_date ASC NULLS LAST, salary ASC NULLS LAST, annual_bonus ASC NULLS LAST, end_date ASC NULLS LAST) AS rn
+      FROM b JOIN employee_silver s ON s.employee_id = b.employee_id
+       AND s.start_date <= make_timestamp(b.bonus_year + 1, 1, 1, 0, 0, 0)
+       AND (s.end_date IS NULL OR s.end_date > make_timestamp(b.bonus_year + 1, 1, 1, 0, 0, 0)))
+SELECT department, CAST(bonus_year AS BIGINT) AS bonus_year, count(*) AS employees,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS bonus_total, CAST(sum(salary) AS DECIMAL(20,2)) AS salary_total,
+       CAST(sum(amount) AS DOUBLE) / nullif(CAST(sum(salary) AS DOUBLE), 0) AS ratio
+FROM v WHERE rn = 1 AND salary IS NOT NULL GROUP BY department, bonus_year
+"""
+
 SALARY_GROWTH_SQL = """
 WITH h AS (SELECT * FROM employee_silver WHERE employee_id IS NOT NULL AND salary IS NOT NULL),
 f AS (SELECT employee_id, count(*) AS n,

@@ -14,6 +14,7 @@ CASES = [
     (bonus.performance_band_by_year, bonus.PERFORMANCE_BAND_BY_YEAR_SQL),
     (history.employee_current, history.CURRENT_SQL),
     (history.employee_as_of, history.EMPLOYEE_AS_OF_SQL),
+    (history.bonus_to_salary_ratio, history.BONUS_TO_SALARY_SQL),
     (history.history_integrity_audit, history.HISTORY_INTEGRITY_SQL),
     (history.version_change_log, history.VERSION_CHANGE_LOG_SQL),
     (history.history_changes_between, history.HISTORY_CHANGES_BETWEEN_SQL),
