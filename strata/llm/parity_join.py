@@ -368,8 +368,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
     while True:
         pairs, crowds = _hub_pairs(crowds, components, hubs, threshold)
         hubs = min(16 * hubs, 1 << 30)
-        if pairs.isEmpty():
+        if crowds.isEmpty():
             break
+        if pairs.isEmpty():
+            continue
         found = verified(sets, _near(summary, pairs, threshold), threshold)
         links = materialise(links.unionByName(found), "links")
         components = materialise(connected_components(links), "components")

@@ -72,6 +72,13 @@ def test_equals_all_pairs_when_every_group_is_a_crowd(spark):
     check(spark, made_up_rows(3)[:150], crowd=2)
 
 
+def test_near_copies_made_of_common_passages(spark):
+    passages = [[f"p{p}x{i}" for i in range(30)] for p in range(15)]
+    # The first is the rarest passage; only the last two texts are alike.
+    chosen = [(0, p) for p in range(1, 10)] + [(a, b) for b in range(15) for a in range(1, b)] + [(0, 14)] * 2
+    check(spark, [(i, " ".join([*passages[a], f"w{i}", *passages[b]])) for i, (a, b) in enumerate(chosen)])
+
+
 def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, a long, component string")
     assert parity_join.similar_documents(docs).collect() == []
