@@ -1,15 +1,16 @@
 """Placing rows on shards by weighted hash draws down a tree of regions, racks and shards.
 
-Each shard draws a waiting time for a key, shorter on average the larger its weight. A rack's
-draw is the shortest of its shards' draws and a region's the shortest of its racks', so a key
-descends to the child with the shortest draw at each level. A change of weight alters only the
-draws on one path of the tree: a new or heavier shard takes keys only into itself, a removed or
-lighter one only gives keys away.
+At each level every child draws a waiting time for a key, shorter on average the larger its total
+weight, and the key descends to the child with the shortest draw. So a change of weight moves
+rows only between the children of nodes above it: a shift between shards of one rack stays in the
+rack, and one between racks of a region in the region. A node that gets heavier only takes keys
+from its siblings, one that gets lighter only gives keys to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from math import fsum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,28 +28,28 @@ def even_tree(shards: int, rack_size: int = 4, region_size: int = 3) -> Tree:
     return tree
 
 
-def _shortest(draws: Sequence[Column]) -> Column:
+def _weight(node: Mapping | float) -> float:
+    return fsum(map(_weight, node.values())) if isinstance(node, Mapping) else max(0.0, node)
+
+
+def _descend(key: Column, node: Mapping, level: str, *deeper: str) -> Column:
+    """The child with the shortest draw, and in ``inside`` the one chosen below it."""
+    draws = []
+    for name, child in node.items():
+        weight = _weight(child)
+        if weight <= 0:
+            continue
+        uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), F.lit(name)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+        inside = [_descend(key, child, *deeper).alias("inside")] if deeper else []
+        draws.append(F.struct((-F.log(uniform) / F.lit(weight)).alias("wait"), F.lit(name).alias(level), *inside))
     return F.least(*draws) if len(draws) > 1 else draws[0]
 
 
 def place(key: Column, tree: Tree) -> Column:
-    """(wait, region, rack, shard) of a key. A NULL key is placed like any other value."""
-    regions = []
-    for region, racks in tree.items():
-        for_racks = []
-        for rack, shards in racks.items():
-            draws = []
-            for shard, weight in shards.items():
-                if weight <= 0:
-                    continue
-                uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-                draws.append(F.struct((-F.log(uniform) / F.lit(float(weight))).alias("wait"), F.lit(region).alias("region"),
-                                      F.lit(rack).alias("rack"), F.lit(shard).alias("shard")))
-            if draws:
-                for_racks.append(_shortest(draws))
-        if for_racks:
-            regions.append(_shortest(for_racks))
-    return _shortest(regions)
+    """(region, rack, shard) of a key. A NULL key is placed like any other value."""
+    region = _descend(key, tree, "region", "rack", "shard")
+    rack = region["inside"]
+    return F.struct(region["region"].alias("region"), rack["rack"].alias("rack"), rack["inside"]["shard"].alias("shard"))
 
 
 def with_slots(rows: DataFrame, group: str, key: str, name: str = "slot") -> DataFrame:

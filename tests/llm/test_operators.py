@@ -39,6 +39,20 @@ def test_shards_give_rows_only_to_a_new_one(spark):
         assert slots == list(range(len(slots))) and 70 < len(slots) < 190
 
 
+def test_a_shift_of_weight_stays_in_its_part_of_the_tree(spark):
+    def tree(*weights):
+        return {"north": {"a": {0: weights[0], 1: weights[1]}, "b": {2: weights[2]}}, "south": {"a": {3: 1.0}, "c": {4: 2.0, 5: 1.0}}}
+    places = [sharding.place(F.col("id"), tree(*w)).alias(n) for n, w in
+              {"old": (1.0, 1.0, 2.0), "rack": (0.5, 1.5, 2.0), "region": (1.0, 2.0, 1.0)}.items()]
+    rows = spark.range(4000).select(*places).collect()
+    for r in rows:
+        assert r.old[:2] == r.rack[:2] and r.old.region == r.region.region
+        assert r.old.region == "north" or r.old == r.rack == r.region
+    assert all(any(r.old != r[n] for r in rows) for n in ("rack", "region"))
+    for shard, weight in enumerate((1, 1, 2, 1, 2, 1)):
+        assert sum(r.old.shard == shard for r in rows) == pytest.approx(500 * weight, rel=0.2)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
