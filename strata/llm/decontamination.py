@@ -21,6 +21,8 @@ from strata.llm.blocks import KeyTable, slices
 Q = 8
 # Text of items searched for in one scan of the documents.
 BLOCK_BYTES = 8 << 20
+# No text or item has more bytes, so a band of diagonals has a number below 2**BAND_BITS.
+LONGEST, BAND_BITS = 1 << 31, 33
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -76,21 +78,24 @@ class Items:
         hit = np.repeat(self.first[found[at]] - np.cumsum(times) + times, times) + np.arange(times.sum())
         at = np.repeat(at, times)
         item, text = self.item[hit], np.searchsorted(offsets, at, "right") - 1
-        diagonal = at - offsets[text] - self.place[hit] + (1 << 16)
+        diagonal = at - offsets[text] - self.place[hit] + LONGEST
         stride = self.budget[item] + 1
-        near = (text * len(self.ids) + item).astype(np.int64) << 40
+        # Only pairs of text and item that share a q-gram are numbered: all possible ones, times the
+        # diagonals, can exceed 64 bits.
+        pairs, near = np.unique(text * len(self.ids) + item, return_inverse=True)
+        near = near << BAND_BITS
         keys = np.concatenate([near + diagonal // stride + 1, near + diagonal // stride])
         bands, index, counts = np.unique(keys, return_inverse=True, return_counts=True)
-        least = self.least[(bands >> 40) % len(self.ids)]
+        least = self.least[pairs[bands >> BAND_BITS] % len(self.ids)]
         # A q-gram of the item counts once, however often the document repeats it.
         full = np.flatnonzero((counts >= least)[index])
         once = np.unique(np.stack([index[full], np.tile(self.place[hit], 2)[full]]), axis=1)[0]
         good = np.bincount(once, minlength=len(bands)) >= least
         passages = {}
         for key in bands[good].tolist():
-            text, item = divmod(key >> 40, len(self.ids))
+            text, item = divmod(int(pairs[key >> BAND_BITS]), len(self.ids))
             step, pattern = int(self.budget[item]) + 1, self.texts[item]
-            low = ((key & (1 << 40) - 1) - 1) * step - (1 << 16)
+            low = ((key & (1 << BAND_BITS) - 1) - 1) * step - LONGEST
             own = data[offsets[text]:offsets[text + 1]]
             region = own[max(0, low):max(0, low + 3 * step + len(pattern))]
             exact = region.tobytes().find(pattern.tobytes())

@@ -134,6 +134,16 @@ def test_passages_with_edits_are_found_and_others_not(spark):
     clean = decontamination.without_passages(frame(spark, docs, item_id=1), spark.createDataFrame(items, "item_id long, text string"))
     assert clean.count() == len(docs) - 2 and clean.columns == ["doc_id", "text", "item_id"]
 
+def test_passages_among_many_texts_and_items():
+    rng = random.Random(9)
+    text = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(24))
+    items = decontamination.Items([(i, text()) for i in range(30_000)], 0.1)
+    texts = [text() for _ in range(400)]
+    texts[390] += items.texts[29_000].tobytes().decode()
+    offsets = np.cumsum([0, *map(len, texts)])
+    assert items.search(np.frombuffer("".join(texts).encode(), np.uint8), offsets) == [(390, 29_000, 24, 48, 0)]
+
+
 
 def test_languages(spark):
     rng = random.Random(7)
