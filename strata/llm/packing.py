@@ -38,11 +38,12 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 @lru_cache(maxsize=1)
 def _encoder(path: str):
-    """(encoder, cache of ids) of a byte-level BPE tokenizer file. The file writes each byte as a
+    """(encoder, cache of ids, added tokens) of a byte-level BPE tokenizer file. The file writes each byte as a
     visible character: printable ones as themselves, the others as U+0100 and on, in order."""
     import tiktoken
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        content = json.load(file)
+    model, added = content["model"], [token["content"] for token in content.get("added_tokens") or []]
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
@@ -50,18 +51,28 @@ def _encoder(path: str):
         raise ValueError(f"{path}: ids don't follow the order of merges")
     ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
     ranks = {token: i for token, i in ranks.items() if len(token) == 1 or i <= merged[-1]}
-    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), {}
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), {}, added
+
+
+@lru_cache(maxsize=1)
+def _whole_tokenizer(path: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path)
 
 
 def encode(path: str, texts: list[str]) -> list[np.ndarray]:
-    """Token ids (uint32) of each text. Names of special tokens in a text are ordinary text.
+    """Token ids (uint32) of each text. The name of an added token in a text is that token; the
+    few texts with one go through the ``tokenizers`` package, which knows the rules for each.
 
     Text is never joined across a space that a visible character follows, so texts are cut
     there and the ids of recurring pieces are taken from a cache.
     """
-    encoder, cache = _encoder(path)
+    encoder, cache, added = _encoder(path)
     found = []
     for text in texts:
+        if any(name in text for name in added):
+            found.append(np.array(_whole_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32))
+            continue
         pieces = text.split(" ")
         if _DOUBLE(text):
             found.append(np.array(encoder.encode_ordinary(text), np.uint32))

@@ -61,7 +61,6 @@ def tokenizer():
 def test_packing_keeps_every_token_once(spark, tokenizer):
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
     rng = random.Random(4)
     rows = [(i, f"s{i % 3}" if i % 7 else None, None if i == 3 else "  it's <|endoftext|> é\n\n".join(
         str(rng.randrange(10 ** 6)) for _ in range(rng.choice([0, 1, 40, 900])))) for i in range(60)]
@@ -134,6 +133,7 @@ def test_passages_with_edits_are_found_and_others_not(spark):
     clean = decontamination.without_passages(frame(spark, docs, item_id=1), spark.createDataFrame(items, "item_id long, text string"))
     assert clean.count() == len(docs) - 2 and clean.columns == ["doc_id", "text", "item_id"]
 
+
 def test_passages_among_many_texts_and_items():
     rng = random.Random(9)
     text = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(24))
@@ -144,7 +144,6 @@ def test_passages_among_many_texts_and_items():
     assert items.search(np.frombuffer("".join(texts).encode(), np.uint8), offsets) == [(390, 29_000, 24, 48, 0)]
 
 
-
 def test_languages(spark):
     rng = random.Random(7)
     say = lambda words: " ".join(rng.choice(words) for _ in range(20))
