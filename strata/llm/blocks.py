@@ -100,6 +100,16 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The words themselves, one value each."""
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts] += 1
+    np.subtract.at(inside, ends, 1)
+    letters = data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: list[np.ndarray]) -> list[np.ndarray]:
     """64-bit hashes of the spans from ``starts`` to each array of ``ends``."""
     total = np.zeros(len(data) + 1, np.uint64)

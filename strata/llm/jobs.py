@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, ngram_model, packing, parity_join, quality, sharding, toxicity, warc
+from strata.llm import (decontamination, language_id, ngram_model, packing, parity_join, quality, sharding, token_counts, toxicity, warc,
+                        whitening)
 from strata.llm.blocks import held_out
 from strata.session import work_dir
 from strata.sources.tables import read_table
 
 SHARDS = 24
+# Documents with more tokens don't fit into a model's window.
+TOKEN_LIMIT = 2048
 
 
 def similar_document_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +80,23 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
         sharding.place(F.col("doc_id"), sharding.even_tree(SHARDS + 1))["shard"].alias("grown_shard"))
     return sharding.with_slots(docs, "shard", "doc_id").select(
         "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard")
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """How many tokens each document has, and whether that is more than a model reads at once.
+    ``tokenizer`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer) \
+        .withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding along the four directions in which embeddings vary most, scaled to unit variance;
+    one row per embedding and direction, with the share of all variance that the direction explains."""
+    vectors = read_table(spark, root, "embeddings")
+    model = whitening.fit(vectors)
+    shares = (model.variances / model.trace).tolist() if model else []
+    rows = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.element_at(F.lit(shares).cast("array<double>") if shares else F.array().cast("array<double>"), F.col("place") + 1)
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows if model else 0).cast("long").alias("n"), "deviation",
+                       "whitened", explained.alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
