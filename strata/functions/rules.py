@@ -71,10 +71,15 @@ def round_score(score: Column | str) -> Column:
 MONEY_LIMIT = Decimal("99999999.99")
 
 
+def compensation(salary: Column | str, bonus: Column | str) -> Column:
+    """Salary plus bonus, 0 when either is NULL; it may have a digit more than either."""
+    return F.coalesce(_col(salary) + _col(bonus), F.lit(0)).cast("decimal(11,2)")
+
+
 def total_compensation(salary: Column | str, bonus: Column | str) -> Column:
     """Salary plus bonus, 0 when either is NULL; raises if the sum leaves decimal(10,2),
     whether or not the session runs in ANSI mode."""
-    total = F.coalesce(_col(salary) + _col(bonus), F.lit(0))
+    total = compensation(salary, bonus)
     too_big = F.abs(total) > F.lit(MONEY_LIMIT)
     return F.when(too_big, F.raise_error(F.lit("total_salary exceeds decimal(10,2)")).cast(MONEY)) \
         .otherwise(total.cast(MONEY))

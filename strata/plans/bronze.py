@@ -136,11 +136,15 @@ def top_resent_employees(spark: SparkSession, root: str, top: int = TOP_RESENT)
     return best.select(KEY, "records", rank.cast("int").alias("rank"))
 
 
+def latest_first() -> list[F.Column]:
+    """The order of an employee's raw records that puts the most recently exported one first."""
+    return [F.col(c).desc_nulls_last() for c in ("load_time", "source_file", "salary", "hire_date", "department",
+                                                 "email", "last_name", "first_name")]
+
+
 def bronze_latest_per_employee(spark: SparkSession, root: str) -> DataFrame:
     """The most recently exported raw record of each employee id."""
-    order = [F.col(c).desc_nulls_last() for c in ("load_time", "source_file", "salary", "hire_date", "department",
-                                                  "email", "last_name", "first_name")]
-    return top_per_key(bronze(spark, root).where(F.col(KEY).isNotNull()), [KEY], order)
+    return top_per_key(bronze(spark, root).where(F.col(KEY).isNotNull()), [KEY], latest_first())
 
 
 def approx_distinct_employees_by_day(spark: SparkSession, root: str) -> DataFrame:

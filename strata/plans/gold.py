@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.rules import (HIGH_PERFORMER, job_level, normalize_department, performance_status,
+from strata.functions.rules import (HIGH_PERFORMER, MONEY_LIMIT, job_level, normalize_department, performance_status,
                                     tenure_months, total_compensation)
 from strata.functions.text import title_case
 from strata.functions.time import ntz
@@ -28,12 +31,14 @@ PAST_INSTANT = dt.datetime(2024, 7, 1)
 REPORT_COLUMNS = names(EMPLOYEE_GOLD)[:-1]
 
 
-def report_rows(employees: DataFrame, bonus_silver: DataFrame, as_of: dt.date) -> DataFrame:
+def report_rows(employees: DataFrame, bonus_silver: DataFrame, as_of: dt.date,
+                pay: Callable[[str, str], Column] = total_compensation) -> DataFrame:
     """Report row per employee row: title-cased name, total pay (salary plus the derived 10%
     bonus), normalised department, job level from tenure and band from the bonus score.
 
     Only the score of the bonus table is used; it is joined on equal non-NULL ids, so the
-    employee side keeps every row, NULL ids included.
+    employee side keeps every row, NULL ids included. ``pay`` computes the total from salary and
+    bonus; by default it fails if a total has more digits than the reporting table holds.
     """
     scores = bonus_silver.where(F.col("employee_id").isNotNull()).select("employee_id", "performance_score")
     joined = employees.join(scores, on="employee_id", how="left")
@@ -42,7 +47,7 @@ def report_rows(employees: DataFrame, bonus_silver: DataFrame, as_of: dt.date) -
         F.col("employee_id").alias("id"),
         title_case(F.col("full_name")).alias("name"),
         F.col("email").alias("email_address"),
-        total_compensation("salary", "annual_bonus").alias("total_salary"),
+        pay("salary", "annual_bonus").alias("total_salary"),
         normalize_department("department").alias("department_name"),
         job_level(F.col("_months")).alias("job_level"),
         performance_status("performance_score").alias("performance_status"),
@@ -53,6 +58,12 @@ def report_from_history(history: DataFrame, bonus_bronze: DataFrame, as_of: dt.d
     return report_rows(current_versions(history), bonus_silver_rows(bonus_bronze), as_of)
 
 
+def beyond_limits() -> Column:
+    """Whether a report row has a value that the reporting table has no room for."""
+    too_long = [F.coalesce(F.length(column) > limit, F.lit(False)) for column, limit in GOLD_TEXT_LIMITS.items()]
+    return reduce(or_, too_long, F.abs("total_salary") > F.lit(MONEY_LIMIT))
+
+
 def load_report(gold: DataFrame, report: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Upsert report rows into the reporting table by id, stamping ``run_ts`` on every touched
     row; rows the report no longer has stay. Fails on values beyond the declared sizes."""

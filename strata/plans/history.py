@@ -124,6 +124,15 @@ def _week_index(ts: Column, first: dt.datetime, step: int) -> Column:
     return -F.floor(-micros_between(ntz(first), ts) / F.lit(step))
 
 
+def week_spans(history: DataFrame, first: dt.datetime, weeks: int, step_days: int, columns: list[str]) -> DataFrame:
+    """The weekly instants at which each version is in effect, from the ``a``-th to the ``b``-th;
+    versions in effect at none are left out."""
+    step, last = step_days * 86_400_000_000, weeks - 1
+    a = F.greatest(_week_index(F.col("start_date"), first, step), F.lit(0)).cast("long")
+    b = F.least(F.coalesce(_week_index(F.col("end_date"), first, step) - 1, F.lit(last)), F.lit(last)).cast("long")
+    return history.select(*columns, a.alias("a"), b.alias("b")).where("a <= b")
+
+
 def headcount_by_week(spark: SparkSession, root: str, first: dt.datetime = WEEKS_FROM, weeks: int = WEEK_COUNT,
                       step_days: int = WEEK_DAYS) -> DataFrame:
     """Employees and versions in effect at each weekly instant.

@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 
 from strata.operators.dominance import dominance_count
 from strata.schemas import EMPLOYEE_BRONZE
+from strata.session import work_dir
 from strata.sources import fs
 from strata.sources.landing import (BRONZE_COLUMNS, DATA_OBJECT_PATTERN, PATH, object_verdicts,
-                                    read_records, selected)
-from strata.sources.tables import read_table
+                                    read_records, selected_objects)
+from strata.sources.tables import read_table, write_parquet
 
 LOG_SCHEMA = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("records", T.LongType()),
                            T.StructField("bad_records", T.LongType()), T.StructField("status", T.StringType())])
@@ -73,15 +74,17 @@ class RawLayer:
             return self.spark.createDataFrame([], EMPLOYEE_BRONZE)
         return self.spark.read.schema(EMPLOYEE_BRONZE).parquet(*paths)
 
-    def append(self, records: DataFrame, load_id: str | None = None,
-               objects: DataFrame | None = None) -> tuple[str, DataFrame]:
-        """Append the parsed records of not-yet-loaded objects, all-or-nothing per object.
+    def new_objects(self, landing_root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
+        """The selected objects below a landing root that no load has handled yet, as listed now."""
+        fresh = selected_objects(self.spark, landing_root, pattern).join(self.log().select("file_path"), "file_path", "left_anti")
+        return write_parquet(fresh, f"{work_dir(self.spark, 'new-objects')}/objects")
+
+    def append(self, landing_root: str, objects: DataFrame, load_id: str | None = None) -> tuple[str, DataFrame]:
+        """Append the records of not-yet-loaded objects (``file_path``, ``size``), all-or-nothing per object.
 
         Returns the load id and the rows it added. Each attempt writes new folders (rows and
         log entry); a marker created only once commits the attempt. A retry of a committed load
-        id adds nothing; a retry of an uncommitted one writes a fresh attempt. ``objects``
-        (relative ``file_path`` of the selected objects) lets objects without any record, which
-        the CSV reader never sees, be logged as empty too.
+        id adds nothing; a retry of an uncommitted one writes a fresh attempt.
         """
         load_id = load_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         if load_id in self.loads():
@@ -89,18 +92,11 @@ class RawLayer:
         attempt = f"attempt={uuid.uuid4().hex}"
         # The parsed records feed both the per-object verdicts and the rows; keep them for the
         # duration of the load so the CSV text is parsed once (a lost block is re-parsed).
-        fresh = records.join(self.log().select(F.col("file_path").alias(PATH)), PATH, "left_anti") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        records = read_records(objects, landing_root).drop("record").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            verdicts = object_verdicts(fresh)
-            if objects is not None:
-                handled = self.log().select(F.col("file_path").alias(PATH))
-                silent = objects.select(F.col("file_path").alias(PATH)).join(handled, PATH, "left_anti") \
-                    .join(verdicts.select(PATH), PATH, "left_anti") \
-                    .select(PATH, F.lit(0).cast("bigint").alias("records"), F.lit(0).cast("bigint").alias("bad_records"))
-                verdicts = verdicts.unionByName(silent)
+            verdicts = objects.select(F.col("file_path").alias(PATH)).join(object_verdicts(records), PATH, "left").na.fill(0)
             good = verdicts.where((F.col("bad_records") == 0) & (F.col("records") > 0)).select(PATH)
-            rows = fresh.join(good, PATH, "left_semi").select(*BRONZE_COLUMNS)
+            rows = records.join(good, PATH, "left_semi").select(*BRONZE_COLUMNS)
             rows.write.parquet(f"{self.root}/load={load_id}/{attempt}")
             status = (F.when(F.col("bad_records") > 0, F.lit("rejected")).when(F.col("records") == 0, F.lit("empty"))
                       .otherwise(F.lit("loaded")))
@@ -108,9 +104,17 @@ class RawLayer:
                 .write.parquet(f"{self.root}/_loads/load={load_id}/{attempt}")
             fs.create_once(self.spark, f"{self.root}/_loads/load={load_id}/_COMMITTED", attempt)
         finally:
-            fresh.unpersist()
+            records.unpersist()
         return load_id, self.rows([load_id])
 
+    def load(self, landing_root: str, load_id: str | None = None, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
+        """Load every selected object not handled before; returns the rows added. Without new objects
+        nothing is written."""
+        objects = self.new_objects(landing_root, pattern)
+        if objects.isEmpty():
+            return self.rows([])
+        return self.append(landing_root, objects, load_id)[1]
+
     def not_loaded(self) -> DataFrame:
         """Objects that loaded nothing, with the reason: a record that did not fit, or no
         records at all (header only or zero bytes)."""
@@ -122,24 +126,8 @@ class RawLayer:
 def load_landing(spark: SparkSession, landing_root: str, raw_root: str, pattern: str = DATA_OBJECT_PATTERN,
                  load_id: str | None = None) -> DataFrame:
     """Load every selected landing object not loaded before into the raw layer; returns the
-    rows this load appended (nothing when no new object arrived)."""
-    raw = RawLayer(spark, raw_root)
-    _, rows = raw.append(read_records(spark, landing_root, pattern), load_id,
-                         objects=listed_objects(spark, landing_root, pattern))
-    return rows
-
-
-def listed_objects(spark: SparkSession, landing_root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
-    """Relative paths of the selected objects as the file system lists them (zero-byte
-    objects included; names starting with ``_`` or ``.`` are metadata and skipped)."""
-    prefix = fs.bare_path(landing_root)
-    paths = []
-    for path, _ in fs.list_files(spark, landing_root):
-        rel = fs.bare_path(path)[len(prefix):].strip("/")
-        if rel and not any(part.startswith(("_", ".")) for part in rel.split("/")):
-            paths.append((rel,))
-    listing = spark.createDataFrame(paths, "file_path string")
-    return listing.where(selected(F.col("file_path"), pattern))
+    rows this load appended (none when no new object arrived)."""
+    return RawLayer(spark, raw_root).load(landing_root, load_id, pattern)
 
 
 def late_landing_files(spark: SparkSession, root: str) -> DataFrame:

@@ -1,29 +1,23 @@
-"""Loading HR export CSV objects from a landing folder into raw employee rows.
-
-Rules: objects whose path relative to the landing root fully matches the pattern are
-loaded; the first line of each object is a header; fields bind by position to the nine raw
-columns; ``"`` encloses fields that may hold commas, line breaks and ``""``; an empty field or
-``\\N`` is NULL while ``""`` is the empty string; padding is kept. Each object loads entirely
-or not at all: one record with the wrong number of fields, or one value that does not convert,
-rejects the whole object.
-
-Records end at ``\n`` or ``\r\n``; the reader detects the ending per object, so an object
-must use one of them throughout (as exporters write them).
-
-Spark's CSV reader parses the objects in parallel (``multiLine`` keeps quoted line breaks;
-an object is then read by one task, which is what all-or-nothing needs anyway). Records
-that do not fit the schema land in a corrupt-record column instead of failing the job; a
-partial aggregate per object then decides which objects load.
+"""Reading HR export CSV objects below a landing root as raw employee rows.
+
+Rules: objects whose path relative to the landing root fully matches the pattern are loaded; the first
+line of each object is a header; fields bind by position to the nine raw columns; ``"`` encloses fields
+that may hold commas, line breaks and ``""``; an empty field or ``\\N`` is NULL while ``""`` is the empty
+string; padding is kept. Each object loads entirely or not at all: one record with the wrong number of
+fields, or one value that does not convert, rejects the whole object.
+
+Tasks cut the objects into records (``sources/objects.py``), which keeps each record's place and text for
+reports. Spark's CSV parser then types each record; one that doesn't fit keeps its text in a
+corrupt-record column, and an aggregate per object decides which objects load.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.schemas import EMPLOYEE_BRONZE, names
-from strata.sources import fs
+from strata.sources.objects import list_objects, raw_records, spread
 
 # Path pattern selecting data objects (matched against the whole relative path).
 DATA_OBJECT_PATTERN = ".*csv.*"
@@ -31,7 +25,6 @@ CORRUPT = "_corrupt_record"
 PATH = "_object_path"
 
 CSV_OPTIONS = {
-    "header": "true",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
@@ -40,76 +33,58 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
-    "recursiveFileLookup": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # A record may be one long field.
+    "maxCharsPerColumn": "-1",
 }
 
-RECORD_SCHEMA = T.StructType(EMPLOYEE_BRONZE.fields + [T.StructField(CORRUPT, T.StringType(), True)])
+RECORD_SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EMPLOYEE_BRONZE.fields) + f", {CORRUPT} string"
 BRONZE_COLUMNS = names(EMPLOYEE_BRONZE)
 
 
-def relative_path(path_col: F.Column, root: str) -> F.Column:
-    """Path below the landing root, whatever scheme prefix the file listing uses. File metadata
-    give paths as URLs: spaces, accents and percent signs are encoded there, a plus is not."""
-    prefix = fs.bare_path(root)
-    bare = F.url_decode(F.regexp_replace(F.regexp_replace(path_col, fs.SCHEME, ""), r"\+", "%2B"))
-    return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
-
-
 def selected(rel_path: F.Column, pattern: str = DATA_OBJECT_PATTERN) -> F.Column:
     """Whether a relative path fully matches the object pattern (case matters)."""
     return rel_path.rlike(f"^(?:{pattern})$")
 
 
-def read_records(spark: SparkSession, root: str, pattern: str = DATA_OBJECT_PATTERN,
-                 paths: list[str] | None = None) -> DataFrame:
-    """Parse the selected objects into typed records with their relative path and, for records
-    that do not fit, the raw text in ``_corrupt_record``."""
-    reader = spark.read.schema(RECORD_SCHEMA).options(**CSV_OPTIONS)
-    records = reader.csv(paths) if paths else reader.csv(root)
-    rel = relative_path(F.col("_metadata.file_path"), root)
-    return records.select(*BRONZE_COLUMNS, CORRUPT, rel.alias(PATH)).where(selected(F.col(PATH), pattern))
+def selected_objects(spark: SparkSession, root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
+    """The objects below ``root`` that a load takes: ``file_path`` and ``size``."""
+    return list_objects(spark, root).where(selected(F.col("file_path"), pattern))
 
 
-def parse_records(records: DataFrame, root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
-    """Same as :func:`read_records` for a DataFrame already read with ``CSV_OPTIONS`` (for
-    instance a stream), keeping its ``_metadata`` column."""
-    rel = relative_path(F.col("_metadata.file_path"), root)
-    return records.select(*BRONZE_COLUMNS, CORRUPT, rel.alias(PATH)).where(selected(F.col(PATH), pattern))
+def read_records(objects: DataFrame, root: str) -> DataFrame:
+    """Typed records of objects (``file_path``, ``size``) with their object's path, number, line and text
+    and, for records that do not fit, the text again in ``_corrupt_record``."""
+    records = raw_records(spread(objects), root)
+    fields = F.from_csv("record", RECORD_SCHEMA, CSV_OPTIONS)
+    return records.select(F.col("file_path").alias(PATH), "record_number", "line_number", "record", fields.alias("_fields")) \
+        .select("_fields.*", PATH, "record_number", "line_number", "record")
 
 
-def object_verdicts(records: DataFrame) -> DataFrame:
-    """Per object: number of records and of records that do not fit (partial aggregate).
+def _misfit() -> F.Column:
+    """A value for records that do not fit, else NULL. It refers to every column: the parser converts only
+    the columns that a query uses, and a value that fails to convert in any column must count."""
+    return F.when(F.col(CORRUPT).isNotNull(), F.hash(*BRONZE_COLUMNS))
 
-    The bad-record count references every column: the CSV reader converts only the columns
-    a query uses, and a value that fails to convert in any column must reject its object.
-    """
-    every_column = F.hash(*BRONZE_COLUMNS)
-    return records.groupBy(PATH).agg(F.count(F.lit(1)).alias("records"),
-                                      F.count(F.when(F.col(CORRUPT).isNotNull(), every_column)).alias("bad_records"))
 
-
-def split_objects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of objects whose every record fits, verdicts of objects with a bad record)."""
-    verdicts = object_verdicts(records)
-    rejected = verdicts.where(F.col("bad_records") > 0)
-    rows = records.join(rejected.select(PATH), PATH, "left_anti").select(*BRONZE_COLUMNS, PATH)
-    return rows, rejected
+def object_verdicts(records: DataFrame) -> DataFrame:
+    """Per object: number of records and of records that do not fit (partial aggregate)."""
+    return records.groupBy(PATH).agg(F.count(F.lit(1)).alias("records"), F.count(_misfit()).alias("bad_records"))
 
 
-def load_objects(spark: SparkSession, root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
-    """Raw employee rows of every selected object below ``root`` that loads whole."""
-    rows, _ = split_objects(read_records(spark, root, pattern))
-    return rows.select(*BRONZE_COLUMNS)
+def first_misfits(records: DataFrame) -> DataFrame:
+    """The first record of each object that does not fit: its number, line and text. Objects whose
+    records all fit have none."""
+    place = F.struct("record_number", "line_number", "record")
+    return records.where(_misfit().isNotNull()).groupBy(F.col(PATH).alias("file_path")).agg(F.min(place).alias("first")) \
+        .select("file_path", "first.*")
 
 
 def validate_objects(spark: SparkSession, root: str, listing: DataFrame, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
-    """One row per object of ``listing`` (relative ``file_path``): whether the load selects
-    it, its records, how many do not fit, and the load status (ignored, empty, rejected or
-    loaded). The listing comes from the object store, so objects Spark's file listing skips
-    (zero-byte objects, names starting with ``_`` or ``.``) still get a row."""
-    verdicts = object_verdicts(read_records(spark, root, pattern)).withColumnRenamed(PATH, "file_path")
+    """One row per object of ``listing`` (relative ``file_path``): whether the load selects it, its
+    records, how many do not fit, and the load status (ignored, empty, rejected or loaded)."""
+    verdicts = object_verdicts(read_records(selected_objects(spark, root, pattern), root)).withColumnRenamed(PATH, "file_path")
     matched = selected(F.col("file_path"), pattern)
     joined = listing.select("file_path").join(verdicts, "file_path", "left")
     records = F.when(matched, F.coalesce(F.col("records"), F.lit(0))).cast("bigint")
@@ -118,3 +93,9 @@ def validate_objects(spark: SparkSession, root: str, listing: DataFrame, pattern
               .when(bad > 0, F.lit("rejected")).otherwise(F.lit("loaded")))
     return joined.select("file_path", matched.alias("matched"), records.alias("records"), bad.alias("bad_records"),
                          status.alias("status"))
+
+
+def rejected_objects(spark: SparkSession, root: str, pattern: str = DATA_OBJECT_PATTERN) -> DataFrame:
+    """The objects below ``root`` that a load rejects, each with its first record that does not fit:
+    ``record_number`` after the header, ``line_number`` in the object, and the ``record`` as written."""
+    return first_misfits(read_records(selected_objects(spark, root, pattern), root))

@@ -77,8 +77,3 @@ def append_rows(rows: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     appending the same rows twice stores them twice."""
     bind_by_position(rows, schema).write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(schema).parquet(path)
-
-
-def create_table(spark: SparkSession, name: str, schema: T.StructType, path: str) -> DataFrame:
-    """Register an external Parquet table with a declared schema in the session catalog."""
-    return spark.catalog.createTable(name, path=path, source="parquet", schema=schema)

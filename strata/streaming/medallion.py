@@ -1,16 +1,16 @@
-"""The chain run continuously: each micro-batch of arrived objects is one pipeline run."""
+"""The chain run continuously: each time objects have arrived is one pipeline run."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.plans.pipeline import Medallion
 from strata.sources.landing import DATA_OBJECT_PATTERN
-from strata.streaming.ingest import landing_stream
+from strata.streaming.ingest import polling
 
 
 def utc_now() -> dt.datetime:
@@ -20,18 +20,10 @@ def utc_now() -> dt.datetime:
 def run_medallion_stream(spark: SparkSession, landing_root: str, pipeline: Medallion, checkpoint: str,
                          clock: Callable[[], dt.datetime] = utc_now, pattern: str = DATA_OBJECT_PATTERN,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream: each micro-batch loads its objects into the raw layer, applies them to
-    the history as the pipeline's next run at the batch's run time, then refreshes the report.
-
-    Runs are numbered from the pipeline's own stores, not from micro-batch ids, so a lost or
-    replaced checkpoint cannot make a new batch collide with a committed run. A re-executed
-    batch finds its objects already loaded (or its raw load committed) and completes the same
-    run; run times are recorded per run, so it reuses its own."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        pipeline.complete_pending(lambda t: t.date())
-        pipeline.run_records(batch, pipeline.next_run(), clock())
-
-    writer = landing_stream(spark, landing_root, pattern).writeStream.foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start the stream: each call loads the objects that have arrived into the raw layer, applies them to
+    the history as the pipeline's next run at the clock's time, then refreshes the report.
+
+    Runs are numbered from the pipeline's own stores, so a lost or replaced checkpoint cannot make a
+    new run collide with a committed one. A call repeated after a failure completes the same run;
+    run times are recorded per run, so it reuses its own."""
+    return polling(spark, lambda: pipeline.run_once(landing_root, clock(), pattern=pattern), checkpoint, available_now)
