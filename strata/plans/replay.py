@@ -76,12 +76,11 @@ class HistoryMaintainer:
     def applied(self) -> set[int]:
         return set(self.store.log.runs())
 
-    def apply(self, seq: int, run_ts: dt.datetime, set_rows: DataFrame,
-              before_apply: Callable[[DataFrame, DataFrame, int], None] | None = None) -> bool:
+    def apply(self, seq: int, run_ts: dt.datetime, set_rows: DataFrame) -> bool:
         """Apply one set unless it is already logged; returns whether it ran.
 
-        Only the active versions feed the merge: closed versions can no longer change. The
-        run writes the versions it closed plus all active ones, then logs the set.
+        Only active versions feed the merge, and only the store's buckets with ids of the set: no other
+        version can change. The run writes these and the versions it closed, then logs the set.
         """
         if seq <= 0:
             raise ValueError("change sets are numbered from 1")
@@ -90,10 +89,8 @@ class HistoryMaintainer:
         last = self.store.log.last()
         if last is not None and seq < last:
             raise ValueError(f"change set {seq} arrived after set {last} was applied")
-        active = self.store.active(last)
-        if before_apply is not None:
-            before_apply(active, set_rows, seq)
-        self.store.write(seq, apply_change_set(active, set_rows, run_ts, only_active=True))
+        touched = self.store.touched(set_rows)
+        self.store.write(seq, apply_change_set(self.store.active(last, touched), set_rows, run_ts, only_active=True), touched)
         return True
 
     def history(self, run: int | None = None) -> DataFrame:
@@ -103,17 +100,13 @@ class HistoryMaintainer:
         return self.store.active(run).select(*HISTORY_COLUMNS)
 
 
-def replay(spark: SparkSession, history: DataFrame, changes: DataFrame, root: str,
-           before_apply: Callable[[DataFrame, DataFrame, int], None] | None = None,
-           after_apply: Callable[[int, dt.datetime], None] | None = None) -> HistoryMaintainer:
+def replay(spark: SparkSession, history: DataFrame, changes: DataFrame, root: str) -> HistoryMaintainer:
     """Apply every change set of ``changes`` in ascending order, each on the previous result."""
     maintainer = HistoryMaintainer(spark, root)
     maintainer.start_from(history)
     staged = StagedFeed(changes, f"{root.rstrip('/')}/feed-{uuid.uuid4().hex[:12]}")
     for seq, run_ts in change_sets(changes):
-        maintainer.apply(seq, run_ts, staged.set_rows(seq), before_apply)
-        if after_apply is not None:
-            after_apply(seq, run_ts)
+        maintainer.apply(seq, run_ts, staged.set_rows(seq))
     return maintainer
 
 

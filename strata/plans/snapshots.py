@@ -16,7 +16,7 @@ from strata.schemas import EMPLOYEE_SILVER, EMPLOYEE_SNAPSHOTS, TRACKED_COLUMNS
 from strata.session import work_dir
 from strata.sources.feed import ChangeFeed
 from strata.sources.store import TableVersions
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, write_parquet
 
 KEY = "employee_id"
 DATE = "snapshot_date"
@@ -27,8 +27,10 @@ SNAPSHOT_FEED_SCHEMA = T.StructType([T.StructField(DATE, T.DateType())] + EMPLOY
 
 
 def extracts(spark: SparkSession, root: str) -> DataFrame:
-    """The weekly extracts, failing the job if an extract has a NULL or repeated id."""
-    return require_unique_keys(read_table(spark, root, "employee_snapshots"), [DATE, KEY], "employee_snapshots")
+    """The weekly extracts, failing the job if an extract has a NULL or repeated id. The checked rows are
+    written, so that the steps of a job don't repeat the check."""
+    checked = require_unique_keys(read_table(spark, root, "employee_snapshots"), [DATE, KEY], "employee_snapshots")
+    return write_parquet(checked, f"{work_dir(spark, 'extracts')}/employee_snapshots")
 
 
 def extract_dates(snaps: DataFrame) -> DataFrame:

@@ -57,12 +57,21 @@ class ChangeFeed:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[self.set_path(s) for s in sets])
 
+    def read_set(self, seq: int) -> DataFrame:
+        """The rows of one published set, from its own files."""
+        return self.spark.read.schema(self.schema).parquet(self.set_path(seq))
+
     def stream(self) -> DataFrame:
         """The feed as a stream; each published set's files arrive in one micro-batch."""
         return self.spark.readStream.schema(self.schema).option("maxFileAge", ANY_AGE).parquet(f"{self.root}/set-*")
 
 
 def publish_by_set(feed: ChangeFeed, changes: DataFrame, seqs: list[int]) -> None:
-    """Publish the given set numbers of ``changes`` in ascending order."""
+    """Publish the given set numbers of ``changes`` in ascending order. The rows are laid out by set in one
+    pass, then each set's folder is renamed into the feed."""
+    staging = f"{feed.root}.staging/sets-{uuid.uuid4().hex[:12]}"
+    rows = changes.where(F.col("change_seq").isin(list(seqs))).select(*feed.schema.names, F.col("change_seq").alias("set"))
+    rows.repartitionByRange("set", "_row_id").write.partitionBy("set").parquet(staging)
     for seq in sorted(seqs):
-        feed.publish(seq, changes.where(F.col("change_seq") == seq))
+        if not fs.exists(feed.spark, feed.set_path(seq)) and not fs.rename(feed.spark, f"{staging}/set={seq}", feed.set_path(seq)):
+            raise RuntimeError(f"could not publish change set {seq}")

@@ -1,21 +1,22 @@
 """Independent incremental consumers of a change feed.
 
 Each consumer has its own checkpoint (its position) and its own output folder. A micro-batch
-is written to a new attempt folder below ``received/batch=<id>`` and committed by a marker
-created only once, before the checkpoint commits the batch. A batch re-executed after a
+is written to a new attempt folder below ``received/run=<id>`` and committed by a marker
+created only once, before the checkpoint commits the batch. Each marker lists all batches so far. A batch re-executed after a
 failure has the same id and the same files; if its first attempt was committed, the retry
 adds nothing. Every consumer receives every row exactly once, whatever the others do.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.sources import fs
 from strata.sources.feed import ChangeFeed
+from strata.sources.store import RunLog, new_attempt
 
 
 class FeedConsumer:
@@ -24,31 +25,33 @@ class FeedConsumer:
         self.name = name
         self.feed = feed
         self.root = f"{root.rstrip('/')}/{name}"
+        self.log = RunLog(spark, f"{self.root}/received")
 
     def run_available(self) -> None:
         """Consume everything published since this consumer's last position, then stop."""
-        out = f"{self.root}/received"
-
         def handle(batch: DataFrame, batch_id: int) -> None:
-            folder = f"{out}/batch={batch_id:09d}"
-            if fs.exists(self.spark, f"{folder}/_COMMITTED"):
+            if self.log.committed(batch_id):
                 return
-            attempt = f"{folder}/attempt={uuid.uuid4().hex}"
+            attempt = new_attempt(self.log.root, batch_id)
             batch.select(F.lit(self.name).alias("consumer"), *self.feed.schema.names).write.parquet(attempt)
-            fs.create_once(self.spark, f"{folder}/_COMMITTED", attempt.rsplit("/", 1)[1])
+            self.log.commit(batch_id, attempt, json.dumps([*self._parts(), attempt[len(self.log.root) + 1:]]))
 
         query = (self.feed.stream().writeStream.foreachBatch(handle)
                  .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
 
+    def _parts(self) -> list[str]:
+        """The folders of all batches so far, as the last marker lists them."""
+        last = self.log.last()
+        return [] if last is None else json.loads(self.log.note(last))
+
     def received(self) -> DataFrame:
         """Every row this consumer has received so far."""
-        markers = fs.glob(self.spark, f"{self.root}/received/batch=*/_COMMITTED")
-        parts = [m.rsplit("/", 1)[0] + "/" + fs.read_text(self.spark, m).strip() for m in markers]
-        schema = "consumer string, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in self.feed.schema.fields)
+        schema = T.StructType([T.StructField("consumer", T.StringType()), *self.feed.schema.fields])
+        parts = self._parts()
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        return self.spark.read.schema(schema).parquet(*[f"{self.log.root}/{part}" for part in parts])
 
     def peek(self) -> DataFrame:
         """Published rows this consumer has not received yet; moves no position. Sets arrive
