@@ -23,9 +23,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents whose text is in no language that the corpus names."""
+    """Drop documents whose text is in no language that the corpus names: the code of such a text is longer
+    than the text, whichever language it is taken for."""
     found = language_id.identify(docs, language_id.train(docs))
-    return found.where((found.lang_pred != language_id.UNKNOWN) & (found.score >= 0.5)).select(*docs.columns)
+    known = (found.lang_pred != language_id.UNKNOWN) & (found.score >= 0.5) & (found.bits_per_byte < 8)
+    return found.where(known).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

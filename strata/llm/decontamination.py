@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.blocks import KeyTable, slices
 
-Q = 8
+# Length of q-grams, and of those for items too short to share any of them after a few edits.
+Q, SHORT_Q, SHORT_BYTES = 8, 5, 32
 # Text of items searched for in one scan of the documents.
 BLOCK_BYTES = 8 << 20
 # No text or item has more bytes, so a band of diagonals has a number below 2**BAND_BITS.
@@ -29,8 +30,11 @@ _FOLD[65:91] += 32
 _FOLD[[9, 10, 11, 12, 13]] = 32
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    return np.ndarray((max(0, len(data) - Q + 1),), "<u8", data.tobytes(), 0, (1,)) if len(data) >= Q else np.zeros(0, np.uint64)
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    if len(data) < q:
+        return np.zeros(0, np.uint64)
+    words = np.ndarray((len(data) - q + 1,), "<u8", data.tobytes() + bytes(8 - q), 0, (1,))
+    return words if q == 8 else words & np.uint64((1 << 8 * q) - 1)
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, width: int, anchored: bool) -> tuple[int, int]:
@@ -54,25 +58,26 @@ def align(item: np.ndarray, text: np.ndarray, low: int, width: int, anchored: bo
 
 
 class Items:
-    """Benchmark items prepared for searching."""
+    """Benchmark items, none shorter than ``q`` bytes, prepared for searching."""
 
-    def __init__(self, rows: list[tuple[int, str]], edit_rate: float):
+    def __init__(self, rows: list[tuple[int, str]], edit_rate: float, q: int = Q):
+        self.q = q
         self.ids = [i for i, _ in rows]
         self.texts = [_FOLD[np.frombuffer(t.encode(), np.uint8)] for _, t in rows]
         size = np.array([len(t) for t in self.texts])
-        self.budget = np.minimum((size * edit_rate).astype(int), (size - Q) // Q)
-        self.least = size - Q + 1 - Q * self.budget
-        grams = np.concatenate([_grams(t) for t in self.texts])
+        self.budget = np.minimum((size * edit_rate).astype(int), (size - q) // q)
+        self.least = size - q + 1 - q * self.budget
+        grams = np.concatenate([_grams(t, q) for t in self.texts])
         order = np.argsort(grams, kind="stable")
-        self.item = np.repeat(np.arange(len(rows)), size - Q + 1)[order]
-        self.place = np.concatenate([np.arange(n - Q + 1) for n in size])[order]
+        self.item = np.repeat(np.arange(len(rows)), size - q + 1)[order]
+        self.place = np.concatenate([np.arange(n - q + 1) for n in size])[order]
         keys, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
         self.table = KeyTable(keys)
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(text, item, start, end, edits) of every passage, places in bytes of its text."""
         data = _FOLD[data]
-        found = self.table.find(_grams(data))
+        found = self.table.find(_grams(data, self.q))
         at = np.flatnonzero(found >= 0)
         times = self.count[found[at]]
         hit = np.repeat(self.first[found[at]] - np.cumsum(times) + times, times) + np.arange(times.sum())
@@ -116,16 +121,18 @@ class Items:
 
 
 def _blocks(items: DataFrame, edit_rate: float) -> Iterator[Items]:
-    """The items in blocks of bounded size; those shorter than Q bytes are left out."""
-    block, held = [], 0
-    for row in items.where(F.octet_length("text") >= Q).select("item_id", "text").toLocalIterator():
-        block.append((row.item_id, row.text))
-        held += len(row.text.encode())
-        if held > BLOCK_BYTES:
-            yield Items(block, edit_rate)
-            block, held = [], 0
-    if block:
-        yield Items(block, edit_rate)
+    """The items in blocks of bounded size, short ones apart; those below SHORT_Q bytes are left out."""
+    size = F.octet_length("text")
+    for chosen, q in ((size >= SHORT_BYTES, Q), ((size >= SHORT_Q) & (size < SHORT_BYTES), SHORT_Q)):
+        block, held = [], 0
+        for row in items.where(chosen).select("item_id", "text").toLocalIterator():
+            block.append((row.item_id, row.text))
+            held += len(row.text.encode())
+            if held > BLOCK_BYTES:
+                yield Items(block, edit_rate, q)
+                block, held = [], 0
+        if block:
+            yield Items(block, edit_rate, q)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, edit_rate: float = 0.1) -> DataFrame:
@@ -133,7 +140,7 @@ def find_passages(docs: DataFrame, items: DataFrame, edit_rate: float = 0.1) ->
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (bytes of the document's UTF-8 text) and
     ``edits``, at most ``edit_rate`` of the item's bytes. An item counts only as a whole. NULL or
-    empty texts have no passages; items shorter than Q bytes are too common to search. Repeated
+    empty texts have no passages; an item of less than SHORT_Q bytes is no passage of its own. Repeated
     rows give repeated results; other columns are ignored. The documents are read once for every
     BLOCK_BYTES of items.
     """

@@ -119,32 +119,42 @@ def train(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the language's posterior share, 0 to 1) to documents with a
-    ``text``. A NULL text or one without any letter is ``und`` with score 0, as is every text if
-    no language was learned. Columns of these names are replaced; all others are kept."""
-    docs = docs.drop("lang_pred", "score")
-    lettered = docs.withColumn("_letters", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    """Add ``lang_pred``, ``score`` (the language's posterior share, 0 to 1) and ``bits_per_byte`` (the text's
+    code length under that language) to documents with a ``text``.
+
+    A text in a language that wasn't learned gets the nearest one too, but its code is longer than the
+    text itself, 8 bits per byte. A NULL text or one without any letter is ``und`` with score 0, as is every
+    text if no language was learned. Columns of these names are replaced; all others are kept."""
+    docs = docs.drop("lang_pred", "score", "bits_per_byte")
+    letters = "_letters"
+    while letters in docs.columns:
+        letters += "_"
+    lettered = docs.withColumn(letters, F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             low = next(lowered([batch.select(["text"])]))
-            best, share = [], []
+            best, share, length = [], [], []
             for _, data, offsets in slices([low], limit=1 << 20):
                 if not model.languages:
                     break
                 bits = model.bits(data, offsets)
                 chosen = bits.argmin(1)
                 best.append(chosen)
+                length.append(bits.min(1) / np.maximum(1, np.diff(offsets)))
                 share.append(1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1))
-            known = np.asarray(batch.column("_letters")) & bool(model.languages)
+            known = np.asarray(batch.column(letters)) & bool(model.languages)
             best = np.concatenate(best) if best else np.zeros(batch.num_rows, np.int64)
             share = np.concatenate(share) if share else np.zeros(batch.num_rows)
+            length = np.concatenate(length) if length else np.zeros(batch.num_rows)
             names = [model.languages[i] if k else UNKNOWN for i, k in zip(best.tolist(), known.tolist())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in docs_columns), pa.array(names, pa.string()),
-                                              pa.array(np.where(known, share, 0.0))], [*docs_columns, "lang_pred", "score"])
+                                              pa.array(np.where(known, share, 0.0)), pa.array(length)],
+                                             [*docs_columns, "lang_pred", "score", "bits_per_byte"])
 
     docs_columns = docs.columns
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()),
+                           T.StructField("bits_per_byte", T.DoubleType())])
     return lettered.mapInArrow(run, schema)

@@ -194,14 +194,24 @@ def _traverse(batches: Iterable[pa.RecordBatch], model: Automaton) -> Iterator[p
         row += batch.num_rows
 
 
-def score(docs: DataFrame, model: Automaton, counts: DataFrame) -> DataFrame:
+def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, data, offsets in slices(batches):
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(_with_ends(data, offsets)[1]))],
+                                         ["doc_id", "held_out", "n_tokens"])
+
+
+def score(docs: DataFrame, model: Automaton | None, counts: DataFrame) -> DataFrame:
     """Score documents (doc_id, held_out, text) with a trained automaton.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-0.1 unigrams) and ``score`` (the automaton's
     log10 probability; an unseen word has the probability of all unseen words together). A NULL text is
-    empty: its end alone. Repeated rows are scored each; other columns are ignored.
+    empty: its end alone. Repeated rows are scored each; other columns are ignored. Without any training
+    text (``model`` is None) every word is the only one there is, with probability 1.
     """
+    if model is None:
+        return docs.select("doc_id", "held_out", "text").mapInArrow(_count_tokens, "doc_id long, held_out boolean, n_tokens long") \
+            .selectExpr("*", "0L as n_known", "0L as train_tokens", "0D as base_score", "0D as score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     passed = materialise(docs.select("doc_id", "held_out", "text").mapInArrow(
         lambda batches: _traverse(batches, shared.value),

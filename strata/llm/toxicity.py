@@ -95,7 +95,7 @@ def label_model(votes: np.ndarray, known: np.ndarray, steps: int = 20) -> np.nda
     a label is one more voter, whose errors are estimated like the others'."""
     posterior = np.where(known >= 0, known, (known == 1).sum() / max(1, (known >= 0).sum())).astype(np.float64)
     share = np.ones(votes.shape[1])
-    for step in range(steps):
+    for step in range(steps if len(votes) else 0):
         bad, good = posterior.sum() + 1e-9, (1 - posterior).sum() + 1e-9
         fires = [np.clip((weight @ votes + 0.1) / (size + 0.2), 1e-4, 1 - 1e-4) for weight, size in ((posterior, bad), (1 - posterior, good))]
         if step == 0 and len(votes) > 1:
