@@ -6,6 +6,7 @@ functions work on the UTF-8 bytes of many texts at once, so no per-word Python o
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -65,6 +66,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def free_memory() -> None:
+    """Give memory that Arrow and the C library hold back to the system; Python workers live on after a task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into runs of whole texts of at most ``limit`` bytes (a longer text stands
@@ -80,6 +89,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             own = offsets[start:end + 1]
             yield batch.slice(start, end - start), data[own[0]:own[-1]], own - own[0]
             start = end
+    free_memory()
 
 
 def lowered(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

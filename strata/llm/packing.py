@@ -22,11 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import materialise
+from strata.llm.blocks import free_memory, materialise
 
 # Sources with less than this share of all tokens wait in one common queue.
 LEAST_SHARE = 1 / 1024
-# Cached token ids of pieces of text, for each Python worker.
+# Cached token ids of pieces of text, for each task.
 CACHE = 400_000
 # A space that doesn't begin a word.
 _DOUBLE = re.compile(r" (?=\s|$)").search
@@ -106,6 +106,9 @@ def _tokens(path: str, end_id: int):
                     pa.array(before, pa.int64()), pa.array(list(map(len, ids)), pa.int64()),
                     pa.array([x.astype(np.uint16).tobytes() if small else x.tobytes() for x in ids], pa.binary())],
                     ["doc_id", "source", "part", "before", "doc_tokens", "ids"])
+        # The worker lives on, perhaps for other work.
+        _encoder.cache_clear()
+        free_memory()
     return run
 
 

@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import materialise, mix, shingle_sets, slices
+from strata.llm.blocks import free_memory, materialise, mix, shingle_sets, slices
 from strata.llm.components import connected_components
 
 # Blocks of a band's sketch as a share of its smallest set size; bands below SINGLE shingles
@@ -42,6 +42,8 @@ FILTER_BITS = 1 << 23
 # sketch, which rules out most others before their sets are compared, has 2 to 4 bits for each
 # shingle and at least as many as this: a power of two, so that it folds into one of half its length.
 SMALL_SKETCH = 256
+# Shingles whose documents' keys one task compares at a time.
+SHINGLES_PER_BUCKET = 1_500_000
 
 
 def band_edges(threshold: float, largest: int = 1 << 40) -> list[int]:
@@ -144,6 +146,7 @@ def _signatures(threshold: float, size: int, buckets: int, single: bool):
 def _meetings(crowd: int):
     """Documents that share a key in one (band, bucket): pairs, or the members of crowds."""
     def run(table: pa.Table) -> pa.Table:
+        free_memory()
         rows = table.to_pydict()
         keys = np.concatenate([np.frombuffer(k, np.uint32) for k in rows["keys"]])
         ids, slacks = [], []
@@ -339,7 +342,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
     copies = materialise(summary.drop("sketch", "small").join(same, ["n_shingles", "mark", "second_mark"]).where("doc_id <> first")
                          .select("doc_id", "first").distinct(), "copies")
     total = summary.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, int(total) // 4_000_000)
+    buckets = max(1, int(total) // SHINGLES_PER_BUCKET)
     keys = "place long, keys binary, owners binary, ids binary, slacks binary"
 
     def meet(signatures: DataFrame) -> DataFrame:
