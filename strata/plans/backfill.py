@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.operators.relational import top_per_key
 from strata.operators.scd2 import HISTORY_COLUMNS, version_values
 from strata.operators.timeline import LONG_TIMELINE, changes_over_time, long_keys
-from strata.plans.bronze import FILE_STAMP, latest_first, stamp_time
+from strata.plans.bronze import latest_first
 from strata.schemas import TRACKED_COLUMNS
 from strata.session import work_dir
 from strata.sources.tables import read_table, write_parquet
@@ -24,9 +24,14 @@ KEY = "employee_id"
 RECALL_FROM, RECALL_TO = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
 
 
+# A path whose last part has an export stamp (yyyyMMdd_HHmmss); the mark in front tells paths from times.
+STAMPED = r"(?s)^>(?:.*/)?[^/]*?(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)[^/]*$"
+
+
 def file_time(source_file: str = "source_file") -> Column:
-    """The export time in a file's name (the part after the last ``/``); NULL without one."""
-    return stamp_time(F.regexp_extract(F.regexp_extract(source_file, r"([^/]*)$", 1), FILE_STAMP, 1))
+    """The export time in a file's name (the part after the last ``/``); NULL without one. It is one
+    pattern, since filters may compute an expression wherever they refer to it."""
+    return F.regexp_replace(F.concat(F.lit(">"), source_file), STAMPED, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
 def history_from_records(records: DataFrame, long_timeline: int = LONG_TIMELINE) -> DataFrame:
