@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import bonus, bronze, feed, gold, history, ingest, replay, snapshots
+from strata.plans import backfill, bands, bonus, bronze, feed, gold, history, ingest, replay, snapshots, weekly
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +31,8 @@ JOBS: dict[str, Job] = {
     "approx_distinct_employees_by_day": bronze.approx_distinct_employees_by_day,
     "late_bronze_files": bronze.late_bronze_files,
     "open_positions_by_department": bronze.open_positions_by_department,
+    "bronze_history_backfill": backfill.bronze_history_backfill,
+    "bad_export_recall": backfill.bad_export_recall,
     "late_landing_files": ingest.late_landing_files,
     # change feed and history
     "change_kind_split": feed.change_kind_split,
@@ -46,6 +48,7 @@ JOBS: dict[str, Job] = {
     "history_changes_between": history.history_changes_between,
     "headcount_by_week": history.headcount_by_week,
     "department_headcount_by_week": history.department_headcount_by_week,
+    "salary_band_history": bands.salary_band_history,
     "bonus_to_salary_ratio": history.bonus_to_salary_ratio,
     "salary_growth": history.salary_growth,
     "approx_salary_quantiles_by_department": history.approx_salary_quantiles_by_department,
@@ -65,5 +68,6 @@ JOBS: dict[str, Job] = {
     "snapshot_history_rebuild": snapshots.snapshot_history_rebuild,
     "snapshot_state_upsert": snapshots.snapshot_state_upsert,
     "snapshot_movement_summary": snapshots.snapshot_movement_summary,
+    "weekly_extract_refresh": weekly.weekly_extract_refresh,
     "current_vs_snapshot_reconciliation": snapshots.current_vs_snapshot_reconciliation,
 }
