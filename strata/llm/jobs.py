@@ -48,7 +48,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every document under an n-gram model of nine tenths of them."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", held_out("doc_id", 10, 0).alias("held_out"))
-    return ngram_model.score(docs, *ngram_model.train(docs.where("not held_out")))
+    return ngram_model.score(docs)
 
 
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

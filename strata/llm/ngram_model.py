@@ -1,33 +1,36 @@
-"""Scoring texts with a weighted backoff automaton of n-grams.
-
-Word counts cover the whole training corpus. Words, pairs and triples above a fixed share of all
-tokens become states of an automaton; by that share their number is bounded, so every task can
-hold it. An arc reads a word at its smoothed log-probability in the state's context; where there is
-none, the failure arc drops the oldest word of the context at the price of its backoff weight.
-One pass from left to right carries the state and adds up the weights.
-
-Rarer words have no arcs. For them the pass pays the backoff to the empty context, and their own
-probabilities are joined from the full word counts afterwards.
+"""Scoring texts with a weighted backoff automaton of all n-grams of a corpus.
+
+Words, pairs and triples of words are smoothed towards the next shorter ones with Dirichlet weights.
+Every n-gram seen in training is a state or an arc of the automaton, however rare. An arc reads a
+word at its log-probability in the state's context; where there is none, the failure arc drops the
+oldest word of the context at the price of its backoff weight. One pass from left to right carries
+the state and adds up the weights.
+
+The whole automaton fits into no task. Texts are therefore spread over blocks, and a block gets
+just the part that its texts can reach: it sends its distinct n-grams, with their counts in its
+own training texts, to buckets by hash; each bucket adds up the counts of all blocks and answers.
+A block asks for an n-gram once, so very common ones burden no bucket. Scores don't depend on how
+rows are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import KeyTable, materialise, slices, words
+from strata.llm.blocks import free_memory, mix, slices, words
 
-# The end of a text, counted as a word.
-END = np.uint64(0x7E9D)
-# A word, pair or triple is a state if it has at least this share of all tokens.
-SHARE = 1 / (1 << 18)
-DISCOUNT = 0.75
-_BITS = np.uint64(20)
+# The start and the end of a text. The end is counted as a word.
+BEGIN, END = np.uint64(0x51C3), np.uint64(0x7E9D)
+# What an unseen word counts for, and how many words' worth of evidence the shorter context is.
+UNSEEN, PRIOR = 0.1, 2.0
+BLOCK_BYTES = 8 << 20
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_KEY_BITS = 48
 
 
 def _with_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,194 +39,170 @@ def _with_ends(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.insert(hashes, first[1:], END), first + np.arange(len(first))
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, index = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(index, np.concatenate([c for _, c in parts]), len(keys)).astype(np.int64)
+def _grams(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Keys of the word, pair and triple that end at each token, one row each. Odd keys are words. The
+    first token of a text ends no triple: its key there is 0."""
+    before = np.concatenate([[BEGIN], hashes[:-1]])
+    before[first[:-1]] = BEGIN
+    pairs = mix(before * _STEP + hashes)
+    triples = mix(np.concatenate([[BEGIN], before[:-1]]) * _STEP + pairs)
+    keys = np.stack([hashes, pairs, triples]) >> np.uint64(64 - _KEY_BITS)
+    keys[0] |= np.uint64(1)
+    keys[1:] &= ~np.uint64(1)
+    keys[2, first[:-1]] = 0
+    return keys
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes of equal rank side by side, which compress well; the first byte is the width."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, :packed[0]] = planes.T
+    return values.view("<u8")[:, 0]
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, index = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(index, np.concatenate(counts), len(found)).astype(np.int64)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts, held = [], 0
-    pack = lambda found: pa.RecordBatch.from_arrays([pa.array(found[0].view(np.int64)), pa.array(found[1])], ["word", "count"])
+    keys, counts, held = [], [], 0
     for _, data, offsets in slices(batches):
-        parts.append(np.unique(_with_ends(data, offsets)[0], return_counts=True))
-        held += len(parts[-1][0])
+        own = np.unique(_with_ends(data, offsets)[0], return_counts=True)
+        keys, counts, held = [*keys, own[0]], [*counts, own[1]], held + len(own[0])
         if held > 2_000_000:
-            parts = [_merged(parts)]
-            held = len(parts[0][0])
+            own = _summed(keys, counts)
+            keys, counts, held = [own[0]], [own[1]], len(own[0])
             if held > 1_000_000:
-                yield pack(parts[0])
-                parts, held = [], 0
-    if parts:
-        yield pack(_merged(parts))
-
-
-def _count_grams(table: KeyTable):
-    """Pairs and triples of frequent words that reach their share within the task."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held, tokens = [], 0, 0
-        begin = np.uint64(len(table.keys))
-        for _, data, offsets in slices(batches):
+                yield pa.RecordBatch.from_arrays([pa.array(own[0].view(np.int64)), pa.array(own[1])], ["word", "count"])
+                keys, counts, held = [], [], 0
+    if keys:
+        own = _summed(keys, counts)
+        yield pa.RecordBatch.from_arrays([pa.array(own[0].view(np.int64)), pa.array(own[1])], ["word", "count"])
+
+
+def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """A block's distinct n-grams by bucket, with their counts in the block's training texts."""
+    cuts = np.array([(i << _KEY_BITS) // buckets for i in range(buckets + 1)], np.uint64)
+
+    def run(block: pa.Table) -> pa.Table:
+        keys, counts = [], []
+        for batch, data, offsets in slices(block.to_batches()):
             hashes, first = _with_ends(data, offsets)
-            ids = np.insert((table.find(hashes) + 1).astype(np.uint64), first[:-1], begin)
-            tokens += len(hashes)
-            pair = (ids[:-1] << _BITS) | ids[1:]
-            whole = (ids[:-1] > 0) & (ids[1:] > 0) & (ids[1:] != begin)
-            triple = (pair[:-1] << _BITS) | ids[2:]
-            parts.append(np.unique(np.concatenate([pair[whole], triple[whole[:-1] & whole[1:]]]), return_counts=True))
-            held += len(parts[-1][0])
-            if held > 6_000_000:
-                parts = [_merged(parts)]
-                rare = parts[0][1] < max(1, tokens * SHARE / 4)
-                parts = [(parts[0][0][~rare], parts[0][1][~rare])]
-                held = len(parts[0][0])
-        if parts:
-            keys, counts = _merged(parts)
-            keep = counts >= tokens * SHARE
-            yield pa.RecordBatch.from_arrays([pa.array(keys[keep].view(np.int64)), pa.array(counts[keep])], ["gram", "count"])
+            learned = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
+            found = _summed([_grams(hashes, first).ravel()], [np.tile(learned, 3)])
+            keys.append(found[0])
+            counts.append(found[1])
+        found, amounts = _summed(keys, counts)
+        ends = np.searchsorted(found, cuts)
+        parts = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if b > a]
+        return pa.table({
+            "block": pa.array([block.column("block")[0].as_py()] * len(parts), pa.int64()),
+            "bucket": pa.array([i for i, _, _ in parts], pa.int64()),
+            "grams": pa.array([_packed(np.diff(found[a:b], prepend=cuts[i])) for i, a, b in parts], pa.binary()),
+            "counts": pa.array([_packed(amounts[a:b]) for _, a, b in parts], pa.binary())})
+    return run
+
+
+def _answer(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """The counts over all blocks of the n-grams that each block asked for, in the same order."""
+    def run(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(g.as_py()), dtype=np.uint64) for g in asked.column("grams")]
+        _, index = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = np.bincount(index, np.concatenate([_unpacked(c.as_py()) for c in asked.column("counts")])).astype(np.int64)[index]
+        ends = np.cumsum([0, *map(len, keys)]).tolist()
+        answers = pa.array([_packed(totals[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+        free_memory()
+        return pa.table({"block": asked.column("block"), "bucket": asked.column("bucket"), "totals": answers})
     return run
 
 
 class Automaton:
-    """States are numbered: 0 is the empty context, then words, the start of a text, and pairs."""
-
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, tokens: int, kinds: int, once: int, texts: int,
-                 grams: np.ndarray, gram_counts: np.ndarray):
-        self.table = KeyTable(hashes)
-        self.tokens, self.kinds = tokens, kinds
-        # Words seen once tell how much of the text will be new.
-        self.discount = min(0.9, max(0.1, once / max(1, kinds)))
-        self.known = np.append(counts, 0)
-        unigram = np.concatenate([[0.0], (counts - self.discount) / tokens, [0.0]])
-        held = np.concatenate([[0], counts, [texts]])
-        begin, mask = len(hashes) + 1, (1 << 20) - 1
-        self.begin, self.single = begin, np.log10(np.maximum(unigram, 1e-300)).tolist()
-        self.fail, back = [0] * (begin + 1), [1.0] * (begin + 1)
-        self.arcs: dict[int, tuple[int, float]] = {}
-        probability: dict[int, float] = {}
-        for triples in (False, True):
-            chosen = grams >> np.uint64(40) > 0 if triples else grams >> np.uint64(40) == 0
-            order = np.argsort(grams[chosen])
-            keys, amounts = grams[chosen][order].tolist(), gram_counts[chosen][order].tolist()
-            pairs = dict(self.pairs) if triples else {}
-            start = 0
-            while start < len(keys):
-                context, end = keys[start] >> 20, start
-                while end < len(keys) and keys[end] >> 20 == context:
-                    end += 1
-                state = pairs.get(context) if triples else context
-                if state is not None:
-                    total = max(self.pair_counts[context] if triples else held[context], sum(amounts[start:end]))
-                    lower = context & mask if triples else 0
-                    spent = saved = 0.0
-                    for key, amount in zip(keys[start:end], amounts[start:end]):
-                        word = key & mask
-                        own = (amount - DISCOUNT) / total
-                        below = probability.get(lower << 20 | word, back[lower] * unigram[word]) if triples else unigram[word]
-                        spent, saved = spent + own, saved + below
-                        self.arcs[state << 20 | word] = (word, float(np.log10(own)))
-                        if not triples:
-                            probability[key] = own
-                    back[state] = max(1e-12, 1 - spent) / max(1e-12, 1 - saved)
-                start = end
-            if not triples:
-                self.pairs = {key: begin + 1 + i for i, key in enumerate(keys)}
-                self.pair_counts = dict(zip(keys, amounts))
-                self.fail += [key & mask for key in keys]
-                back += [1.0] * len(keys)
-        # An arc leads to the longest context that is a state.
-        follows = {state: key & mask for key, state in self.pairs.items()}
-        for key, (word, weight) in self.arcs.items():
-            last = follows.get(key >> 20, key >> 20)
-            self.arcs[key] = self.pairs.get(last << 20 | word, word), weight
-        self.back = np.log10(back).tolist()
-        del self.pairs, self.pair_counts
-
-    def score(self, ids: list[int]) -> float:
-        """log10 probability of a text's tokens; rarer words (0) count only their backoff."""
-        arcs, fail, back, single = self.arcs, self.fail, self.back, self.single
-        state, total = self.begin, 0.0
-        for word in ids:
-            while state:
-                arc = arcs.get(state << 20 | word) if word else None
-                if arc:
-                    state = arc[0]
-                    total += arc[1]
-                    break
-                total += back[state]
-                state = fail[state]
+    """The part of the automaton that a block of texts can reach. An n-gram's number is its place among the sorted keys."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, tokens: int, kinds: int):
+        self.keys, self.counts = keys, counts
+        self.all = tokens + UNSEEN * (kinds + 1)
+        # The price of the failure arc out of each state; nothing for contexts never seen.
+        self.back = np.log10(PRIOR / (counts + PRIOR))
+        self.end = np.searchsorted(keys, (END >> np.uint64(64 - _KEY_BITS)) | np.uint64(1))
+
+    def arcs(self, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(log-probability of the arcs that read each token from the empty, the word's and the pair's
+        state, failure prices of the word's and pair's state that it leads to). A missing arc is 0."""
+        at = np.searchsorted(self.keys, grams)
+        seen = self.counts[at]
+        seen[2, first[:-1]] = 0
+        context = np.roll(seen[:2], 1, axis=1)
+        # As many texts begin as end.
+        context[0, first[:-1]], context[1, first[:-1]] = self.counts[self.end], 0
+        single = (seen[0] + UNSEEN) / self.all
+        double = (seen[1] + PRIOR * single) / (context[0] + PRIOR)
+        triple = (seen[2] + PRIOR * double) / (context[1] + PRIOR)
+        weights = np.log10(np.stack([single, double, triple]))
+        weights[1:][seen[1:] == 0] = 0
+        return weights, self.back[at[:2]]
+
+    def score(self, weights: np.ndarray, back: np.ndarray) -> float:
+        """log10 probability of a text's tokens. The state is the pair just read, or after a missing arc
+        the word; it is carried as the prices of its failure arcs."""
+        total, pair, word = 0.0, 0.0, float(self.back[self.end])
+        for single, double, triple, next_word, next_pair in zip(*weights.tolist(), *back.tolist()):
+            if triple:
+                total += triple
+            elif double:
+                total += pair + double
             else:
-                if word:
-                    total += single[word]
-                    state = word
+                total += pair + word + single
+            pair, word = next_pair, next_word
         return total
 
 
-def train(docs: DataFrame) -> tuple[Automaton | None, DataFrame]:
-    """(automaton, counts of all words by hash) from documents with a ``text``."""
-    docs = docs.select("text")
-    counts = materialise(docs.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "words")
-    total = counts.agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("kinds"), F.count_if(F.col("count") == 1).alias("once"),
-                       F.max(F.when(F.col("word") == int(END), F.col("count"))).alias("texts")).first()
-    if not total.tokens:
-        return None, counts
-    frequent = counts.where(F.col("count") >= total.tokens * SHARE).toArrow()
-    hashes = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    shared = docs.sparkSession.sparkContext.broadcast(KeyTable(hashes[order]))
-    grams = docs.mapInArrow(lambda batches: _count_grams(shared.value)(batches), "gram long, count long") \
-        .groupBy("gram").agg(F.sum("count").alias("count")).where(F.col("count") >= max(2.0, total.tokens * SHARE)).toArrow()
-    return Automaton(hashes[order], frequent.column("count").to_numpy()[order], total.tokens, total.kinds, total.once, total.texts,
-                     grams.column("gram").to_numpy().view(np.uint64), grams.column("count").to_numpy()), counts
-
-
-def _traverse(batches: Iterable[pa.RecordBatch], model: Automaton) -> Iterator[pa.RecordBatch]:
-    row = TaskContext.get().partitionId() << 33
-    smooth = np.log10(model.known + 0.1)
-    for batch, data, offsets in slices(batches):
-        hashes, first = _with_ends(data, offsets)
-        at = model.table.find(hashes)
-        ids, rare = (at + 1).tolist(), at < 0
-        cuts = first.tolist()
-        base = np.add.reduceat(np.where(rare, 0.0, smooth[at]), first[:-1])
-        ends = np.concatenate([[0], np.cumsum(rare)])[first]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(first)),
-            pa.array(base), pa.array([model.score(ids[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.float64()),
-            pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[rare].view(np.int64)))],
-            ["row", "doc_id", "held_out", "n_tokens", "base", "score", "rare"])
-        row += batch.num_rows
-
-
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, offsets in slices(batches):
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(_with_ends(data, offsets)[1]))],
-                                         ["doc_id", "held_out", "n_tokens"])
-
-
-def score(docs: DataFrame, model: Automaton | None, counts: DataFrame) -> DataFrame:
-    """Score documents (doc_id, held_out, text) with a trained automaton.
+def _traverse(tokens: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = [(_with_ends(data, offsets), batch) for batch, data, offsets in slices(block.to_batches())]
+        keys = np.unique(np.concatenate([np.unique(_grams(*own)) for own, _ in parts]))
+        totals = answers.sort_by("bucket").column("totals")
+        model = Automaton(keys, np.concatenate([_unpacked(t.as_py()) for t in totals]).astype(np.int64), tokens, kinds)
+        found = []
+        for (hashes, first), batch in parts:
+            grams = _grams(hashes, first)
+            weights, back = model.arcs(grams, first)
+            known = model.counts[np.searchsorted(keys, grams[0])] > 0
+            cuts = first.tolist()
+            found.append(pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(first)),
+                pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])), pa.array(np.full(batch.num_rows, tokens, np.int64)),
+                pa.array(np.add.reduceat(weights[0], first[:-1])),
+                pa.array([model.score(weights[:, a:b], back[:, a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.float64())],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
+        return pa.Table.from_batches(found)
+    return run
+
+
+def score(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Score documents (doc_id, held_out, text) with a model of those that are not held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (add-0.1 unigrams) and ``score`` (the automaton's
-    log10 probability; an unseen word has the probability of all unseen words together). A NULL text is
-    empty: its end alone. Repeated rows are scored each; other columns are ignored. Without any training
-    text (``model`` is None) every word is the only one there is, with probability 1.
+    log10 probability). A NULL text is empty: its end alone. Repeated rows count and are scored each;
+    other columns are ignored. Without any training text every word is the only one there is, with
+    probability 1. A block holds texts of about ``block_bytes``; a longer text makes a longer block.
     """
-    if model is None:
-        return docs.select("doc_id", "held_out", "text").mapInArrow(_count_tokens, "doc_id long, held_out boolean, n_tokens long") \
-            .selectExpr("*", "0L as n_known", "0L as train_tokens", "0D as base_score", "0D as score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    passed = materialise(docs.select("doc_id", "held_out", "text").mapInArrow(
-        lambda batches: _traverse(batches, shared.value),
-        "row long, doc_id long, held_out boolean, n_tokens long, base double, score double, rare array<long>"), "traversed")
-    known = F.col("count").isNotNull()
-    log = F.when(known, F.log10(F.col("count") - model.discount)).otherwise(F.log10(F.lit(model.discount * model.kinds))) - float(np.log10(model.tokens))
-    rare = passed.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count_if(~known).alias("unknown"), F.sum(log).alias("rare_score"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.1)).alias("rare_base"))
-    least = float(np.log10(model.tokens + 0.1 * (model.kinds + 1)))
-    none = F.lit(0.0)
-    return passed.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", none) - F.col("n_tokens") * least).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", none)).alias("score"))
+    docs = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
+    learned = docs.where("not held_out").select("text").mapInArrow(_count_words, "word long, count long") \
+        .groupBy("word").agg(F.sum("count").alias("count")).agg(F.sum("count"), F.count(F.lit(1))).first()
+    tokens, kinds = learned[0] or 0, learned[1]
+    size = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    blocks = size // block_bytes + 1
+    spread = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+    answers = spread.groupBy("block").applyInArrow(_ask(blocks), "block long, bucket long, grams binary, counts binary") \
+        .groupBy("bucket").applyInArrow(_answer(blocks), "block long, bucket long, totals binary")
+    return spread.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _traverse(tokens, kinds), "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

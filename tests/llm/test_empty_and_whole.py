@@ -29,7 +29,7 @@ def test_empty_tables_give_empty_results(spark, empty_root, job):
 
 def test_scores_without_training_texts(spark):
     docs = spark.createDataFrame([(1, True, "a b"), (2, True, None)], "doc_id long, held_out boolean, text string")
-    rows = ngram_model.score(docs, *ngram_model.train(docs.where("not held_out"))).collect()
+    rows = ngram_model.score(docs).collect()
     assert sorted(map(tuple, rows)) == [(1, True, 3, 0, 0, 0.0, 0.0), (2, True, 1, 0, 0, 0.0, 0.0)]
 
 

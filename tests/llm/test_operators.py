@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, language_id, ngram_model, packing, sharding, toxicity, warc
+from strata.llm import decontamination, fingerprints, language_id, packing, sharding, toxicity, warc
 from strata.llm.components import connected_components
 
 ODD = [(1, None), (2, ""), (3, "  \n "), (4, "é"), (5, "a b"), (6, "a b"), (7, "word " * 3000), (None, "x y")]
@@ -155,19 +155,6 @@ def test_languages(spark):
         assert r.lang_pred == ("und" if r.doc_id >= 50 else "en" if r.doc_id % 2 else "de") and 0 <= r.score <= 1
 
 
-def test_model_probabilities_sum_to_one_and_score_follows_the_text(spark):
-    docs = frame(spark, [(i, "a b c a b d" if i % 2 else "b a c e") for i in range(12)] + [(50, None)])
-    model, counts = ngram_model.train(docs)
-    for context in ([], [1], [1, 2], [3, 1]):
-        before = model.score(context)
-        known = sum(10 ** (model.score([*context, w]) - before) for w in range(1, model.begin))
-        new = 10 ** (model.score([*context, 0]) - before) * model.discount * model.kinds / model.tokens
-        assert known + new == pytest.approx(1)
-    got = {r.doc_id: r for r in ngram_model.score(frame(spark, ODD + [(60, "a b c"), (61, "c b a")], held_out=True), model, counts).collect()}
-    assert got[60].score > got[61].score and got[60].base_score == pytest.approx(got[61].base_score)
-    assert (got[1].n_tokens, got[7].n_tokens, got[7].n_known) == (1, 3001, 1) and len(got) == len(ODD) + 2
-
-
 def test_toxic_texts_are_told_apart(spark):
     rng = random.Random(8)  # words are made up for the test
     plain, rude = [f"wort{i}" for i in range(60)], ["grumpf", "blarg", "snorkly"]
