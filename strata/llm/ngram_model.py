@@ -127,16 +127,16 @@ class Automaton:
     """The part of the automaton that a block of texts can reach. An n-gram's number is its place among the sorted keys."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, tokens: int, kinds: int):
-        self.keys, self.counts = keys, counts
+        self.counts = counts
         self.all = tokens + UNSEEN * (kinds + 1)
         # The price of the failure arc out of each state; nothing for contexts never seen.
         self.back = np.log10(PRIOR / (counts + PRIOR))
         self.end = np.searchsorted(keys, (END >> np.uint64(64 - _KEY_BITS)) | np.uint64(1))
 
-    def arcs(self, grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(log-probability of the arcs that read each token from the empty, the word's and the pair's
-        state, failure prices of the word's and pair's state that it leads to). A missing arc is 0."""
-        at = np.searchsorted(self.keys, grams)
+    def arcs(self, at: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given the numbers of the n-grams that end at each token: log-probabilities of the arcs that read it
+        from the empty, the word's and the pair's state, and the failure prices of the word's and the pair's
+        state that it leads to. A missing arc is 0."""
         seen = self.counts[at]
         seen[2, first[:-1]] = 0
         context = np.roll(seen[:2], 1, axis=1)
@@ -166,15 +166,21 @@ class Automaton:
 
 def _traverse(tokens: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = [(_with_ends(data, offsets), batch) for batch, data, offsets in slices(block.to_batches())]
-        keys = np.unique(np.concatenate([np.unique(_grams(*own)) for own, _ in parts]))
+        parts, grams = [], []
+        for batch, data, offsets in slices(block.to_batches()):
+            hashes, first = _with_ends(data, offsets)
+            parts.append((batch, first))
+            grams.append(_grams(hashes, first))
+        keys, places = np.unique(np.concatenate(grams, axis=1), return_inverse=True)
+        del grams
         totals = answers.sort_by("bucket").column("totals")
         model = Automaton(keys, np.concatenate([_unpacked(t.as_py()) for t in totals]).astype(np.int64), tokens, kinds)
-        found = []
-        for (hashes, first), batch in parts:
-            grams = _grams(hashes, first)
-            weights, back = model.arcs(grams, first)
-            known = model.counts[np.searchsorted(keys, grams[0])] > 0
+        found, done = [], 0
+        for batch, first in parts:
+            at = places[:, done:done + first[-1]]
+            done += first[-1]
+            weights, back = model.arcs(at, first)
+            known = model.counts[at[0]] > 0
             cuts = first.tolist()
             found.append(pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(first)),
