@@ -92,14 +92,16 @@ def _ask(buckets: int) -> Callable[[pa.Table], pa.Table]:
     cuts = np.array([(i << _KEY_BITS) // buckets for i in range(buckets + 1)], np.uint64)
 
     def run(block: pa.Table) -> pa.Table:
-        keys, counts = [], []
+        marked = []
         for batch, data, offsets in slices(block.to_batches()):
             hashes, first = _with_ends(data, offsets)
             learned = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
-            found = _summed([_grams(hashes, first).ravel()], [np.tile(learned, 3)])
-            keys.append(found[0])
-            counts.append(found[1])
-        found, amounts = _summed(keys, counts)
+            marked.append((_grams(hashes, first) << np.uint64(1) | learned.astype(np.uint64)).ravel())
+        # The lowest bit tells whether the n-gram stands in a training text; so one sort groups and counts.
+        marked = np.sort(np.concatenate(marked))
+        keys = marked >> np.uint64(1)
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        found, amounts = keys[starts], np.add.reduceat(marked & np.uint64(1), starts)
         ends = np.searchsorted(found, cuts)
         parts = [(i, a, b) for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())) if b > a]
         return pa.table({
