@@ -8,6 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "_rank_in_key"
+# Rows that one task groups or sorts, about.
+ROWS_PER_TASK = 250_000
+
+
+def parts_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Into how many partitions to spread the rows of a stored table, so that a task's share, and the memory
+    that sorting or grouping it takes, stays the same however large the table is."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, 1 + table.count() // rows_per_task)
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.relational import top_per_key
 from strata.session import work_dir
 from strata.sources.tables import write_parquet
 
@@ -18,23 +19,28 @@ def _next_start(ends: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return ends.withColumn("next_time", F.lead(time).over(Window.partitionBy(*keys).orderBy(time)))
 
 
-def changes_over_time(records: DataFrame, key: str, time: str, tracked: Sequence[str], long: DataFrame) -> DataFrame:
-    """The records that differ from their key's previous one in a tracked column (NULL equal to NULL), or
-    are its first, with ``next_time``: when the next such record follows, or NULL.
+def changes_over_time(records: DataFrame, key: str, time: str, tracked: Sequence[str], order: Sequence[Column],
+                      long: DataFrame, parts: int) -> DataFrame:
+    """The records (key, time and tracked columns) that differ from their key's previous one in a tracked
+    column (NULL equal to NULL), or are its first, with ``next_time``: when the next such record follows, or NULL.
 
-    ``records`` has at most one row per key and time, neither of them NULL. Records are compared in
-    order of time within each key. ``long`` (one column, the key) names keys with too many records for
-    one task: their time is cut into days, each day is scanned by itself, and the last record of a day is
+    Neither key nor time is NULL. Of a key's records of one time, the first under ``order`` counts. Records
+    are compared in order of time within each key: their rows are brought together once, in ``parts``
+    partitions, and sorted once. ``long`` (one column, the key) names the few keys with too many records
+    for one task: their time is cut into days, each day is scanned by itself, and the last record of a day is
     carried to the next one. A day's part then holds no more records than it has different times,
     however many rows arrive.
     """
-    columns = records.columns
+    columns = [key, *tracked, time]
     state = F.struct(*tracked)
-    short = records.join(long, key, "left_anti").withColumn("_before", F.lag(state).over(Window.partitionBy(key).orderBy(time)))
+    long = F.broadcast(long)
+    together = records.join(long, key, "left_anti").repartition(parts, key)
+    short = top_per_key(together, [key, time], order).select(*columns) \
+        .withColumn("_before", F.lag(state).over(Window.partitionBy(key).orderBy(time)))
     changed = F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state)
     found = _next_start(short.where(changed).select(*columns), [key], time)
 
-    parted = records.join(long, key, "left_semi").withColumn("_day", F.to_date(time))
+    parted = top_per_key(records.join(long, key, "left_semi"), [key, time], order).select(*columns).withColumn("_day", F.to_date(time))
     by_day = Window.partitionBy(key).orderBy("_day")
     carried = parted.groupBy(key, "_day").agg(F.max_by(state, F.col(time)).alias("_last")) \
         .select(key, "_day", F.lag("_last").over(by_day).alias("_carried"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.relational import top_per_key
+from strata.operators.relational import parts_for
 from strata.operators.scd2 import HISTORY_COLUMNS, version_values
 from strata.operators.timeline import LONG_TIMELINE, changes_over_time, long_keys
 from strata.plans.bronze import latest_first
@@ -43,8 +43,8 @@ def history_from_records(records: DataFrame, long_timeline: int = LONG_TIMELINE)
     differs from the one before it. So every id has one active version, without gaps or overlaps.
     """
     dated = records.where(F.col(KEY).isNotNull()).withColumn("_time", F.coalesce("load_time", file_time())).where("_time is not null")
-    single = top_per_key(dated, [KEY, "_time"], latest_first()).select(KEY, *TRACKED_COLUMNS, "_time")
-    versions = changes_over_time(single, KEY, "_time", TRACKED_COLUMNS, long_keys(dated, KEY, long_timeline))
+    versions = changes_over_time(dated, KEY, "_time", TRACKED_COLUMNS, latest_first(), long_keys(dated, KEY, long_timeline),
+                                 parts_for(records))
     values = version_values(F.col("_time")) | {"end_date": F.col("next_time"), "is_active": F.col("next_time").isNull()}
     return versions.select(*[values[column].alias(column) for column in HISTORY_COLUMNS])
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import bonus, bronze, feed, gold, history, ingest, snapshots
+from strata.plans import backfill, bonus, bronze, feed, gold, history, ingest, snapshots
 from tests.compare import data_root
 
 JOBS = [bonus.bonus_bronze_dedup, bonus.bonus_conflicts, bonus.performance_band_by_year, history.employee_current,
@@ -30,6 +30,11 @@ def test_top_one_per_key_limits_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
+def test_a_history_shuffles_the_raw_records_once(spark):
+    plan = backfill.history_from_records(bronze.bronze(spark, data_root("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("FileScan")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     df = bronze.open_positions_by_department(spark, data_root("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
