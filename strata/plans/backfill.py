@@ -60,7 +60,7 @@ def bad_export_recall(spark: SparkSession, root: str, start: dt.datetime = RECAL
 
     Writes the raw table without the rows whose file is named for a time from ``start`` up to ``end``, and
     the repaired history; returns the versions that only the old history (``removed``) or only the repaired
-    one (``added``) has. Ids without withdrawn rows keep their versions, so only the others are compared.
+    one (``added``) has. Ids without withdrawn rows have the same versions in both.
     """
     raw = read_table(spark, root, "employee_bronze")
     stamp = file_time()
@@ -68,12 +68,9 @@ def bad_export_recall(spark: SparkSession, root: str, start: dt.datetime = RECAL
     out = work_dir(spark, "recall")
     kept = write_parquet(raw.where(~recalled), f"{out}/employee_bronze")
     repaired = write_parquet(history_from_records(kept), f"{out}/employee_silver")
-    touched = raw.where(recalled & F.col(KEY).isNotNull()).select(KEY).distinct()
-    before = history_from_records(raw.join(touched, KEY, "left_semi").select(*raw.columns))
-    sides = before.withColumn("_side", F.lit(-1)).unionByName(
-        repaired.join(touched, KEY, "left_semi").select(*HISTORY_COLUMNS).withColumn("_side", F.lit(1)))
-    # A version in both cancels out.
-    changed = sides.groupBy(*HISTORY_COLUMNS).agg(F.sum("_side").alias("_side")).where("_side <> 0")
+    sides = history_from_records(raw).withColumn("_side", F.lit(-1)).unionByName(repaired.withColumn("_side", F.lit(1)))
+    # A version in both cancels out. Hardly any version occurs twice on one side, so they are spread before they are grouped.
+    changed = sides.repartition(2 * parts_for(raw), KEY, "start_date").groupBy(*HISTORY_COLUMNS).agg(F.sum("_side").alias("_side")).where("_side <> 0")
     return changed.select(F.when(F.col("_side") < 0, "removed").otherwise("added").alias("change"), *HISTORY_COLUMNS)
 
 

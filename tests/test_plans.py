@@ -1,7 +1,10 @@
 """Plan shape: no Python UDF and no pairwise (cartesian or nested-loop) join in any job."""
 
+import re
+
 import pytest
 
+from strata.operators.relational import parts_for
 from strata.plans import backfill, bonus, bronze, feed, gold, history, ingest, snapshots
 from tests.compare import data_root
 
@@ -35,6 +38,16 @@ def test_a_history_shuffles_the_raw_records_once(spark):
     assert plan.split("FileScan")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_rows_are_spread_before_grouping_by_nearly_unique_columns(spark):
+    for job in (backfill.bad_export_recall,):
+        plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"HashAggregate\(.*\n[ :+-]*HashAggregate\(.*\n[ :+-]*Exchange hashpartitioning\(.*REPARTITION_BY_NUM", plan)
+
+
+def test_a_larger_table_is_spread_over_more_tasks(spark):
+    assert [parts_for(spark.range(rows), rows_per_task=10) for rows in (1000, 10_000)] == [101, 1001]
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     df = bronze.open_positions_by_department(spark, data_root("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
