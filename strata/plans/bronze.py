@@ -1,8 +1,8 @@
 """Audits and views over the raw employee layer (employee_bronze).
 
 The raw layer is the largest table and is skewed: the open-position placeholder id and
-frequently re-sent employees carry many rows. Every aggregation here is a hash aggregate
-with a map-side partial step, so a hot id is combined before the shuffle.
+frequently re-sent employees carry many rows. Aggregations here are hash aggregates with a
+map-side partial step, so a hot id is combined before the shuffle, or group by more than the id.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strata.functions.rules import full_name, normalize_department
 from strata.functions.text import fold_text, title_case, valid_email
 from strata.functions.time import micros_between
-from strata.operators.relational import top_per_key
+from strata.operators.relational import parts_for, top_per_key
 from strata.schemas import EMPLOYEE_BRONZE, PLACEHOLDER_ID, SUM_OF_MONEY, names
 from strata.sources.tables import read_table
 
@@ -107,10 +107,13 @@ def bronze_record_validation(spark: SparkSession, root: str) -> DataFrame:
 def employee_load_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Per employee: raw records, distinct source files, first and last load, distinct salaries.
 
-    Rows are first combined per (employee, file, salary), a partial aggregate that collapses
-    re-sent records map-side; the two distinct counts then expand only those combined rows.
+    Rows are first combined per (employee, file, salary); the two distinct counts then expand only
+    those combined rows. Few rows share all three, so they are spread over the tasks before they are combined:
+    a task then groups about as many rows in a large table as in a small one.
     """
-    combined = bronze(spark, root).where(F.col(KEY).isNotNull()).groupBy(KEY, "source_file", "salary").agg(
+    raw = bronze(spark, root)
+    spread = raw.where(F.col(KEY).isNotNull()).repartition(parts_for(raw), KEY, "source_file", "salary")
+    combined = spread.groupBy(KEY, "source_file", "salary").agg(
         F.count(F.lit(1)).alias("n"), F.min("load_time").alias("lo"), F.max("load_time").alias("hi"))
     return combined.groupBy(KEY).agg(
         F.sum("n").alias("records"), F.countDistinct("source_file").alias("files"),

@@ -39,7 +39,7 @@ def test_a_history_shuffles_the_raw_records_once(spark):
 
 
 def test_rows_are_spread_before_grouping_by_nearly_unique_columns(spark):
-    for job in (backfill.bad_export_recall,):
+    for job in (bronze.employee_load_lineage, backfill.bad_export_recall):
         plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert re.search(r"HashAggregate\(.*\n[ :+-]*HashAggregate\(.*\n[ :+-]*Exchange hashpartitioning\(.*REPARTITION_BY_NUM", plan)
 
