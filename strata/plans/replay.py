@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -193,26 +193,29 @@ def replay_chain(spark: SparkSession, root: str, out: str,
     staged = StagedFeed(changes, f"{out}/feed-{uuid.uuid4().hex[:12]}")
     reported = set(gold.log.runs())
 
-    def report_step(seq: int, run_ts: dt.datetime) -> None:
+    def report_step(seq: int, run_ts: dt.datetime, previous: Future | None) -> None:
+        if previous is not None:
+            previous.result()  # fails if the previous report did: no report is built on a missing one
         if after_history is not None:
             after_history(seq)
         report = report_rows(current_versions(maintainer.active(seq)), bonus, run_ts.date())
         gold.write(seq, load_report(gold.read(), report, run_ts))
 
     # Two ordered chains: history runs, and report runs that each need their set's history run
-    # and the previous report run. The report of set N runs while the history of set N+1 is
-    # applied; a failure in either stops the loop, and a restart resumes both chains.
+    # and the previous report run. History runs don't wait for reports, since every report reads
+    # its own run's versions. A failed report ends both chains; after a failed history run the
+    # reports of earlier sets are still written. A restart resumes both chains.
     with ThreadPoolExecutor(max_workers=1, thread_name_prefix="report") as reporter:
-        pending = None
+        reports: list[Future] = []
         for seq, run_ts in change_sets(changes):
             maintainer.apply(seq, run_ts, staged.set_rows(seq))
-            if pending is not None:
-                pending.result()
-                pending = None
             if seq not in reported:
-                pending = reporter.submit(report_step, seq, run_ts)
-        if pending is not None:
-            pending.result()
+                reports.append(reporter.submit(report_step, seq, run_ts, reports[-1] if reports else None))
+            for report in reports:
+                if report.done():
+                    report.result()
+        if reports:
+            reports[-1].result()
     return gold.read()
 
 
