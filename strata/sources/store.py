@@ -109,7 +109,7 @@ class HistoryVersions:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str = "employee_id",
-                 rows_per_bucket: int = 1_000_000):
+                 rows_per_bucket: int = 100_000):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -144,7 +144,7 @@ class HistoryVersions:
         parted = versions.withColumn("part", F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("closed"))) \
             .withColumn("bucket", self._bucket(layout["buckets"]))
         if layout["buckets"] > 1:
-            parted = parted.repartition("bucket")
+            parted = parted.repartition(layout["buckets"], self.key)  # by the same hash: one task for each bucket
         attempt = new_attempt(self.root, run)
         parted.write.partitionBy("part", "bucket").parquet(attempt)
         home = attempt[len(self.root) + 1:]

@@ -7,6 +7,7 @@ from strata.plans.replay import HistoryMaintainer
 from strata.schemas import EMPLOYEE_CHANGES, EMPLOYEE_SILVER
 from strata.sources import fs
 from strata.sources.store import HistoryVersions
+from strata.sources.tables import conform
 
 DAY = dt.datetime(2025, 1, 1)
 
@@ -31,3 +32,10 @@ def test_a_set_of_one_row_rewrites_one_bucket(spark, tmp_path):
         assert parted.active(run).count() == whole.active(run).count()
     written = [len(fs.glob(spark, f"{tmp_path}/parted/history/run=00000000{run}/attempt=*/part=active/bucket=*")) for run in range(5)]
     assert written[0] == 11 and written[1] == 1 and written[2] > 5 and written[3] <= 1 and written[4] == 1
+
+
+def test_a_large_history_is_written_by_many_tasks_one_file_each(spark, tmp_path):
+    start = spark.range(250_000).selectExpr("id AS employee_id", "timestamp_ntz'2025-01-01' AS start_date", "true AS is_active")
+    HistoryMaintainer(spark, str(tmp_path)).start_from(conform(start, EMPLOYEE_SILVER))
+    files = fs.glob(spark, f"{tmp_path}/history/run=000000000/attempt=*/part=active/bucket=*/*.parquet")
+    assert len(files) == len({path.rsplit("/", 2)[1] for path in files}) == 3
