bad_export_recall: build both histories in one pass over the raw records

Symptom: The recall read the raw table again for each history, brought its records together twice, and then grouped all versions of both histories to find the few that differ.
Evidence: Over 2.6 million raw rows it read 37.8 million rows and shuffled 708 MB; the comparison alone shuffled 361 MB.
Fix: One scan compares an employee's records with and without the withdrawn ones and marks versions that both histories have, so only the others are grouped. The ids with very long time lines, and their records, are written once instead of being found again; bronze_history_backfill shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1435 -> 1095 s, shuffle 8.06 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 2.72 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 403 -> 151 MB; at 6 GB of input CPU 6080 -> 4552 s, shuffle 49.37 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 30.61 -> 17.75 GB, longest task 33 -> 29 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 1312 -> 947 s, shuffle 6.81 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.61 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -15,12 +15,28 @@ from strata.sources.tables import write_parquet
 LONG_TIMELINE = 100_000
 
 
-def _next_start(ends: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    return ends.withColumn("next_time", F.lead(time).over(Window.partitionBy(*keys).orderBy(time)))
+# A record counts in the history of all records, in the history without the withdrawn ones, or in both.
+WHOLE, REST, WITHDRAWN = "_whole", "_rest", "_withdrawn"
+
+
+def _beside(function: str, value: str, by: Sequence[str], time: str) -> Column:
+    """The nearest earlier (``lag``) or later (``lead``) value that isn't NULL."""
+    return F.expr(f"{function}({value}) IGNORE NULLS").over(Window.partitionBy(*by).orderBy(time))
+
+
+def _counting(records: DataFrame, key: str, time: str, order: Sequence[Column], withdrawn: bool) -> DataFrame:
+    """Of a key's records of one time those that count: the first under ``order`` and, if some are
+    ``withdrawn``, the first of the others. Flags tell in which history each counts."""
+    if not withdrawn:
+        return top_per_key(records, [key, time], order).withColumn(WHOLE, F.lit(True))
+    same_time = Window.partitionBy(key, time).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stays = ~F.col(WITHDRAWN)
+    ranked = records.select("*", F.count(F.lit(1)).over(same_time).alias(WHOLE), F.count_if(stays).over(same_time).alias(REST))
+    return ranked.withColumn(WHOLE, F.col(WHOLE) == 1).withColumn(REST, stays & (F.col(REST) == 1)).where(F.col(WHOLE) | F.col(REST))
 
 
 def changes_over_time(records: DataFrame, key: str, time: str, tracked: Sequence[str], order: Sequence[Column],
-                      long: DataFrame, parts: int) -> DataFrame:
+                      long: DataFrame, parts: int, withdrawn: Column | None = None) -> DataFrame:
     """The records (key, time and tracked columns) that differ from their key's previous one in a tracked
     column (NULL equal to NULL), or are its first, with ``next_time``: when the next such record follows, or NULL.
 
@@ -28,30 +44,59 @@ def changes_over_time(records: DataFrame, key: str, time: str, tracked: Sequence
     are compared in order of time within each key: their rows are brought together once, in ``parts``
     partitions, and sorted once. ``long`` (one column, the key) names the few keys with too many records
     for one task: their time is cut into days, each day is scanned by itself, and the last record of a day is
-    carried to the next one. A day's part then holds no more records than it has different times,
-    however many rows arrive.
+    carried to the next one. A day's part then holds no more records than it has different times (twice as
+    many with ``withdrawn``), however many rows arrive.
+
+    ``withdrawn`` is true or false for each record. With it the same scan also gives the changes over the records
+    that are not withdrawn, and ``side`` tells the two apart: -1 for a change among all records, 1 for
+    one among the rest, 0 for one of both. Different records of one time may still give equal rows of -1 and 1.
     """
-    columns = [key, *tracked, time]
+    columns, histories = [key, *tracked, time], [WHOLE] if withdrawn is None else [WHOLE, REST]
     state = F.struct(*tracked)
     long = F.broadcast(long)
-    together = records.join(long, key, "left_anti").repartition(parts, key)
-    short = top_per_key(together, [key, time], order).select(*columns) \
-        .withColumn("_before", F.lag(state).over(Window.partitionBy(key).orderBy(time)))
-    changed = F.col("_before").isNull() | ~F.col("_before").eqNullSafe(state)
-    found = _next_start(short.where(changed).select(*columns), [key], time)
-
-    parted = top_per_key(records.join(long, key, "left_semi"), [key, time], order).select(*columns).withColumn("_day", F.to_date(time))
-    by_day = Window.partitionBy(key).orderBy("_day")
-    carried = parted.groupBy(key, "_day").agg(F.max_by(state, F.col(time)).alias("_last")) \
-        .select(key, "_day", F.lag("_last").over(by_day).alias("_carried"))
-    within = parted.withColumn("_before", F.lag(state).over(Window.partitionBy(key, "_day").orderBy(time))) \
-        .join(carried, [key, "_day"]).withColumn("_before", F.coalesce("_before", "_carried"))
-    # Written, since both the rows and the first change of each day are needed next.
-    opened = write_parquet(within.where(changed).select(*columns, "_day"), f"{work_dir(records.sparkSession, 'long-timelines')}/changes")
-    following = opened.groupBy(key, "_day").agg(F.min(time).alias("_first")) \
-        .select(key, "_day", F.lead("_first").over(by_day).alias("_following"))
-    parts = _next_start(opened, [key, "_day"], time).join(following, [key, "_day"])
-    return found.unionByName(parts.select(*columns, F.coalesce("next_time", "_following").alias("next_time")))
+
+    def changes(rows: DataFrame, by: Sequence[str], carried: DataFrame | None = None) -> DataFrame:
+        rows = rows.select("*", *[_beside("lag", f"if({h}, struct({', '.join(tracked)}), null)", by, time).alias(f"{h}_before")
+                                  for h in histories])
+        rows = rows.join(carried, list(by)) if carried is not None else rows
+        for h in histories:
+            before = F.coalesce(f"{h}_before", f"{h}_carried") if carried is not None else F.col(f"{h}_before")
+            rows = rows.withColumn(h, F.col(h) & (before.isNull() | ~before.eqNullSafe(state)))
+        return rows.where(" or ".join(histories)).select(*columns, *by[1:], *histories)
+
+    def with_next(opened: DataFrame, by: Sequence[str]) -> DataFrame:
+        return opened.select("*", *[_beside("lead", f"if({h}, {time}, null)", by, time).alias(f"{h}_next") for h in histories])
+
+    short, hot = records.join(long, key, "left_anti"), records.join(long, key, "left_semi")
+    if withdrawn is not None:
+        short, hot = short.withColumn(WITHDRAWN, withdrawn), hot.withColumn(WITHDRAWN, withdrawn)
+        hot = top_per_key(hot, [key, time, WITHDRAWN], order)  # So that few of the rows of one time meet in a task.
+    counting = _counting(short.repartition(parts, key), key, time, order, withdrawn is not None)
+    found = with_next(changes(counting, [key]), [key])
+
+    # What is read more than once is written: the records that count, then the changes.
+    parted = _counting(hot, key, time, order, withdrawn is not None).select(*columns, *histories).withColumn("_day", F.to_date(time))
+    folder = work_dir(records.sparkSession, "long-timelines")
+    parted = write_parquet(parted, f"{folder}/records")
+    day = [key, "_day"]
+    carried = parted.groupBy(*day).agg(*[F.max_by(state, F.when(F.col(h), F.col(time))).alias(h) for h in histories]) \
+        .select(*day, *[_beside("lag", h, [key], "_day").alias(f"{h}_carried") for h in histories])
+    opened = write_parquet(changes(parted, day, carried), f"{folder}/changes")
+    following = opened.groupBy(*day).agg(*[F.min(F.when(F.col(h), F.col(time))).alias(h) for h in histories]) \
+        .select(*day, *[_beside("lead", h, [key], "_day").alias(f"{h}_following") for h in histories])
+    days = with_next(opened, day).join(following, day)
+    for h in histories:
+        days = days.withColumn(f"{h}_next", F.coalesce(f"{h}_next", f"{h}_following"))
+    found = found.unionByName(days.select(*found.columns))
+    if withdrawn is None:
+        return found.select(*columns, F.col(f"{WHOLE}_next").alias("next_time"))
+
+    def version(side: int, when: Column, history: str) -> Column:
+        return F.when(when, F.struct(F.lit(side).alias("side"), F.col(f"{history}_next").alias("next_time")))
+
+    both = F.col(WHOLE) & F.col(REST) & F.col(f"{WHOLE}_next").eqNullSafe(F.col(f"{REST}_next"))
+    versions = F.array_compact(F.array(version(0, both, WHOLE), version(-1, F.col(WHOLE) & ~both, WHOLE), version(1, F.col(REST) & ~both, REST)))
+    return found.select(*columns, F.inline(versions))
 
 
 def long_keys(rows: DataFrame, key: str, limit: int = LONG_TIMELINE) -> DataFrame:

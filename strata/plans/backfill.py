@@ -34,19 +34,23 @@ def file_time(source_file: str = "source_file") -> Column:
     return F.regexp_replace(F.concat(F.lit(">"), source_file), STAMPED, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
 
 
-def history_from_records(records: DataFrame, long_timeline: int = LONG_TIMELINE) -> DataFrame:
+def history_from_records(records: DataFrame, long_timeline: int = LONG_TIMELINE, withdrawn: Column | None = None) -> DataFrame:
     """A type-2 history of raw records (the columns of the raw table).
 
     A record's time is its ``load_time`` or, without one, the export time in its file's name; records
     with neither, or without an id, are left out. Of an id's records of one time, the latest by the order
     of the raw layer's latest-record view counts. A record opens a version if it is its id's first or
     differs from the one before it. So every id has one active version, without gaps or overlaps.
+
+    With ``withdrawn`` (true or false for each record) the result also holds the history without the withdrawn
+    records: ``side`` is -1 for versions of the whole history, 1 for versions of the other, 0 for those of both.
     """
     dated = records.where(F.col(KEY).isNotNull()).withColumn("_time", F.coalesce("load_time", file_time())).where("_time is not null")
-    versions = changes_over_time(dated, KEY, "_time", TRACKED_COLUMNS, latest_first(), long_keys(dated, KEY, long_timeline),
-                                 parts_for(records))
+    # Written, since the ids are needed by two jobs.
+    long = write_parquet(long_keys(dated, KEY, long_timeline), f"{work_dir(records.sparkSession, 'long-timelines')}/keys")
+    versions = changes_over_time(dated, KEY, "_time", TRACKED_COLUMNS, latest_first(), long, parts_for(records), withdrawn)
     values = version_values(F.col("_time")) | {"end_date": F.col("next_time"), "is_active": F.col("next_time").isNull()}
-    return versions.select(*[values[column].alias(column) for column in HISTORY_COLUMNS])
+    return versions.select(*[values[column].alias(column) for column in HISTORY_COLUMNS], *([] if withdrawn is None else ["side"]))
 
 
 def bronze_history_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -66,12 +70,13 @@ def bad_export_recall(spark: SparkSession, root: str, start: dt.datetime = RECAL
     stamp = file_time()
     recalled = F.coalesce((stamp >= F.lit(start).cast("timestamp_ntz")) & (stamp < F.lit(end).cast("timestamp_ntz")), F.lit(False))
     out = work_dir(spark, "recall")
-    kept = write_parquet(raw.where(~recalled), f"{out}/employee_bronze")
-    repaired = write_parquet(history_from_records(kept), f"{out}/employee_silver")
-    sides = history_from_records(raw).withColumn("_side", F.lit(-1)).unionByName(repaired.withColumn("_side", F.lit(1)))
-    # A version in both cancels out. Hardly any version occurs twice on one side, so they are spread before they are grouped.
-    changed = sides.repartition(2 * parts_for(raw), KEY, "start_date").groupBy(*HISTORY_COLUMNS).agg(F.sum("_side").alias("_side")).where("_side <> 0")
-    return changed.select(F.when(F.col("_side") < 0, "removed").otherwise("added").alias("change"), *HISTORY_COLUMNS)
+    write_parquet(raw.where(~recalled), f"{out}/employee_bronze")
+    versions = write_parquet(history_from_records(raw, withdrawn=recalled), f"{out}/versions")
+    write_parquet(versions.where("side >= 0").select(*HISTORY_COLUMNS), f"{out}/employee_silver")
+    # Equal versions that come from different records cancel out. Hardly any do, so they are spread before they are grouped.
+    apart = versions.where("side <> 0")
+    changed = apart.repartition(parts_for(apart), KEY, "start_date").groupBy(*HISTORY_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
+    return changed.select(F.when(F.col("side") < 0, "removed").otherwise("added").alias("change"), *HISTORY_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect).

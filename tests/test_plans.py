@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.relational import parts_for
 from strata.plans import backfill, bonus, bronze, feed, gold, history, ingest, snapshots
@@ -38,6 +39,13 @@ def test_a_history_shuffles_the_raw_records_once(spark):
     assert plan.split("FileScan")[0].count("Exchange hashpartitioning") == 1
 
 
+def test_two_histories_shuffle_the_raw_records_once(spark):
+    records = bronze.bronze(spark, data_root("sf0.001"))
+    plan = backfill.history_from_records(records, withdrawn=F.col("salary").isNull())._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("FileScan")[0].count("Exchange hashpartitioning") == 1
+    assert plan.count("employee_bronze.parquet") == 1
+
+
 def test_rows_are_spread_before_grouping_by_nearly_unique_columns(spark):
     for job in (bronze.employee_load_lineage, backfill.bad_export_recall):
         plan = job(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
