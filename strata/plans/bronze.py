employee_load_lineage: count an employee's files and salaries where their rows meet

Symptom: The query shuffled four times as much as its one scan sent, although it returns a few numbers per employee.
Evidence: Over 2.6 million raw rows it shuffled 149 MB: 34 MB of rows, then 95 MB because each distinct count got its own copy of them, then 20 MB of partial counts.
Fix: Rows are brought together by employee once, and ranks count the distinct files and salaries there. Only ids with more than 10,000 rows still take the old path, which spreads them; the joins that split the two are chosen by the real size of that list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 404 s, shuffle 2.30 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.52 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 152 MB; at 6 GB of input CPU 1973 -> 1100 s, shuffle 17.19 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 3.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 432 -> 339 s, shuffle 2.11 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.50 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 436 -> 152 MB.

@@ -16,8 +16,10 @@ from strata.functions.rules import full_name, normalize_department
 from strata.functions.text import fold_text, title_case, valid_email
 from strata.functions.time import micros_between
 from strata.operators.relational import parts_for, top_per_key
+from strata.operators.timeline import long_keys
 from strata.schemas import EMPLOYEE_BRONZE, PLACEHOLDER_ID, SUM_OF_MONEY, names
-from strata.sources.tables import read_table
+from strata.session import work_dir
+from strata.sources.tables import read_table, write_parquet
 
 KEY = "employee_id"
 BRONZE_COLUMNS = names(EMPLOYEE_BRONZE)
@@ -29,6 +31,8 @@ MAX_NAME_CHARS = 255
 MAX_DEPARTMENT_CHARS = 100
 # Number of most re-sent ids reported.
 TOP_RESENT = 20
+# Ids with more raw rows are spread over the tasks: a small part of what one task groups.
+MANY_ROWS = 10_000
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Export stamp inside a file name: yyyyMMdd_HHmmss.
@@ -104,21 +108,35 @@ def bronze_record_validation(spark: SparkSession, root: str) -> DataFrame:
         .where(F.size("problems") > 0)
 
 
-def employee_load_lineage(spark: SparkSession, root: str) -> DataFrame:
+def employee_load_lineage(spark: SparkSession, root: str, many_rows: int = MANY_ROWS) -> DataFrame:
     """Per employee: raw records, distinct source files, first and last load, distinct salaries.
 
-    Rows are first combined per (employee, file, salary); the two distinct counts then expand only
-    those combined rows. Few rows share all three, so they are spread over the tasks before they are combined:
-    a task then groups about as many rows in a large table as in a small one.
+    An employee's rows are brought together once; there the rank of the last file, and of the last salary, tells how
+    many there are. Only the few ids with very many rows are counted apart: their rows are combined per (employee,
+    file, salary), and since few share all three, they are spread over the tasks before they are combined.
     """
     raw = bronze(spark, root)
-    spread = raw.where(F.col(KEY).isNotNull()).repartition(parts_for(raw), KEY, "source_file", "salary")
+    known, parts = raw.where(F.col(KEY).isNotNull()), parts_for(raw)
+    # Written, since both counts need the ids, and so that Spark knows their real size when it chooses the joins.
+    hot = write_parquet(long_keys(known, KEY, many_rows), f"{work_dir(spark, 'lineage')}/hot-ids")
+
+    def place(column: str) -> F.Column:
+        rank = F.dense_rank().over(Window.partitionBy(KEY).orderBy(F.col(column).asc_nulls_last()))
+        return F.when(F.col(column).isNotNull(), rank).otherwise(0).cast("long")
+
+    together = known.join(hot, KEY, "left_anti").select(KEY, "source_file", "salary", "load_time").repartition(parts, KEY)
+    ranked = together.select(KEY, "load_time", place("source_file").alias("file"), place("salary").alias("pay"))
+    usual = ranked.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("records"), F.max("file").alias("files"), F.min("load_time").alias("first_load_time"),
+        F.max("load_time").alias("last_load_time"), F.max("pay").alias("distinct_salaries"))
+
+    spread = known.join(hot, KEY, "left_semi").repartition(parts, KEY, "source_file", "salary")
     combined = spread.groupBy(KEY, "source_file", "salary").agg(
         F.count(F.lit(1)).alias("n"), F.min("load_time").alias("lo"), F.max("load_time").alias("hi"))
-    return combined.groupBy(KEY).agg(
+    return usual.unionByName(combined.groupBy(KEY).agg(
         F.sum("n").alias("records"), F.countDistinct("source_file").alias("files"),
         F.min("lo").alias("first_load_time"), F.max("hi").alias("last_load_time"),
-        F.countDistinct("salary").alias("distinct_salaries"))
+        F.countDistinct("salary").alias("distinct_salaries")))
 
 
 def bronze_duplicate_records(spark: SparkSession, root: str) -> DataFrame:

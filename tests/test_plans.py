@@ -52,6 +52,12 @@ def test_rows_are_spread_before_grouping_by_nearly_unique_columns(spark):
         assert re.search(r"HashAggregate\(.*\n[ :+-]*HashAggregate\(.*\n[ :+-]*Exchange hashpartitioning\(.*REPARTITION_BY_NUM", plan)
 
 
+def test_distinct_values_of_usual_ids_are_counted_where_their_rows_meet(spark):
+    plan = bronze.employee_load_lineage(spark, data_root("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    usual = plan[:[m.start() for m in re.finditer("FileScan", plan)][0]]
+    assert usual.count("Exchange hashpartitioning") == 1 and "Expand" not in usual
+
+
 def test_a_larger_table_is_spread_over_more_tasks(spark):
     assert [parts_for(spark.range(rows), rows_per_task=10) for rows in (1000, 10_000)] == [101, 1001]
 
