@@ -86,14 +86,35 @@ def _summaries(size: int):
     return run
 
 
-def _signatures(threshold: float, size: int, buckets: int, single: bool):
+def _shingles_by_band(summary: DataFrame, threshold: float) -> np.ndarray:
+    """How many shingles the documents of each size band have together."""
+    edges = band_edges(threshold)
+    sizes = summary.where("n_shingles > 0").groupBy("n_shingles").agg(F.sum("n_shingles").alias("total"))
+    band = F.size(F.filter(F.lit(edges), lambda edge: edge <= F.col("n_shingles"))) - 1
+    found = np.zeros(len(edges) + 1, np.int64)
+    for row in sizes.groupBy(band.alias("band")).agg(F.sum("total").alias("total")).collect():
+        found[row.band] = row.total
+    return found
+
+
+def _buckets_by_band(shingles: np.ndarray, threshold: float, buckets: int) -> np.ndarray:
+    """Into how many buckets to deal the keys of each band: the fullest band's into ``buckets``, the others' into
+    so few that theirs are about as large. Every bucket with one of a document's keys also gets its id."""
+    # Documents also join in the next band. Small ones have a key for each shingle, others for each block.
+    small = np.array([*band_edges(threshold), 1 << 40]) < SINGLE
+    keys = (shingles + np.concatenate([[0], shingles[:-1]])) * np.where(small, 1, BLOCK_SHARE)
+    return np.ceil(buckets * keys / max(keys.max(), 1) - 1e-9).clip(1).astype(np.int64)
+
+
+def _signatures(threshold: float, size: int, buckets: int, single: bool, by_band: np.ndarray | None = None):
     """Block keys, packed by (band, bucket): one row holds the keys that a task found there.
-    ``single``: keys of single shingles only."""
+    ``single``: keys of single shingles only. ``by_band``: the buckets of each band, if not all ``buckets``."""
     edges = np.array(band_edges(threshold))
+    by_band = np.full(len(edges) + 1, buckets) if by_band is None else by_band
 
     def pack(keys, bands, owners, ids, slacks):
         keys, bands, owners = np.concatenate(keys), np.concatenate(bands), np.concatenate(owners)
-        place = bands * buckets + (keys % np.uint64(buckets)).astype(np.int64)
+        place = bands * buckets + (keys % by_band[bands // 2].astype(np.uint64)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         cuts = np.flatnonzero(np.diff(place[order], prepend=-1))
         ids, slacks, rows = np.array(ids, np.int64), np.array(slacks, np.int32), []
@@ -133,7 +154,7 @@ def _signatures(threshold: float, size: int, buckets: int, single: bool):
                         owners.append(np.full(len(found), len(ids)))
                         ids.append(doc_id)
                         spare = len(found) - (differ if found is own_keys and blocks else int((1 - threshold) * n + 1e-6))
-                        slacks.append((spare, n))
+                        slacks.append(spare)
                         held += len(found)
             if held > 700_000:
                 yield pack(keys, bands, owners, ids, slacks)
@@ -153,7 +174,7 @@ def _meetings(crowd: int):
         for key, owner, own_ids, own_slacks in zip(rows["keys"], rows["owners"], rows["ids"], rows["slacks"]):
             index = np.frombuffer(owner, np.uint16 if len(owner) * 2 == len(key) else np.uint32)
             ids.append(np.frombuffer(own_ids, np.int64)[index])
-            slacks.append(np.frombuffer(own_slacks, np.int32).reshape(-1, 2)[index])
+            slacks.append(np.frombuffer(own_slacks, np.int32)[index])
         ids, slacks = np.concatenate(ids), np.concatenate(slacks)
         order = np.lexsort((ids, keys))
         keys, ids, slacks = keys[order], ids[order], slacks[order]
@@ -177,8 +198,7 @@ def _meetings(crowd: int):
             "b": pa.chunked_array([pairs[:, 1], pa.nulls(len(many), pa.int64())]),
             "crowd": pa.chunked_array([none, group]),
             "members": pa.chunked_array([none, size[many]]),
-            "slack": pa.chunked_array([none, slacks[many, 0].astype(np.int64)]),
-            "n": pa.chunked_array([none, slacks[many, 1].astype(np.int64)]),
+            "slack": pa.chunked_array([none, slacks[many].astype(np.int64)]),
             "band": pa.array(np.full(len(pairs) + len(many), rows["place"][0]))})
     return run
 
@@ -280,19 +300,19 @@ def _uncertain(met: DataFrame, buckets: int) -> DataFrame:
 def _least_common(met: DataFrame, buckets: int) -> DataFrame:
     """Of each uncertain document's crowds the smallest ones, as many as a similar partner can lack
     and one more: ordered alike for all documents, two similar ones have one of these in common.
-    ``own``: how many of the document's shingles are in no crowd."""
+    ``blocked``: how many of the document's shingles are in crowds."""
     document = Window.partitionBy("band", "a")
     met = met.where("crowd is not null").withColumn("band", F.floor(F.col("band") / buckets))
     return met.withColumn("rank", F.row_number().over(document.orderBy("members", "crowd"))) \
         .withColumn("blocked", F.count(F.lit(1)).over(document)) \
         .where("blocked >= slack and rank <= blocked - slack + 1") \
-        .select("crowd", "a", F.col("n").alias("n_a"), (F.col("n") - F.col("blocked")).alias("own"))
+        .select("crowd", "a", "blocked")
 
 
 def _distinct_crowds(crowds: DataFrame) -> DataFrame:
     """One of all crowds with the same members: the shingles of a passage that many texts carry."""
-    member = F.xxhash64("a", "own")
-    alike = crowds.groupBy("crowd").agg(F.count(F.lit(1)).alias("members"), F.expr("bit_xor(xxhash64(a, own))").alias("mark"),
+    member = F.xxhash64("a", "blocked")
+    alike = crowds.groupBy("crowd").agg(F.count(F.lit(1)).alias("members"), F.expr("bit_xor(xxhash64(a, blocked))").alias("mark"),
                                         F.sum(F.shiftright(member, 20)).alias("second_mark"))
     kept = alike.where("members > 1").groupBy("members", "mark", "second_mark").agg(F.min("crowd").alias("crowd"))
     return crowds.join(kept.select("crowd"), "crowd", "left_semi")
@@ -313,16 +333,16 @@ def _hub_pairs(crowds: DataFrame, components: DataFrame, hubs: int, threshold: f
     crowds = labelled.join(chosen.select("crowd").distinct(), "crowd", "left_semi") \
         .join(chosen.select("crowd", "component", "waiting", "next"), ["crowd", "component"], "left")
     fresh = ~F.col("hub") & F.coalesce((F.col("waiting") <= hubs) | (F.col("a") == F.col("next")), F.lit(False))
-    crowds = materialise(crowds.select("crowd", "a", "n_a", "own", "small", "component", "hub", fresh.alias("fresh")), "crowds")
-    news = crowds.where("fresh").select("crowd", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("own").alias("own_b"),
+    crowds = materialise(crowds.select("crowd", "a", "n_a", "blocked", "small", "component", "hub", fresh.alias("fresh")), "crowds")
+    news = crowds.where("fresh").select("crowd", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("blocked").alias("blocked_b"),
                                         F.col("small").alias("small_b"), F.col("component").alias("component_b"))
-    common = F.least(F.col("n_a") - F.col("own"), F.col("n_b") - F.col("own_b"))
+    common = F.least("blocked", "blocked_b")
     enough = common * (1 + threshold) + 1e-6 >= (F.col("n_a") + F.col("n_b")) * threshold
     pairs = crowds.join(news, "crowd").where((F.col("component") != F.col("component_b")) & enough
                                              & _alike(F.col("small"), F.col("small_b"), threshold)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return materialise(pairs, "pairs"), \
-        crowds.select("crowd", "a", "n_a", "own", "small", (F.col("hub") | F.col("fresh")).alias("hub"))
+        crowds.select("crowd", "a", "n_a", "blocked", "small", (F.col("hub") | F.col("fresh")).alias("hub"))
 
 
 def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, crowd: int = 8) -> DataFrame:
@@ -341,13 +361,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
     copies = materialise(summary.drop("sketch", "small").join(same, ["n_shingles", "mark", "second_mark"]).where("doc_id <> first")
                          .select("doc_id", "first").distinct(), "copies")
-    total = summary.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, int(total) // SHINGLES_PER_BUCKET)
+    shingles = _shingles_by_band(summary, threshold)
+    buckets = max(1, int(shingles.sum()) // SHINGLES_PER_BUCKET)
     keys = "place long, keys binary, owners binary, ids binary, slacks binary"
 
     def meet(signatures: DataFrame) -> DataFrame:
         return materialise(signatures.groupBy("place").applyInArrow(
-            _meetings(crowd), "a long, b long, crowd long, members long, slack long, n long, band long"), "meetings")
+            _meetings(crowd), "a long, b long, crowd long, members long, slack long, band long"), "meetings")
 
     def original(frame: DataFrame, *columns: str) -> DataFrame:
         for c in columns:
@@ -355,13 +375,14 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, size: int = 5, cr
                 .withColumn(c, F.coalesce("_first", c)).drop("_first")
         return frame
 
-    met = meet(docs.mapInArrow(_signatures(threshold, size, buckets, False), keys))
+    by_band = _buckets_by_band(shingles, threshold, buckets)
+    met = meet(docs.mapInArrow(_signatures(threshold, size, buckets, False, by_band), keys))
     again = meet(_scan(docs, _uncertain(met, buckets), _signatures(threshold, size, buckets, True), keys))
     pairs = original(met.unionByName(again).where("b is not null").select("a", "b").distinct(), "a", "b").where("a <> b")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     pairs = materialise(_near(summary, pairs, threshold), "pairs")
     crowds = materialise(original(_least_common(again, buckets), "a").distinct(), "crowds")
-    small = _among(summary, crowds.select("a", F.col("a").alias("b"))).select(F.col("doc_id").alias("a"), "small")
+    small = _among(summary, crowds.select("a", F.col("a").alias("b"))).select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), "small")
     crowds = materialise(_distinct_crowds(crowds).join(small, "a").withColumn("hub", F.lit(False)), "crowds")
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(crowds.select(F.col("a").alias("doc_id")))
     sets = materialise(_scan(docs, members, _sets(size), "doc_id long, shingles array<long>"), "shingle-sets")

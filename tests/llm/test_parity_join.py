@@ -72,6 +72,20 @@ def test_equals_all_pairs_when_every_group_is_a_crowd(spark):
     check(spark, made_up_rows(3)[:150], crowd=2)
 
 
+def test_equals_all_pairs_in_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(parity_join, "SHINGLES_PER_BUCKET", 2000)
+    rows = made_up_rows(4)
+    check(spark, [*rows[:150], (10_001, None), (10_002, rows[20][1])], crowd=3)
+
+
+def test_only_the_fullest_band_is_dealt_into_all_buckets(spark):
+    sizes = [100] * 90 + [1000] * 3 + [7, 0]
+    shingles = parity_join._shingles_by_band(spark.createDataFrame([(n,) for n in sizes], "n_shingles long"), 0.8)
+    assert shingles.sum() == sum(sizes) and sorted(shingles[shingles > 0]) == [7, 3000, 9000]
+    by_band = parity_join._buckets_by_band(shingles, 0.8, 30)
+    assert sorted(by_band[by_band > 1]) == [10, 10, 30, 30] and by_band.min() == 1
+
+
 def test_near_copies_made_of_common_passages(spark):
     passages = [[f"p{p}x{i}" for i in range(30)] for p in range(15)]
     # The first is the rarest passage; only the last two texts are alike.
